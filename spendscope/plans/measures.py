@@ -51,28 +51,33 @@ def _homogeneous() -> Column:
     return _comparable() & F.coalesce(F.col("preco_homogeneo"), F.lit(False))
 
 
-def base_measures() -> list[Column]:
-    """Additive measures: one aggregate expression each, evaluated per context."""
+def measure_exprs() -> dict[str, Column]:
+    """Additive measures by name: one aggregate expression each, evaluated per context."""
     v = F.col("valor_total")
-    return [
-        F.sum(v).alias("gasto"),
-        _blank_count(F.count(F.lit(1))).alias("itens"),
-        _blank_count(F.countDistinct("sk_fornecedor")).alias("fornecedores"),
-        _blank_count(F.countDistinct("sk_orgao")).alias("orgaos"),
-        _blank_count(F.count_if(_comparable())).alias("compras_comparaveis"),
-        F.sum(F.when(_comparable(), v)).alias("gasto_comparavel"),
-        _blank_count(F.count_if(_above_p75())).alias("compras_acima_p75"),
-        F.sum(F.when(_above_p75(), v)).alias("gasto_acima_p75"),
-        _blank_count(F.count_if(F.coalesce(F.col("preco_suspeito"), F.lit(False))))
-         .alias("itens_preco_suspeito"),
-        F.sum(F.when(_comparable(), excess_cost("valor_unitario", "preco_mediano")))
-         .alias("economia_teto"),
-        F.sum(F.when(_comparable(), excess_cost("valor_unitario", "preco_p75")))
-         .alias("economia_conservadora"),
-        F.sum(F.when(_homogeneous(), excess_cost("valor_unitario", "preco_p75")))
-         .alias("economia_defensavel"),
-        F.sum(F.when(_homogeneous(), v)).alias("gasto_homogeneo"),
-    ]
+    return {
+        "gasto": F.sum(v),
+        "itens": _blank_count(F.count(F.lit(1))),
+        "fornecedores": _blank_count(F.countDistinct("sk_fornecedor")),
+        "orgaos": _blank_count(F.countDistinct("sk_orgao")),
+        "compras_comparaveis": _blank_count(F.count_if(_comparable())),
+        "gasto_comparavel": F.sum(F.when(_comparable(), v)),
+        "compras_acima_p75": _blank_count(F.count_if(_above_p75())),
+        "gasto_acima_p75": F.sum(F.when(_above_p75(), v)),
+        "itens_preco_suspeito": _blank_count(
+            F.count_if(F.coalesce(F.col("preco_suspeito"), F.lit(False)))),
+        "economia_teto": F.sum(F.when(_comparable(), excess_cost("valor_unitario", "preco_mediano"))),
+        "economia_conservadora": F.sum(F.when(_comparable(),
+                                              excess_cost("valor_unitario", "preco_p75"))),
+        "economia_defensavel": F.sum(F.when(_homogeneous(),
+                                            excess_cost("valor_unitario", "preco_p75"))),
+        "gasto_homogeneo": F.sum(F.when(_homogeneous(), v)),
+    }
+
+
+def base_measures(names: Sequence[str] | None = None) -> list[Column]:
+    """Aliased aggregate expressions of the named additive measures (all by default)."""
+    exprs = measure_exprs()
+    return [exprs[n].alias(n) for n in (names or exprs)]
 
 
 def with_ratios(df: DataFrame) -> DataFrame:
