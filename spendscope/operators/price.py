@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.ratios import homogeneous
@@ -17,6 +17,31 @@ OUTLIER_FACTOR = 10.0
 QUARTILES = {"preco_p25": 0.25, "preco_mediano": 0.5, "preco_p75": 0.75}
 
 
+def _suspect(price: str, min_n: int, factor: float) -> Column:
+    m = F.col("_pr_median")
+    return F.coalesce((F.col("_pr_n") >= min_n) & ((F.col(price) > F.lit(factor) * m)
+                                                   | (F.col(price) < m / F.lit(factor))),
+                      F.lit(False))
+
+
+def _passes(rows: DataFrame, g: list[str], price: str, min_n: int, factor: float,
+            quantiles: Callable[..., DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    first = quantiles(rows, g, price, {"_pr_median": 0.5}, count_out="_pr_n")
+    flagged = (rows.join(first, g, "left")
+                   .withColumn("preco_suspeito", _suspect(price, min_n, factor))
+                   .drop("_pr_n", "_pr_median"))
+    second = quantiles(flagged.filter(~F.col("preco_suspeito")), g, price, QUARTILES,
+                       count_out="compras_comparaveis")
+    return first, flagged, second
+
+
+def _finish(df: DataFrame) -> DataFrame:
+    return (df.withColumn("compras_comparaveis",
+                          F.coalesce(F.col("compras_comparaveis"), F.lit(0).cast("long")))
+              .withColumn("preco_homogeneo",
+                          homogeneous(F.col("preco_p25"), F.col("preco_p75"))))
+
+
 def price_reference(rows: DataFrame, group: Sequence[str] = ("codigo_item", "unidade_medida"),
                     price: str = "valor_unitario", min_n: int = MIN_GROUP,
                     factor: float = OUTLIER_FACTOR,
@@ -28,20 +53,27 @@ def price_reference(rows: DataFrame, group: Sequence[str] = ("codigo_item", "uni
     times the median or under the median divided by ``factor``.  Pass 2: over
     the non-suspect rows, ``compras_comparaveis`` and the 25/50/75 %
     continuous percentiles.  Suspect rows keep their group's values and stay
-    in the output; ``preco_homogeneo`` says p75 is at most twice p25.
+    in the output; ``preco_homogeneo`` says p75 is at most twice p25.  Both
+    passes are per-group aggregates joined back, never a window over a group.
     """
     g = list(group)
-    first = quantiles(rows, g, price, {"_pr_median": 0.5}, count_out="_pr_n")
-    m = F.col("_pr_median")
-    suspect = (F.col("_pr_n") >= min_n) & ((F.col(price) > F.lit(factor) * m)
-                                           | (F.col(price) < m / F.lit(factor)))
-    flagged = (rows.join(first, g, "left")
-                   .withColumn("preco_suspeito", F.coalesce(suspect, F.lit(False)))
-                   .drop("_pr_n", "_pr_median"))
-    second = quantiles(flagged.filter(~F.col("preco_suspeito")), g, price, QUARTILES,
-                       count_out="compras_comparaveis")
-    return (flagged.join(second, g, "left")
-                   .withColumn("compras_comparaveis",
-                               F.coalesce(F.col("compras_comparaveis"), F.lit(0).cast("long")))
-                   .withColumn("preco_homogeneo",
-                               homogeneous(F.col("preco_p25"), F.col("preco_p75"))))
+    _, flagged, second = _passes(rows, g, price, min_n, factor, quantiles)
+    return _finish(flagged.join(second, g, "left"))
+
+
+def price_reference_groups(rows: DataFrame,
+                           group: Sequence[str] = ("codigo_item", "unidade_medida"),
+                           price: str = "valor_unitario", min_n: int = MIN_GROUP,
+                           factor: float = OUTLIER_FACTOR,
+                           quantiles: Callable[..., DataFrame] = group_quantiles) -> DataFrame:
+    """The group values of :func:`price_reference`, one row per group of ``rows``.
+
+    Columns: the group keys, ``compras_comparaveis``, ``preco_p25``,
+    ``preco_mediano``, ``preco_p75``.
+    """
+    g = list(group)
+    first, _, second = _passes(rows, g, price, min_n, factor, quantiles)
+    return (first.select(*g).join(second, g, "left")
+                 .withColumn("compras_comparaveis",
+                             F.coalesce(F.col("compras_comparaveis"), F.lit(0).cast("long")))
+                 .select(*g, "compras_comparaveis", *QUARTILES))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spendscope.functions.documents import cnpj_valid, document_type, public_document
 from spendscope.functions.text import normalize_unit, trim_unicode
 from spendscope.operators.latest import latest_by
-from spendscope.operators.price import price_reference
+from spendscope.operators.price import price_reference, price_reference_groups
 from spendscope.operators.quantiles import group_quantiles
 
 # Exclusion reasons in the order they are tested; the first match wins.
@@ -77,17 +77,23 @@ def exclusion_reason() -> F.Column:
                    "sem_unidade_de_medida"))
 
 
-def clean_items(lines: DataFrame) -> DataFrame:
-    """One cleaned row per line id: its latest publication, typed and normalised.
+# Order that picks the latest publication of a line: publication time, then the
+# greatest awarded total, then the greatest awarded unit price (NULLs lowest).
+LATEST_LINE_ORDER = ["data_inclusao_pncp", "valor_total_resultado", "valor_unitario_resultado"]
+
+
+def latest_lines(lines: DataFrame) -> DataFrame:
+    """The latest publication of each line id (see ``LATEST_LINE_ORDER``).
 
-    Ties on the publication time go to the greatest awarded total, then the
-    greatest awarded unit price.  No line is dropped; ``motivo_exclusao``
-    tells why a line stays out of the analysis.
+    Remaining ties (exact copies, or rows equal on the order columns) are
+    broken on every other column, greatest first, so the pick is total.
     """
-    latest = latest_by(lines, ["id_compra_item"],
-                       [F.col("data_inclusao_pncp").desc_nulls_last(),
-                        F.col("valor_total_resultado").desc_nulls_last(),
-                        F.col("valor_unitario_resultado").desc_nulls_last()])
+    return latest_by(lines, ["id_compra_item"],
+                     [F.col(c).desc_nulls_last() for c in LATEST_LINE_ORDER])
+
+
+def typed_lines(latest: DataFrame) -> DataFrame:
+    """Type, trim and normalise one publication per line, and add its exclusion reason."""
     typed = latest.select(
         "id_compra_item", "id_compra",
         F.col("ano").alias("ano_compra"),
@@ -108,6 +114,15 @@ def clean_items(lines: DataFrame) -> DataFrame:
     return typed.withColumn("motivo_exclusao", exclusion_reason()).select(*CLEAN_COLUMNS)
 
 
+def clean_items(lines: DataFrame) -> DataFrame:
+    """One cleaned row per line id: its latest publication, typed and normalised.
+
+    No line is dropped; ``motivo_exclusao`` tells why a line stays out of
+    the analysis.
+    """
+    return typed_lines(latest_lines(lines))
+
+
 def valid_items(clean: DataFrame,
                 quantiles: Callable[..., DataFrame] = group_quantiles) -> DataFrame:
     """Valid lines with the outlier flag and the two-pass price reference of their group.
@@ -119,6 +134,14 @@ def valid_items(clean: DataFrame,
                            quantiles=quantiles).select(*VALID_COLUMNS)
 
 
+def valid_group_reference(clean: DataFrame,
+                          quantiles: Callable[..., DataFrame] = group_quantiles) -> DataFrame:
+    """Group values of the price reference of the valid lines, one row per group."""
+    valid = clean.filter(F.col("motivo_exclusao").isNull())
+    return price_reference_groups(valid, ("codigo_item", "unidade_medida"), "valor_unitario",
+                                  quantiles=quantiles)
+
+
 def clean_tenders(headers: DataFrame) -> DataFrame:
     """Latest publication of each tender header, with the agency name trimmed.
 

@@ -189,3 +189,28 @@ def run_rules(rules: Mapping[str, DataFrame]) -> DataFrame:
         r = rule_result(name, violations)
         out = r if out is None else out.unionByName(r)
     return out
+
+
+FACT_RULES = ["fact_unique_key", "fact_dims_present", "fact_positive", "fact_total_eq_price_qty",
+              "fact_total_matches_clean"]
+
+
+def fact_rule_counts(fact: DataFrame, items: DataFrame, suppliers: DataFrame,
+                     agencies: DataFrame, times: DataFrame, valid: DataFrame) -> DataFrame:
+    """Violation count of each of the five rules over the fact, one row per rule.
+
+    Used to check that the rules catch errors planted in a copy of the fact.
+    """
+    violations = {
+        "fact_unique_key": rule_fact_unique_key(fact),
+        "fact_dims_present": rule_fact_dims_present(fact, items, suppliers, agencies, times),
+        "fact_positive": rule_fact_positive(fact),
+        "fact_total_eq_price_qty": rule_fact_total_eq_price_qty(fact),
+        "fact_total_matches_clean": rule_fact_total_matches_clean(fact, valid),
+    }
+    out = None
+    for name in FACT_RULES:
+        row = violations[name].agg(F.count(F.lit(1)).alias("violacoes")).select(
+            F.lit(name).alias("regra"), "violacoes")
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -1,7 +1,10 @@
-"""Spark session defaults and lineage cutting helpers."""
+"""Spark session defaults, the shared work folder and lineage cutting helpers."""
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -42,6 +45,28 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return jdir.get() if jdir.isDefined() else None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder every executor can read and write: the session's checkpoint folder.
+
+    On a cluster this must be set (``spark.checkpoint.dir``).  A local-mode
+    session with none set gets a fresh temporary folder, which is shared by
+    construction since driver and executors are one process.
+    """
+    folder = checkpoint_dir(spark)
+    if folder:
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the whole cluster")
+    folder = tempfile.mkdtemp(prefix="spendscope-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return checkpoint_dir(spark).rstrip("/")
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unused folder for one run of ``purpose`` under the shared folder."""
+    return f"{shared_folder(spark)}/spendscope/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` in the cluster's checkpoint folder.
 

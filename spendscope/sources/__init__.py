@@ -4,7 +4,8 @@ from spendscope.sources.tables import (
     SOURCE_COLUMNS,
     SourceTables,
     read_table,
+    table_path,
     write_table,
 )
 
-__all__ = ["SOURCE_COLUMNS", "SourceTables", "read_table", "write_table"]
+__all__ = ["SOURCE_COLUMNS", "SourceTables", "read_table", "table_path", "write_table"]

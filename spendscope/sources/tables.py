@@ -39,7 +39,8 @@ SOURCE_COLUMNS: dict[str, list[str]] = {
 }
 
 
-def _table_path(folder: str, name: str) -> str:
+def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` under ``folder``: ``name.parquet`` if present, else ``name``."""
     single = os.path.join(folder, f"{name}.parquet")
     return single if os.path.exists(single) or "://" in folder else os.path.join(folder, name)
 
@@ -47,7 +48,7 @@ def _table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
     """Read ``name`` from ``folder`` (``name.parquet`` or a ``name`` directory)."""
-    df = spark.read.parquet(_table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
     cols = columns if columns is not None else SOURCE_COLUMNS.get(name)
     return df.select(*cols) if cols else df
 
@@ -63,6 +64,31 @@ def write_table(df: DataFrame, folder: str, name: str) -> str:
     return path
 
 
+def source_version(spark: SparkSession, folder: str) -> tuple:
+    """(table, bytes, latest modification time) of every source table under ``folder``.
+
+    Read from the file system's metadata only, so a changed extract gives a
+    new version and stored results of the old one are not reused.
+    """
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path
+    out = []
+    for name in SOURCE_COLUMNS:
+        path = hadoop_path(table_path(folder, name))
+        fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            out.append((name, None, None))
+            continue
+        files = fs.listFiles(path, True)
+        size, latest = 0, 0
+        while files.hasNext():
+            status = files.next()
+            size += status.getLen()
+            latest = max(latest, status.getModificationTime())
+        out.append((name, size, latest))
+    return tuple(out)
+
+
 @dataclass(frozen=True)
 class SourceTables:
     """The four source extracts plus the accepted reference values."""
