@@ -67,49 +67,33 @@ def _join_offsets(rows: DataFrame, offsets: DataFrame, partition_by: Sequence[st
 
 
 def global_rank(df: DataFrame, col: str, out: str, ascending: bool = True,
-                method: str = "rank", partition_by: Sequence[str] = (),
-                unique: bool = False) -> DataFrame:
+                method: str = "rank", partition_by: Sequence[str] = ()) -> DataFrame:
     """Add ``out`` = position of each row ordered by ``col`` within ``partition_by``.
 
     ``method`` is ``'rank'`` (ties share, next skips), ``'dense_rank'`` (ties
-    share, no gaps) or ``'row_number'`` (values must be unique in their
-    partition; ``unique=True`` then skips the distinct-value pre-aggregation).
-    Ascending puts NULL first, descending puts NULL last.  Without ``unique``
-    tied values collapse to one counted row before the shuffle, so a hot
-    value costs one row.
+    share, no gaps) or ``'row_number'`` (for unique values).  Ascending puts
+    NULL first, descending puts NULL last.  Each row is numbered inside its
+    (partition, bucket) task and shifted by the row and distinct-value counts
+    of the earlier buckets; no row is ever matched back on its value, so a
+    value recomputed with a last-bit difference cannot lose its rank.  Tied
+    rows share one bucket and one task: rank aggregated entities (suppliers,
+    groups), not raw rows with one hot value.
     """
     if method not in ("rank", "dense_rank", "row_number"):
         raise ValueError(f"unknown rank method {method!r}")
     part = list(partition_by)
-    if unique:
-        vals = df.withColumn("_rk_n", F.lit(1).cast("long"))
-    else:
-        vals = df.groupBy(*part, col).agg(F.count(F.lit(1)).alias("_rk_n"))
-    vals = vals.withColumn("_rk_b", order_bucket(vals, col))
+    rows = df.withColumn("_rk_b", order_bucket(df, col))
     within = Window.partitionBy(*part, "_rk_b").orderBy(_order(col, ascending))
-    vals = (vals
-            .withColumn("_rk_before", F.coalesce(F.sum("_rk_n").over(
-                within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-            .withColumn("_rk_pos", F.row_number().over(within)))
-    sizes = vals.groupBy(*part, "_rk_b").agg(F.sum("_rk_n").alias("_rk_size"),
-                                            F.count(F.lit(1)).alias("_rk_distinct"))
+    local = {"rank": F.rank(), "dense_rank": F.dense_rank(), "row_number": F.row_number()}[method]
+    rows = rows.withColumn("_rk_local", local.over(within))
+    sizes = rows.groupBy(*part, "_rk_b").agg(
+        F.count(F.lit(1)).alias("_rk_size"),
+        (F.countDistinct(col) + F.max(F.col(col).isNull().cast("long"))).alias("_rk_distinct"))
     offsets = _offsets(sizes, part, ascending, {"_rk_size": "_rk_off", "_rk_distinct": "_rk_doff"})
-    ranked = _join_offsets(vals, offsets, part)
-    if method == "dense_rank":
-        pos = F.col("_rk_doff") + F.col("_rk_pos")
-    else:
-        pos = F.col("_rk_off") + F.col("_rk_before") + 1
-    ranked = ranked.withColumn(out, pos.cast("long"))
-    helper = ["_rk_b", "_rk_n", "_rk_before", "_rk_pos", "_rk_off", "_rk_doff"]
-    if unique:
-        return ranked.drop(*helper)
-    keyed = ranked.select(*[F.col(p).alias(f"_rk_p{i}") for i, p in enumerate(part)],
-                          F.col(col).alias("_rk_key"), out)
-    join_cond = F.col(col).eqNullSafe(F.col("_rk_key"))
-    for i, p in enumerate(part):
-        join_cond = join_cond & F.col(p).eqNullSafe(F.col(f"_rk_p{i}"))
-    return (df.join(keyed, join_cond, "left")
-              .drop("_rk_key", *[f"_rk_p{i}" for i in range(len(part))]))
+    ranked = _join_offsets(rows, offsets, part)
+    shift = F.col("_rk_doff") if method == "dense_rank" else F.col("_rk_off")
+    return (ranked.withColumn(out, (shift + F.col("_rk_local")).cast("long"))
+                  .drop("_rk_b", "_rk_local", "_rk_off", "_rk_doff"))
 
 
 def dense_key(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -117,7 +101,7 @@ def dense_key(df: DataFrame, col: str, out: str) -> DataFrame:
 
     The same input always gives the same keys, so keys are stable across runs.
     """
-    return global_rank(df, col, out, ascending=True, method="row_number", unique=True)
+    return global_rank(df, col, out, ascending=True, method="row_number")
 
 
 def running_sum(df: DataFrame, value: str, order_col: str, out: str,
