@@ -24,9 +24,10 @@ def homogeneous(p25: Column, p75: Column, max_ratio: float = HOMOGENEOUS_MAX_RAT
 def abc_class(cumulative: Column, share: Column, cuts: tuple[float, float] = ABC_CUTS) -> Column:
     """Class from the share accumulated before the row, computed in doubles.
 
-    The row that crosses the first cut is still 'A'.
+    The row that crosses the first cut is still 'A'; a row whose share is
+    unknown (NULL spend) falls through to 'C'.
     """
     before = cumulative - share
     return (F.when(before < F.lit(cuts[0]), "A")
             .when(before < F.lit(cuts[1]), "B")
-            .when(before.isNotNull(), "C"))
+            .otherwise("C"))

@@ -49,13 +49,17 @@ def _order(col: str, ascending: bool) -> Column:
 
 
 def _offsets(sizes: DataFrame, partition_by: Sequence[str], ascending: bool,
-             cols: dict[str, str]) -> DataFrame:
+             cols: dict[str, str], keep_null: Sequence[str] = ()) -> DataFrame:
     base = Window.partitionBy(*partition_by) if partition_by else Window
     earlier = base.orderBy(_order("_rk_b", ascending)).rowsBetween(Window.unboundedPreceding, -1)
+
+    def total(src: str) -> Column:
+        s = F.sum(src).over(earlier)
+        return s if src in keep_null else F.coalesce(s, F.lit(0))
+
     return sizes.select(*[F.col(p).alias(f"_rk_op{i}") for i, p in enumerate(partition_by)],
                         F.col("_rk_b").alias("_rk_ob"),
-                        *[F.coalesce(F.sum(src).over(earlier), F.lit(0)).alias(dst)
-                          for src, dst in cols.items()])
+                        *[total(src).alias(dst) for src, dst in cols.items()])
 
 
 def _join_offsets(rows: DataFrame, offsets: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -122,7 +126,12 @@ def running_sum(df: DataFrame, value: str, order_col: str, out: str,
              else w.orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, 0))
     rows = rows.withColumn("_rk_run", F.sum(value).over(frame))
     sizes = rows.groupBy(*part, "_rk_b").agg(F.sum(value).alias("_rk_total"))
-    offsets = _offsets(sizes, part, ascending, {"_rk_total": "_rk_prior"})
+    offsets = _offsets(sizes, part, ascending, {"_rk_total": "_rk_prior"},
+                       keep_null=["_rk_total"])
+    # As in SQL, the sum over a frame with no non-NULL value is NULL.
+    prior, run = F.col("_rk_prior"), F.col("_rk_run")
+    acc = F.when(prior.isNull() & run.isNull(), F.lit(None)).otherwise(
+        F.coalesce(prior, F.lit(0)) + F.coalesce(run, F.lit(0)))
     return (_join_offsets(rows, offsets, part)
-                .withColumn(out, F.col("_rk_prior") + F.col("_rk_run"))
+                .withColumn(out, acc)
                 .drop("_rk_b", "_rk_run", "_rk_prior"))
