@@ -224,6 +224,11 @@ def report_savings(spark: SparkSession, folder: str) -> DataFrame:
     return reports.report_savings(_star(stored_refresh(spark, folder)))
 
 
+def report_savings_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Ceiling, conservative and defensible saving per category."""
+    return reports.report_savings_by_category(_star(stored_refresh(spark, folder)))
+
+
 def report_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """KPI cards over the whole data."""
     return reports.report_kpis(_star(stored_refresh(spark, folder)))

@@ -118,6 +118,21 @@ def report_savings(st: DataFrame, categoria: str | None = None,
                                "gasto_homogeneo", "pct_defensavel")))
 
 
+def report_savings_by_category(st: DataFrame, categoria: str | None = None) -> DataFrame:
+    """Savings page: ceiling, conservative and defensible saving per category, with the
+    defensible share of homogeneous spend; categories with no saving at all are not shown."""
+    s = filter_category(st, categoria)
+    names = ["economia_teto", "economia_conservadora", "economia_defensavel", "gasto_homogeneo"]
+    out = s.groupBy("categoria").agg(*base_measures(names))
+    shown = F.col("economia_teto").isNotNull() | F.col("economia_conservadora").isNotNull() \
+        | F.col("economia_defensavel").isNotNull()
+    return (out.filter(shown)
+               .withColumn("pct_defensavel",
+                           safe_ratio(F.col("economia_defensavel"), F.col("gasto_homogeneo")))
+               .select("categoria", "economia_teto", "economia_conservadora",
+                       "economia_defensavel", "pct_defensavel"))
+
+
 KPI_COLUMNS = [
     "gasto", "itens", "fornecedores", "orgaos", "hhi", "gasto_acima_p75", "agio_medio_p75",
     "compras_comparaveis", "gasto_comparavel", "itens_preco_suspeito", "economia_defensavel",
