@@ -375,3 +375,116 @@ SELECT p.codigo_grupo, CAST(sum(n) AS BIGINT) AS linhas, count(*) AS itens,
     AS fornecedores,
   count(*) FILTER (WHERE n >= 20) AS itens_20_mais
 FROM per_item p GROUP BY p.codigo_grupo"""
+
+RULE_FACT_UNIQUE_KEY_SQL = f"""WITH {_CHAIN}
+SELECT id_compra_item, count(*) AS vezes FROM fact GROUP BY id_compra_item HAVING count(*) > 1"""
+RULE_FACT_POSITIVE_SQL = f"""WITH {_CHAIN}
+SELECT id_compra_item, quantidade, valor_unitario, valor_total FROM fact
+WHERE NOT coalesce(quantidade > 0 AND valor_unitario > 0 AND valor_total > 0, false)"""
+RULE_FACT_TOTAL_EQ_PRICE_QTY_SQL = f"""WITH {_CHAIN}
+SELECT id_compra_item, quantidade, valor_unitario, valor_total FROM fact
+WHERE abs(valor_total - valor_unitario * quantidade) > 0.01 * abs(valor_total)"""
+RULE_SUPPLIER_CNPJ_VALID_SQL = f"""WITH {_CHAIN}
+SELECT id_fornecedor FROM docs WHERE cnpj_valido = false"""
+RULE_PERSON_MASKED_SQL = f"""WITH {_CHAIN}
+SELECT sk_fornecedor, documento, nome FROM dim_supplier
+WHERE tipo_documento = 'CPF'
+  AND NOT (coalesce(starts_with(documento, 'PF-'), false) AND coalesce(nome = 'Pessoa física', false))"""
+RULE_REFERENCE_COHERENT_SQL = f"""WITH {_CHAIN}
+SELECT id_compra_item, preco_p25, preco_mediano, preco_p75, compras_comparaveis FROM fact
+WHERE comparavel AND NOT (coalesce(preco_p25 <= preco_mediano AND preco_mediano <= preco_p75, false)
+                          AND coalesce(compras_comparaveis >= 10, false)
+                          AND NOT coalesce(preco_suspeito, false))"""
+RULE_SAVINGS_COHERENT_SQL = f"""WITH {_CHAIN}
+SELECT sk_item, unidade_medida, gasto, economia_teto, economia_conservadora FROM mart_savings
+WHERE NOT coalesce(economia_conservadora >= 0 AND economia_conservadora <= economia_teto
+                   AND economia_teto <= gasto, false)"""
+RULE_SHARES_SUM_TO_ONE_SQL = f"""WITH {_CHAIN}
+SELECT categoria, sum(participacao) AS soma FROM mart_supplier GROUP BY categoria
+HAVING NOT coalesce(abs(sum(participacao) - 1) <= 0.0001, false)"""
+RULE_DIM_UNIQUE_KEYS_SQL = f"""WITH {_CHAIN}
+SELECT 'dim_item' AS dimensao, codigo_item AS chave, count(*) AS vezes FROM dim_item
+GROUP BY codigo_item HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_fornecedor', documento, count(*) FROM dim_supplier GROUP BY documento HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_orgao', cnpj_orgao, count(*) FROM dim_agency GROUP BY cnpj_orgao HAVING count(*) > 1"""
+
+_MEASURES = """
+  sum(valor_total) AS gasto,
+  nullif(count(*), 0) AS itens,
+  nullif(count(DISTINCT sk_fornecedor), 0) AS fornecedores,
+  nullif(count(DISTINCT sk_orgao), 0) AS orgaos,
+  nullif(count(*) FILTER (WHERE comparavel), 0) AS compras_comparaveis,
+  sum(valor_total) FILTER (WHERE comparavel) AS gasto_comparavel,
+  nullif(count(*) FILTER (WHERE comparavel AND valor_unitario > preco_p75), 0) AS compras_acima_p75,
+  sum(valor_total) FILTER (WHERE comparavel AND valor_unitario > preco_p75) AS gasto_acima_p75,
+  nullif(count(*) FILTER (WHERE preco_suspeito), 0) AS itens_preco_suspeito,
+  sum(greatest(valor_unitario - preco_mediano, 0.0) * quantidade) FILTER (WHERE comparavel)
+    AS economia_teto,
+  sum(greatest(valor_unitario - preco_p75, 0.0) * quantidade) FILTER (WHERE comparavel)
+    AS economia_conservadora,
+  sum(greatest(valor_unitario - preco_p75, 0.0) * quantidade)
+    FILTER (WHERE comparavel AND preco_homogeneo) AS economia_defensavel,
+  sum(valor_total) FILTER (WHERE comparavel AND preco_homogeneo) AS gasto_homogeneo"""
+
+MEASURES_BY_CATEGORY_SQL = f"""WITH {_CHAIN},
+m AS (SELECT categoria, {_MEASURES} FROM fact_cat GROUP BY categoria),
+per_supplier AS (SELECT categoria, sk_fornecedor, sum(valor_total) AS g FROM fact_cat
+                 GROUP BY categoria, sk_fornecedor),
+h AS (SELECT p.categoria, sum(pow(p.g * 100 / t.t, 2)) AS hhi FROM per_supplier p
+      JOIN (SELECT categoria, sum(g) AS t FROM per_supplier GROUP BY categoria) t
+        ON p.categoria = t.categoria GROUP BY p.categoria)
+SELECT m.categoria, gasto, itens, fornecedores, orgaos, gasto / nullif(itens, 0) AS ticket_medio,
+  hhi, compras_comparaveis, gasto_comparavel, compras_acima_p75, gasto_acima_p75,
+  itens_preco_suspeito, economia_teto, economia_conservadora, economia_defensavel,
+  gasto_homogeneo, economia_defensavel / nullif(gasto_homogeneo, 0) AS pct_defensavel,
+  economia_conservadora / nullif(gasto_acima_p75 - economia_conservadora, 0) AS agio_medio_p75
+FROM m LEFT JOIN h ON m.categoria = h.categoria"""
+MEASURE_SUPPLIER_RANKING_SQL = f"""WITH {_CHAIN},
+a AS (SELECT categoria, sk_fornecedor, sum(valor_total) AS gasto FROM fact_cat
+      GROUP BY categoria, sk_fornecedor),
+r AS (SELECT categoria, sk_fornecedor, gasto,
+        gasto / sum(gasto) OVER (PARTITION BY categoria) AS participacao,
+        dense_rank() OVER (PARTITION BY categoria ORDER BY gasto DESC NULLS LAST) AS posicao,
+        sum(gasto) OVER (PARTITION BY categoria ORDER BY gasto DESC NULLS LAST
+                         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+          / sum(gasto) OVER (PARTITION BY categoria) AS participacao_acumulada
+      FROM a)
+SELECT *, CASE WHEN participacao_acumulada - participacao < 0.80 THEN 'A'
+               WHEN participacao_acumulada - participacao < 0.95 THEN 'B' ELSE 'C' END AS classe_abc
+FROM r"""
+MEASURE_PRICE_BY_GROUP_SQL = f"""WITH {_CHAIN}
+SELECT sk_item, unidade_medida, min(preco_p25) AS preco_p25, min(preco_p75) AS preco_p75,
+  min(valor_unitario) AS menor_preco, max(valor_unitario) AS maior_preco,
+  quantile_cont(valor_unitario, 0.5) AS preco_mediano_pago,
+  min(preco_p75) / nullif(min(preco_p25), 0) AS dispersao
+FROM fact WHERE comparavel GROUP BY sk_item, unidade_medida"""
+MEASURE_MONTHLY_SPEND_SQL = f"""WITH {_CHAIN},
+months AS (SELECT DISTINCT inicio_do_mes FROM dim_time),
+spend AS (SELECT CAST(date_trunc('month', data) AS DATE) AS inicio_do_mes,
+            sum(valor_total) AS gasto FROM fact GROUP BY 1),
+cal AS (SELECT m.inicio_do_mes, s.gasto FROM months m LEFT JOIN spend s
+          ON m.inicio_do_mes = s.inicio_do_mes)
+SELECT c.inicio_do_mes, c.gasto, p.gasto AS gasto_mes_anterior,
+  (c.gasto - p.gasto) / nullif(p.gasto, 0) AS variacao,
+  sum(c.gasto) OVER (PARTITION BY year(c.inicio_do_mes) ORDER BY c.inicio_do_mes
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS gasto_acumulado_ano
+FROM cal c LEFT JOIN cal p ON p.inicio_do_mes = CAST(c.inicio_do_mes - INTERVAL 1 MONTH AS DATE)"""
+CONTROL_TOTALS_BY_CATEGORY_SQL = f"""WITH {_CHAIN},
+per_cat AS (SELECT categoria, sum(valor_total) AS gasto,
+              sum(greatest(valor_unitario - preco_p75, 0.0) * quantidade)
+                FILTER (WHERE comparavel AND preco_homogeneo) AS defensavel
+            FROM fact_cat GROUP BY categoria),
+per_supplier AS (SELECT categoria, sk_fornecedor, sum(valor_total) AS g FROM fact_cat
+                 GROUP BY categoria, sk_fornecedor),
+h AS (SELECT p.categoria, sum(pow(p.g * 100 / c.gasto, 2)) AS hhi FROM per_supplier p
+      JOIN per_cat c ON p.categoria = c.categoria GROUP BY p.categoria)
+SELECT 'categoria / ' || c.categoria || ' / Gasto Total' AS nome, c.gasto AS valor,
+  false AS contagem FROM per_cat c JOIN h ON c.categoria = h.categoria
+UNION ALL
+SELECT 'categoria / ' || c.categoria || ' / Economia Defensável', c.defensavel, false
+FROM per_cat c JOIN h ON c.categoria = h.categoria
+UNION ALL
+SELECT 'categoria / ' || c.categoria || ' / HHI', h.hhi, false
+FROM per_cat c JOIN h ON c.categoria = h.categoria"""
