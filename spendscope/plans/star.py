@@ -114,11 +114,15 @@ def fact_item_purchase(valid: DataFrame, items: DataFrame, documents: DataFrame,
     are joined by pseudonym.  State and modality come from the tender header.
     Outlier rows stay: they count in spend but not in price comparison.
     """
+    # Winner id -> supplier key, joined on the two small tables first, so the
+    # large side pays one supplier join instead of two.
+    supplier_keys = (documents.select("id_fornecedor", "documento_publico")
+                     .join(suppliers.select(F.col("documento").alias("documento_publico"),
+                                            "sk_fornecedor"), "documento_publico")
+                     .select("id_fornecedor", "sk_fornecedor"))
     f = (valid
          .join(items.select("codigo_item", "sk_item"), "codigo_item")
-         .join(documents.select("id_fornecedor", "documento_publico"), "id_fornecedor")
-         .join(suppliers.select(F.col("documento").alias("documento_publico"), "sk_fornecedor"),
-               "documento_publico")
+         .join(supplier_keys, "id_fornecedor")
          .join(agencies.select("cnpj_orgao", "sk_orgao"), "cnpj_orgao")
          .join(tenders.select("id_compra", F.col("sigla_uf").alias("_uf"),
                               F.col("modalidade").alias("_modalidade")), "id_compra", "left"))
