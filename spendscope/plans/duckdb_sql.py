@@ -488,3 +488,117 @@ FROM per_cat c JOIN h ON c.categoria = h.categoria
 UNION ALL
 SELECT 'categoria / ' || c.categoria || ' / HHI', h.hhi, false
 FROM per_cat c JOIN h ON c.categoria = h.categoria"""
+
+_CONTROL = [
+    ("Gasto Total", "sum(valor_total)", "false"),
+    ("Itens Comprados", "count(*)", "true"),
+    ("Fornecedores", "count(DISTINCT sk_fornecedor)", "true"),
+    ("Órgãos", "count(DISTINCT sk_orgao)", "true"),
+    ("Compras Comparáveis", "count(*) FILTER (WHERE comparavel)", "true"),
+    ("Gasto Comparável", "sum(valor_total) FILTER (WHERE comparavel)", "false"),
+    ("Itens com Preço Suspeito", "count(*) FILTER (WHERE preco_suspeito)", "true"),
+    ("Economia Teto", "sum(greatest(valor_unitario - preco_mediano, 0.0) * quantidade) "
+                      "FILTER (WHERE comparavel)", "false"),
+    ("Economia Conservadora", "sum(greatest(valor_unitario - preco_p75, 0.0) * quantidade) "
+                              "FILTER (WHERE comparavel)", "false"),
+    ("Economia Defensável", "sum(greatest(valor_unitario - preco_p75, 0.0) * quantidade) "
+                            "FILTER (WHERE comparavel AND preco_homogeneo)", "false"),
+    ("Compras Acima do P75", "count(*) FILTER (WHERE comparavel AND valor_unitario > preco_p75)",
+     "true"),
+    ("Gasto Acima do P75", "sum(valor_total) FILTER (WHERE comparavel AND valor_unitario > preco_p75)",
+     "false"),
+]
+CONTROL_TOTALS_SQL = f"""WITH {_CHAIN},
+t AS (SELECT {", ".join(f'CAST({e} AS DOUBLE) AS c{i}' for i, (_, e, _) in enumerate(_CONTROL))},
+        CAST(sum(valor_total) FILTER (WHERE comparavel AND preco_homogeneo) AS DOUBLE) AS hom
+      FROM fact)
+{" UNION ALL ".join(f"SELECT '{n}' AS nome, c{i} AS valor, {k} AS contagem FROM t"
+                    for i, (n, _, k) in enumerate(_CONTROL))}
+UNION ALL SELECT '% Economia Defensável', c9 / nullif(hom, 0), false FROM t
+UNION ALL SELECT 'Ágio Médio sobre o P75', c8 / nullif(c11 - c8, 0), false FROM t"""
+_TABLES = [("raw_catalogo", "cat_slice"), ("raw_item", "item_slice"),
+           ("raw_contratacao", "header_slice"), ("raw_fornecedor", "registry_slice"),
+           ("stg_fornecedor_documento", "docs"), ("stg_item", "stg_item"),
+           ("stg_item_valido", "valid"), ("stg_contratacao", "stg_tender"),
+           ("dim_item", "dim_item"), ("dim_fornecedor", "dim_supplier"),
+           ("dim_orgao", "dim_agency"), ("dim_tempo", "dim_time"), ("fato_item_compra", "fact"),
+           ("mart_gasto_fornecedor", "mart_supplier"), ("mart_preco_item", "price_groups"),
+           ("mart_economia_item", "mart_savings"), ("mart_resumo_categoria", "category_rows"),
+           ("qualidade_resumo", "funnel_rows")]
+TABLE_ROW_COUNTS_SQL = f"""WITH {_CHAIN},
+price_groups AS (SELECT DISTINCT sk_item, unidade_medida FROM fact WHERE comparavel),
+category_rows AS (
+  SELECT DISTINCT f.categoria FROM fact_cat f
+  WHERE f.categoria IN (SELECT categoria FROM mart_supplier)
+    AND f.categoria IN (SELECT categoria FROM mart_savings)),
+funnel_rows AS (
+  SELECT 1 AS n UNION ALL SELECT 2 UNION ALL SELECT 4 UNION ALL SELECT 5 UNION ALL SELECT 6
+  UNION ALL SELECT 7
+  UNION ALL SELECT 3 FROM (SELECT DISTINCT motivo_exclusao FROM stg_item
+                          WHERE motivo_exclusao IS NOT NULL))
+{" UNION ALL ".join(f"SELECT '{t}' AS tabela, count(*) AS linhas FROM {c}" for t, c in _TABLES)}"""
+RULE_FACT_DIMS_PRESENT_SQL = f"""WITH {_CHAIN}
+SELECT * FROM (
+  SELECT f.id_compra_item,
+    f.sk_item IS NULL OR f.sk_item NOT IN (SELECT sk_item FROM dim_item) AS sem_item,
+    f.sk_fornecedor IS NULL OR f.sk_fornecedor NOT IN (SELECT sk_fornecedor FROM dim_supplier)
+      AS sem_fornecedor,
+    f.sk_orgao IS NULL OR f.sk_orgao NOT IN (SELECT sk_orgao FROM dim_agency) AS sem_orgao,
+    f.data IS NULL OR f.data NOT IN (SELECT data FROM dim_time) AS sem_data
+  FROM fact f)
+WHERE sem_item OR sem_fornecedor OR sem_orgao OR sem_data"""
+RULE_FACT_TOTAL_MATCHES_CLEAN_SQL = f"""WITH {_CHAIN},
+a AS (SELECT count(*) AS linhas_fato, round(sum(valor_total), 2) AS valor_fato FROM fact),
+b AS (SELECT count(*) AS linhas_limpas, round(sum(valor_total), 2) AS valor_limpo FROM valid)
+SELECT linhas_fato, linhas_limpas, valor_fato, valor_limpo FROM a, b
+WHERE linhas_fato <> linhas_limpas OR valor_fato IS DISTINCT FROM valor_limpo"""
+RULE_SLICE_EQUALS_SOURCE_SQL = f"""WITH {_CHAIN},
+src AS (SELECT ano, count(*) AS n FROM contratacao_item
+        WHERE ano IN (2024, 2025) AND codigo_item_catalogo IN (SELECT codigo_item FROM cat_slice)
+        GROUP BY ano),
+st AS (SELECT ano, count(*) AS n FROM item_slice GROUP BY ano)
+SELECT coalesce(src.ano, st.ano) AS ano, src.n AS linhas_na_origem, st.n AS linhas_no_recorte
+FROM src FULL OUTER JOIN st ON src.ano = st.ano
+WHERE src.n IS DISTINCT FROM st.n"""
+_STAR = """star AS (
+  SELECT f.*, i.codigo_item, i.categoria, i.nome_padrao, s.documento, s.nome, o.nome_orgao,
+    CAST(date_trunc('month', f.data) AS DATE) AS inicio_do_mes
+  FROM fact f LEFT JOIN dim_item i ON f.sk_item = i.sk_item
+  LEFT JOIN dim_supplier s ON f.sk_fornecedor = s.sk_fornecedor
+  LEFT JOIN dim_agency o ON f.sk_orgao = o.sk_orgao)"""
+REPORT_KPIS_SQL = f"""WITH {_CHAIN}, {_STAR},
+m AS (SELECT {_MEASURES} FROM star),
+per_supplier AS (SELECT sk_fornecedor, sum(valor_total) AS g FROM star GROUP BY sk_fornecedor),
+h AS (SELECT sum(pow(g * 100 / (SELECT sum(g) FROM per_supplier), 2)) AS hhi FROM per_supplier)
+SELECT gasto, itens, fornecedores, orgaos, hhi, gasto_acima_p75,
+  economia_conservadora / nullif(gasto_acima_p75 - economia_conservadora, 0) AS agio_medio_p75,
+  compras_comparaveis, gasto_comparavel, itens_preco_suspeito, economia_defensavel,
+  economia_defensavel / nullif(gasto_homogeneo, 0) AS pct_defensavel, economia_conservadora,
+  economia_teto
+FROM m, h"""
+REPORT_TOP_SUPPLIERS_SQL = f"""WITH {_CHAIN}, {_STAR},
+a AS (SELECT documento, nome, sum(valor_total) AS gasto FROM star GROUP BY documento, nome),
+r AS (SELECT documento, nome, gasto, gasto / sum(gasto) OVER () AS participacao,
+        dense_rank() OVER (ORDER BY gasto DESC NULLS LAST) AS posicao,
+        rank() OVER (ORDER BY gasto DESC NULLS LAST) AS corte,
+        sum(gasto) OVER (ORDER BY gasto DESC NULLS LAST
+                         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+          / sum(gasto) OVER () AS participacao_acumulada
+      FROM a)
+SELECT documento, nome, posicao, gasto, participacao, participacao_acumulada,
+  CASE WHEN participacao_acumulada - participacao < 0.80 THEN 'A'
+       WHEN participacao_acumulada - participacao < 0.95 THEN 'B' ELSE 'C' END AS classe_abc
+FROM r WHERE corte <= 8"""
+REPORT_SPEND_BREAKDOWNS_SQL = f"""WITH {_CHAIN}, {_STAR},
+c AS (SELECT 'categoria' AS visao, CAST(categoria AS VARCHAR) AS chave, sum(valor_total) AS gasto
+      FROM star GROUP BY categoria),
+m AS (SELECT 'mes' AS visao, strftime(inicio_do_mes, '%Y-%m-%d') AS chave,
+        sum(valor_total) AS gasto FROM star GROUP BY inicio_do_mes),
+u AS (SELECT 'uf' AS visao, sigla_uf AS chave, gasto FROM (
+        SELECT sigla_uf, sum(valor_total) AS gasto,
+          rank() OVER (ORDER BY sum(valor_total) DESC) AS r
+        FROM star GROUP BY sigla_uf HAVING sum(valor_total) IS NOT NULL)
+      WHERE r <= 8)
+SELECT * FROM c WHERE gasto IS NOT NULL
+UNION ALL SELECT * FROM m WHERE gasto IS NOT NULL
+UNION ALL SELECT * FROM u"""
