@@ -602,3 +602,51 @@ u AS (SELECT 'uf' AS visao, sigla_uf AS chave, gasto FROM (
 SELECT * FROM c WHERE gasto IS NOT NULL
 UNION ALL SELECT * FROM m WHERE gasto IS NOT NULL
 UNION ALL SELECT * FROM u"""
+
+_ABOVE = "comparavel AND valor_unitario > preco_p75"
+_DEFENSIBLE = ("sum(greatest(valor_unitario - preco_p75, 0.0) * quantidade) "
+               "FILTER (WHERE comparavel AND preco_homogeneo)")
+REPORT_PRICE_ITEMS_SQL = f"""WITH {_CHAIN}, {_STAR},
+codes AS (SELECT codigo_item FROM (
+  SELECT codigo_item, rank() OVER (ORDER BY sum(valor_total) FILTER (WHERE {_ABOVE}) DESC) AS r
+  FROM star GROUP BY codigo_item
+  HAVING sum(valor_total) FILTER (WHERE {_ABOVE}) > 0) WHERE r <= 15)
+SELECT nome_padrao, codigo_item, unidade_medida, count(*) AS compras,
+  min(preco_p25) AS preco_p25, min(preco_mediano) AS preco_mediano, min(preco_p75) AS preco_p75,
+  min(preco_p75) / nullif(min(preco_p25), 0) AS dispersao,
+  sum(valor_total) FILTER (WHERE valor_unitario > preco_p75) AS gasto_acima_p75
+FROM star WHERE comparavel AND codigo_item IN (SELECT codigo_item FROM codes)
+GROUP BY nome_padrao, codigo_item, unidade_medida"""
+REPORT_PRICE_BY_AGENCY_SQL = f"""WITH {_CHAIN}, {_STAR}
+SELECT 'categoria' AS visao, categoria AS chave, g AS gasto_acima_p75 FROM (
+  SELECT categoria, sum(valor_total) FILTER (WHERE {_ABOVE}) AS g FROM star GROUP BY categoria)
+WHERE g IS NOT NULL
+UNION ALL
+SELECT 'orgao', nome_orgao, g FROM (
+  SELECT nome_orgao, g, rank() OVER (ORDER BY g DESC) AS r FROM (
+    SELECT nome_orgao, sum(valor_total) FILTER (WHERE {_ABOVE}) AS g FROM star GROUP BY nome_orgao)
+  WHERE g IS NOT NULL)
+WHERE r <= 8"""
+REPORT_SAVINGS_SQL = f"""WITH {_CHAIN}, {_STAR}
+SELECT 'item' AS visao, nome_padrao AS chave, d AS economia_defensavel,
+  CAST(NULL AS DOUBLE) AS gasto_homogeneo, CAST(NULL AS DOUBLE) AS pct_defensavel FROM (
+  SELECT nome_padrao, d, rank() OVER (ORDER BY d DESC) AS r FROM (
+    SELECT nome_padrao, {_DEFENSIBLE} AS d FROM star GROUP BY nome_padrao) WHERE d IS NOT NULL)
+WHERE r <= 15
+UNION ALL
+SELECT 'orgao', nome_orgao, d, h, d / nullif(h, 0) FROM (
+  SELECT nome_orgao, d, h, rank() OVER (ORDER BY d DESC) AS r FROM (
+    SELECT nome_orgao, {_DEFENSIBLE} AS d,
+      sum(valor_total) FILTER (WHERE comparavel AND preco_homogeneo) AS h
+    FROM star GROUP BY nome_orgao) WHERE d IS NOT NULL)
+WHERE r <= 8"""
+REPORT_SAVINGS_BY_CATEGORY_SQL = f"""WITH {_CHAIN}, {_STAR}
+SELECT categoria, teto AS economia_teto, cons AS economia_conservadora,
+  d AS economia_defensavel, d / nullif(h, 0) AS pct_defensavel FROM (
+  SELECT categoria,
+    sum(greatest(valor_unitario - preco_mediano, 0.0) * quantidade) FILTER (WHERE comparavel) AS teto,
+    sum(greatest(valor_unitario - preco_p75, 0.0) * quantidade) FILTER (WHERE comparavel) AS cons,
+    {_DEFENSIBLE} AS d,
+    sum(valor_total) FILTER (WHERE comparavel AND preco_homogeneo) AS h
+  FROM star GROUP BY categoria)
+WHERE teto IS NOT NULL OR cons IS NOT NULL OR d IS NOT NULL"""
