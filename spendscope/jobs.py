@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendscope.operators.quantiles import approx_group_quantiles
 from spendscope.plans import clean, marts, measures, profile, reports, rules, run, slices
 from spendscope.plans.refresh import Refresh
 from spendscope.plans.runner import daily_run, rule_violations, run_values
@@ -95,8 +94,7 @@ def latest_line_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_price_reference(spark: SparkSession, folder: str) -> DataFrame:
     """Per comparison group: quartile reference from bounded-size sketches."""
-    return clean.valid_group_reference(stored_refresh(spark, folder).stg_item,
-                                       quantiles=approx_group_quantiles)
+    return clean.valid_group_reference(stored_refresh(spark, folder).stg_item, approx=True)
 
 
 # -- star ------------------------------------------------------------------

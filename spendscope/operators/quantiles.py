@@ -65,6 +65,16 @@ def _ranks(n: Column, p: float) -> tuple[Column, Column, Column]:
     return h, lo, hi
 
 
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Distinct (keys, value) with their row count ``_q_c``; NULL values are dropped.
+
+    A hash aggregation with map-side combine: a hot group costs one row per
+    distinct value, not per row.
+    """
+    return (df.filter(F.col(value).isNotNull())
+              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_q_c")))
+
+
 def group_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     probs: Mapping[str, float], count_out: str) -> DataFrame:
     """Exact continuous quantiles of ``value`` per ``keys``.
@@ -73,10 +83,14 @@ def group_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     column per entry of ``probs`` (name -> probability).  NULL values are
     ignored; group keys are matched with plain equality.
     """
+    return quantiles_from_counts(value_counts(df, keys, value), keys, value, probs, count_out)
+
+
+def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], value: str,
+                          probs: Mapping[str, float], count_out: str) -> DataFrame:
+    """:func:`group_quantiles` over distinct (keys, value, ``_q_c``) counts."""
     keys = list(keys)
-    c = (df.filter(F.col(value).isNotNull())
-           .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_q_c"))
-           .withColumn("_q_b", value_bucket(F.col(value))))
+    c = counts.withColumn("_q_b", value_bucket(F.col(value)))
     hist = c.groupBy(*keys, "_q_b").agg(F.sum("_q_c").alias("_q_bc"))
     group = Window.partitionBy(*keys)
     running = group.orderBy("_q_b").rowsBetween(Window.unboundedPreceding, 0)

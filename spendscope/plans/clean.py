@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from spendscope.functions.documents import cnpj_valid, document_type, public_doc
 from spendscope.functions.text import normalize_unit, trim_unicode
 from spendscope.operators.latest import latest_by
 from spendscope.operators.price import price_reference, price_reference_groups
-from spendscope.operators.quantiles import group_quantiles
 
 # Exclusion reasons in the order they are tested; the first match wins.
 EXCLUSION_REASONS = [
@@ -123,23 +121,21 @@ def clean_items(lines: DataFrame) -> DataFrame:
     return typed_lines(latest_lines(lines))
 
 
-def valid_items(clean: DataFrame,
-                quantiles: Callable[..., DataFrame] = group_quantiles) -> DataFrame:
+def valid_items(clean: DataFrame, approx: bool = False) -> DataFrame:
     """Valid lines with the outlier flag and the two-pass price reference of their group.
 
     The comparison group is (catalogue item, normalised unit).
     """
     valid = clean.filter(F.col("motivo_exclusao").isNull()).drop("motivo_exclusao")
     return price_reference(valid, ("codigo_item", "unidade_medida"), "valor_unitario",
-                           quantiles=quantiles).select(*VALID_COLUMNS)
+                           approx=approx).select(*VALID_COLUMNS)
 
 
-def valid_group_reference(clean: DataFrame,
-                          quantiles: Callable[..., DataFrame] = group_quantiles) -> DataFrame:
+def valid_group_reference(clean: DataFrame, approx: bool = False) -> DataFrame:
     """Group values of the price reference of the valid lines, one row per group."""
     valid = clean.filter(F.col("motivo_exclusao").isNull())
     return price_reference_groups(valid, ("codigo_item", "unidade_medida"), "valor_unitario",
-                                  quantiles=quantiles)
+                                  approx=approx)
 
 
 def clean_tenders(headers: DataFrame) -> DataFrame:
