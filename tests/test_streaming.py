@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spendscope import jobs
@@ -20,9 +21,8 @@ def test_stream_equals_batch_whatever_the_batches(spark, data_dir):
     landing = os.path.join(work, "landing")
     # Newest publications land first and a copy of some rows lands again later,
     # so late versions must not replace newer ones and copies must not double.
-    ordered = lines.withColumn("_part", (F.dense_rank().over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(
-            F.col("data_inclusao_pncp").desc())) % 3))
+    ordered = lines.withColumn("_part", F.dense_rank().over(
+        Window.orderBy(F.col("data_inclusao_pncp").desc())) % 3)
     for part in (0, 1, 2):
         ordered.filter(F.col("_part") == part).drop("_part").coalesce(1).write.parquet(
             os.path.join(landing, f"p{part}"))
