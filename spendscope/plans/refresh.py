@@ -10,6 +10,8 @@ lineage and a lost executor only costs the step that was running.
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,17 @@ TABLE_ORDER = [
 ]
 
 
+# One lock per stored table path: jobs of one session running in several threads
+# check and write a table one at a time, so a table is never written twice at once.
+_TABLE_LOCKS: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
+_LOCKS_GUARD = threading.Lock()
+
+
+def _table_lock(path: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _TABLE_LOCKS[path]
+
+
 class Refresh:
     """All tables of one run over ``sources``.
 
@@ -54,8 +67,9 @@ class Refresh:
     def _stored(self, name: str, plan) -> DataFrame:
         if self.store is None:
             return plan()
-        if not (self.reuse and self.is_complete(name)):
-            write_table(plan(), self.store, name)
+        with _table_lock(f"{self.store}/{name}"):
+            if not (self.reuse and self.is_complete(name)):
+                write_table(plan(), self.store, name)
         return read_table(self.spark, self.store, name, columns=None)
 
     def is_complete(self, name: str) -> bool:
