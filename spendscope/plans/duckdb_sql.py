@@ -650,3 +650,29 @@ SELECT categoria, teto AS economia_teto, cons AS economia_conservadora,
     sum(valor_total) FILTER (WHERE comparavel AND preco_homogeneo) AS h
   FROM star GROUP BY categoria)
 WHERE teto IS NOT NULL OR cons IS NOT NULL OR d IS NOT NULL"""
+
+FLATTEN_REFERENCE_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT r.arquivo, j.id, j.parent, j.key, j.type, j.atom
+  FROM referencia_aceita r, json_tree(r.conteudo) j),
+paths AS (
+  SELECT arquivo, id, key AS nome FROM nodes WHERE parent = 0
+  UNION ALL
+  SELECT n.arquivo, n.id, p.nome || ' / ' || n.key
+  FROM nodes n JOIN paths p ON n.arquivo = p.arquivo AND n.parent = p.id)
+SELECT p.nome, CAST(n.atom AS DOUBLE) AS valor, n.type IN ('UBIGINT', 'BIGINT') AS contagem
+FROM paths p JOIN nodes n ON p.arquivo = n.arquivo AND p.id = n.id
+WHERE n.type IN ('UBIGINT', 'BIGINT', 'DOUBLE')"""
+DRIFT_COMPARE_SQL = f"""
+WITH ref AS ({FLATTEN_REFERENCE_SQL}),
+cur AS (
+  SELECT 'total / ' || nome AS nome, valor, contagem FROM ({CONTROL_TOTALS_SQL})
+  UNION ALL SELECT nome, valor, contagem FROM ({CONTROL_TOTALS_BY_CATEGORY_SQL})
+  UNION ALL SELECT tabela, CAST(linhas AS DOUBLE), true FROM ({TABLE_ROW_COUNTS_SQL}))
+SELECT coalesce(r.nome, c.nome) AS nome, r.valor AS referencia, c.valor AS atual,
+  CASE WHEN r.valor <> 0 THEN (c.valor - r.valor) / abs(r.valor) END AS variacao
+FROM ref r FULL OUTER JOIN cur c ON r.nome = c.nome
+WHERE r.nome IS NULL OR c.nome IS NULL
+   OR CASE WHEN r.contagem AND c.contagem THEN r.valor IS DISTINCT FROM c.valor
+           ELSE coalesce(abs(c.valor - r.valor) > 1e-12 * greatest(abs(r.valor), abs(c.valor)),
+                         r.valor IS DISTINCT FROM c.valor) END"""

@@ -12,7 +12,8 @@ import pytest
 from spendscope import jobs
 from spendscope.plans import duckdb_sql as S
 
-SOURCES = ["catalogo_material", "contratacao_item", "contratacao", "fornecedor"]
+SOURCES = ["catalogo_material", "contratacao_item", "contratacao", "fornecedor",
+           "referencia_aceita"]
 
 CHECKED = {
     "catalog_slice": S.CATALOG_SLICE_SQL,
@@ -65,6 +66,8 @@ CHECKED = {
     "report_price_by_agency": S.REPORT_PRICE_BY_AGENCY_SQL,
     "report_savings": S.REPORT_SAVINGS_SQL,
     "report_savings_by_category": S.REPORT_SAVINGS_BY_CATEGORY_SQL,
+    "flatten_reference": S.FLATTEN_REFERENCE_SQL,
+    "drift_compare": S.DRIFT_COMPARE_SQL,
 }
 
 
