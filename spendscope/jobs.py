@@ -156,6 +156,11 @@ def act_first(spark: SparkSession, folder: str) -> DataFrame:
     return marts.act_first(stored_refresh(spark, folder).mart_economia_item)
 
 
+def homogeneous_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: comparison groups and spend, and how much of it is homogeneous."""
+    return marts.homogeneous_groups(stored_refresh(spark, folder).mart_economia_item)
+
+
 def abc_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Suppliers and spend per ABC class and category."""
     return marts.abc_class_counts(stored_refresh(spark, folder).mart_gasto_fornecedor)

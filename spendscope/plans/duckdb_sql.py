@@ -676,3 +676,8 @@ WHERE r.nome IS NULL OR c.nome IS NULL
    OR CASE WHEN r.contagem AND c.contagem THEN r.valor IS DISTINCT FROM c.valor
            ELSE coalesce(abs(c.valor - r.valor) > 1e-12 * greatest(abs(r.valor), abs(c.valor)),
                          r.valor IS DISTINCT FROM c.valor) END"""
+HOMOGENEOUS_GROUPS_SQL = f"""WITH {_CHAIN}
+SELECT categoria, count(*) AS grupos, count(*) FILTER (WHERE preco_homogeneo) AS grupos_homogeneos,
+  sum(gasto) AS gasto, coalesce(sum(gasto) FILTER (WHERE preco_homogeneo), 0.0) AS gasto_homogeneo,
+  coalesce(sum(economia_conservadora) FILTER (WHERE preco_homogeneo), 0.0) AS economia_homogenea
+FROM mart_savings GROUP BY categoria"""

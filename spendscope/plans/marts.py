@@ -162,3 +162,20 @@ def abc_class_counts(supplier_spend: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("fornecedores"),
         F.sum("gasto").alias("gasto"),
         F.sum("participacao").alias("participacao"))
+
+
+def homogeneous_groups(savings: DataFrame) -> DataFrame:
+    """Per category: comparison groups, homogeneous groups, and the spend of each set.
+
+    Homogeneous groups (p75 at most twice p25) are where the defensible saving
+    is claimed, so their share of groups and of spend says how much of the
+    comparable spend that estimate covers.
+    """
+    h = F.coalesce(F.col("preco_homogeneo"), F.lit(False))
+    return savings.groupBy("categoria").agg(
+        F.count(F.lit(1)).alias("grupos"),
+        F.count_if(h).alias("grupos_homogeneos"),
+        F.sum("gasto").alias("gasto"),
+        F.coalesce(F.sum(F.when(h, F.col("gasto"))), F.lit(0.0)).alias("gasto_homogeneo"),
+        F.coalesce(F.sum(F.when(h, F.col("economia_conservadora"))), F.lit(0.0))
+         .alias("economia_homogenea"))

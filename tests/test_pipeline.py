@@ -68,6 +68,7 @@ CHECKED = {
     "report_savings_by_category": S.REPORT_SAVINGS_BY_CATEGORY_SQL,
     "flatten_reference": S.FLATTEN_REFERENCE_SQL,
     "drift_compare": S.DRIFT_COMPARE_SQL,
+    "homogeneous_groups": S.HOMOGENEOUS_GROUPS_SQL,
 }
 
 
