@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import threading
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,9 @@ TABLE_ORDER = [
 ]
 
 
+# Tables a refresh writes at the same time.
+PARALLEL_WRITES = 4
+
 # One lock per stored table path: jobs of one session running in several threads
 # check and write a table one at a time, so a table is never written twice at once.
 _TABLE_LOCKS: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
@@ -54,6 +58,7 @@ class Refresh:
         self.sources = sources
         self.store = store
         self.reuse = reuse
+        self._written: set[str] = set()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, store: str | None = None,
@@ -67,9 +72,12 @@ class Refresh:
     def _stored(self, name: str, plan) -> DataFrame:
         if self.store is None:
             return plan()
+        # A table is written at most once per refresh, even when several threads
+        # reach it; locks are taken downstream-to-upstream only, so they cannot cycle.
         with _table_lock(f"{self.store}/{name}"):
-            if not (self.reuse and self.is_complete(name)):
+            if name not in self._written and not (self.reuse and self.is_complete(name)):
                 write_table(plan(), self.store, name)
+            self._written.add(name)
         return read_table(self.spark, self.store, name, columns=None)
 
     def is_complete(self, name: str) -> bool:
@@ -181,3 +189,13 @@ class Refresh:
     def tables(self) -> dict[str, DataFrame]:
         """Every table, built (and, with a store, written) in dependency order."""
         return {name: self.table(name) for name in TABLE_ORDER}
+
+    def write_all(self, parallel: int = PARALLEL_WRITES) -> None:
+        """Write every table; independent tables are submitted side by side.
+
+        Spark runs the jobs of several threads at once, so small independent
+        steps share the cluster instead of queueing behind each other.
+        """
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            for future in [pool.submit(self.table, name) for name in TABLE_ORDER]:
+                future.result()

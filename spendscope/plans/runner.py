@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.plans import rules, run
-from spendscope.plans.refresh import TABLE_ORDER, Refresh
+from spendscope.plans.refresh import Refresh
 from spendscope.sources.tables import read_table, write_table
 
 # Folder of the stored tables and of the run data inside a run folder.
@@ -62,8 +62,7 @@ def daily_run(spark: SparkSession, source: str, store: str, reuse: bool = False)
     Returns the stored run record (one row, see :func:`run.run_summary`).
     """
     r = Refresh.from_folder(spark, source, store=f"{store}/{TABLES}", reuse=reuse)
-    for name in TABLE_ORDER:
-        r.table(name)
+    r.write_all()
     data = f"{store}/{RUN_DATA}"
     write_table(rules.run_rules(rule_violations(r)), data, RULE_RESULTS)
     results = read_table(spark, data, RULE_RESULTS, columns=None)
