@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.plans import rules, run
-from spendscope.plans.refresh import Refresh
+from spendscope.plans.refresh import PARALLEL_WRITES, Refresh
 from spendscope.sources.tables import read_table, write_table
 
 # Folder of the stored tables and of the run data inside a run folder.
@@ -56,13 +56,15 @@ def run_values(r: Refresh) -> tuple[DataFrame, DataFrame]:
     return reference, current
 
 
-def daily_run(spark: SparkSession, source: str, store: str, reuse: bool = False) -> DataFrame:
+def daily_run(spark: SparkSession, source: str, store: str, reuse: bool = False,
+              parallel: int = PARALLEL_WRITES) -> DataFrame:
     """Refresh all tables from ``source`` into ``store`` and record the run.
 
-    Returns the stored run record (one row, see :func:`run.run_summary`).
+    ``parallel`` tables are written at a time.  Returns the stored run
+    record (one row, see :func:`run.run_summary`).
     """
     r = Refresh.from_folder(spark, source, store=f"{store}/{TABLES}", reuse=reuse)
-    r.write_all()
+    r.write_all(parallel)
     data = f"{store}/{RUN_DATA}"
     write_table(rules.run_rules(rule_violations(r)), data, RULE_RESULTS)
     results = read_table(spark, data, RULE_RESULTS, columns=None)
