@@ -202,6 +202,17 @@ def measure_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
     return measures.measure_monthly_spend(r.fato_item_compra, r.dim_tempo)
 
 
+def measure_supplier_position_by_agency(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier share, dense position, cumulative share and class per agency."""
+    return measures.measure_supplier_position_by_agency(_star(stored_refresh(spark, folder)))
+
+
+def report_spend_kpis_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend page KPI cards per calendar month."""
+    r = stored_refresh(spark, folder)
+    return measures.report_spend_kpis_by_month(_star(r), r.dim_tempo)
+
+
 def report_top_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """Top eight suppliers over all the data."""
     return reports.report_top_suppliers(_star(stored_refresh(spark, folder)))

@@ -681,3 +681,31 @@ SELECT categoria, count(*) AS grupos, count(*) FILTER (WHERE preco_homogeneo) AS
   sum(gasto) AS gasto, coalesce(sum(gasto) FILTER (WHERE preco_homogeneo), 0.0) AS gasto_homogeneo,
   coalesce(sum(economia_conservadora) FILTER (WHERE preco_homogeneo), 0.0) AS economia_homogenea
 FROM mart_savings GROUP BY categoria"""
+REPORT_SPEND_KPIS_BY_MONTH_SQL = f"""WITH {_CHAIN}, {_STAR},
+m AS (SELECT inicio_do_mes, sum(valor_total) AS gasto, nullif(count(*), 0) AS itens,
+        nullif(count(DISTINCT sk_fornecedor), 0) AS fornecedores,
+        nullif(count(DISTINCT sk_orgao), 0) AS orgaos
+      FROM star WHERE inicio_do_mes IS NOT NULL GROUP BY inicio_do_mes),
+per_supplier AS (SELECT inicio_do_mes, sk_fornecedor, sum(valor_total) AS g FROM star
+                 WHERE inicio_do_mes IS NOT NULL GROUP BY inicio_do_mes, sk_fornecedor),
+h AS (SELECT p.inicio_do_mes, sum(pow(p.g * 100 / t.t, 2)) AS hhi FROM per_supplier p
+      JOIN (SELECT inicio_do_mes, sum(g) AS t FROM per_supplier GROUP BY inicio_do_mes) t
+        ON p.inicio_do_mes = t.inicio_do_mes GROUP BY p.inicio_do_mes)
+SELECT c.inicio_do_mes, m.gasto, m.itens, m.fornecedores, m.orgaos,
+  m.gasto / nullif(m.itens, 0) AS ticket_medio, h.hhi
+FROM (SELECT DISTINCT inicio_do_mes FROM dim_time) c
+LEFT JOIN m ON c.inicio_do_mes = m.inicio_do_mes
+LEFT JOIN h ON c.inicio_do_mes = h.inicio_do_mes"""
+MEASURE_SUPPLIER_POSITION_BY_AGENCY_SQL = f"""WITH {_CHAIN},
+a AS (SELECT sk_orgao, sk_fornecedor, sum(valor_total) AS gasto FROM fact
+      GROUP BY sk_orgao, sk_fornecedor),
+r AS (SELECT sk_orgao, sk_fornecedor, gasto,
+        gasto / sum(gasto) OVER (PARTITION BY sk_orgao) AS participacao,
+        dense_rank() OVER (PARTITION BY sk_orgao ORDER BY gasto DESC NULLS LAST) AS posicao,
+        sum(gasto) OVER (PARTITION BY sk_orgao ORDER BY gasto DESC NULLS LAST
+                         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+          / sum(gasto) OVER (PARTITION BY sk_orgao) AS participacao_acumulada
+      FROM a)
+SELECT *, CASE WHEN participacao_acumulada - participacao < 0.80 THEN 'A'
+               WHEN participacao_acumulada - participacao < 0.95 THEN 'B' ELSE 'C' END AS classe_abc
+FROM r"""

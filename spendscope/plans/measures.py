@@ -169,3 +169,31 @@ def measure_monthly_spend(fact: DataFrame, times: DataFrame) -> DataFrame:
         safe_ratio(F.col("gasto") - F.col("gasto_mes_anterior"), F.col("gasto_mes_anterior"))
          .alias("variacao"),
         F.sum("gasto").over(ytd).alias("gasto_acumulado_ano"))
+
+
+# The KPI cards of the spend page.
+SPEND_KPIS = ["gasto", "itens", "fornecedores", "orgaos"]
+
+
+def report_spend_kpis_by_month(st: DataFrame, times: DataFrame) -> DataFrame:
+    """Spend page KPI cards under a month filter, one row per calendar month.
+
+    Every month of the calendar gets a row; a month without purchases shows
+    blank cards, as a report filtered to it would.  Distinct counts and the
+    concentration index are evaluated inside each month, not summed from days.
+    """
+    months = times.select("inicio_do_mes").distinct()
+    agg = (st.filter(F.col("inicio_do_mes").isNotNull())
+             .groupBy("inicio_do_mes").agg(*base_measures(SPEND_KPIS))
+             .withColumn("ticket_medio", safe_ratio(F.col("gasto"), F.col("itens"))))
+    out = (months.join(agg, "inicio_do_mes", "left")
+                 .join(hhi(st.filter(F.col("inicio_do_mes").isNotNull()), ["inicio_do_mes"]),
+                       "inicio_do_mes", "left"))
+    return out.select("inicio_do_mes", *SPEND_KPIS, "ticket_medio", "hhi")
+
+
+def measure_supplier_position_by_agency(st: DataFrame) -> DataFrame:
+    """Supplier share, dense position, cumulative share and class within each agency."""
+    return supplier_ranking(st, ["sk_orgao"], ["sk_fornecedor"]).select(
+        "sk_orgao", "sk_fornecedor", "gasto", "participacao", "posicao",
+        "participacao_acumulada", "classe_abc")

@@ -69,6 +69,8 @@ CHECKED = {
     "flatten_reference": S.FLATTEN_REFERENCE_SQL,
     "drift_compare": S.DRIFT_COMPARE_SQL,
     "homogeneous_groups": S.HOMOGENEOUS_GROUPS_SQL,
+    "report_spend_kpis_by_month": S.REPORT_SPEND_KPIS_BY_MONTH_SQL,
+    "measure_supplier_position_by_agency": S.MEASURE_SUPPLIER_POSITION_BY_AGENCY_SQL,
 }
 
 
