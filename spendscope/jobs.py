@@ -204,7 +204,8 @@ def measure_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def measure_supplier_position_by_agency(spark: SparkSession, folder: str) -> DataFrame:
     """Supplier share, dense position, cumulative share and class per agency."""
-    return measures.measure_supplier_position_by_agency(_star(stored_refresh(spark, folder)))
+    return measures.measure_supplier_position_by_agency(
+        stored_refresh(spark, folder).fato_item_compra)
 
 
 def report_spend_kpis_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from spendscope.functions.ratios import abc_class, safe_ratio
 from spendscope.operators.quantiles import group_quantiles
 from spendscope.operators.ranking import global_rank, running_sum
 from spendscope.plans.marts import excess_cost
+from spendscope.session import cut_lineage
 
 GROUP_KEYS = ["sk_item", "unidade_medida"]
 
@@ -117,7 +118,9 @@ def supplier_ranking(st: DataFrame, by: Sequence[str], supplier_keys: Sequence[s
     position and the cumulative share (which includes all of them).
     """
     by = list(by)
-    agg = st.groupBy(*by, *supplier_keys).agg(F.sum("valor_total").alias("gasto"))
+    # One row per (context, supplier): small next to the lines, and read by
+    # every ranking pass below, so it is stored once instead of recomputed.
+    agg = cut_lineage(st.groupBy(*by, *supplier_keys).agg(F.sum("valor_total").alias("gasto")))
     total = agg.groupBy(*by).agg(F.sum("gasto").alias("_total"))
     ranked = global_rank(agg, "gasto", "posicao", ascending=False, method="dense_rank",
                          partition_by=by)
@@ -192,8 +195,11 @@ def report_spend_kpis_by_month(st: DataFrame, times: DataFrame) -> DataFrame:
     return out.select("inicio_do_mes", *SPEND_KPIS, "ticket_medio", "hhi")
 
 
-def measure_supplier_position_by_agency(st: DataFrame) -> DataFrame:
-    """Supplier share, dense position, cumulative share and class within each agency."""
-    return supplier_ranking(st, ["sk_orgao"], ["sk_fornecedor"]).select(
+def measure_supplier_position_by_agency(fact: DataFrame) -> DataFrame:
+    """Supplier share, dense position, cumulative share and class within each agency.
+
+    Agency and supplier keys are on the fact itself, so no dimension is joined.
+    """
+    return supplier_ranking(fact, ["sk_orgao"], ["sk_fornecedor"]).select(
         "sk_orgao", "sk_fornecedor", "gasto", "participacao", "posicao",
         "participacao_acumulada", "classe_abc")
