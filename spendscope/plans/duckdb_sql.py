@@ -442,7 +442,8 @@ SELECT m.categoria, gasto, itens, fornecedores, orgaos, gasto / nullif(itens, 0)
   economia_conservadora / nullif(gasto_acima_p75 - economia_conservadora, 0) AS agio_medio_p75
 FROM m LEFT JOIN h ON m.categoria = h.categoria"""
 MEASURE_SUPPLIER_RANKING_SQL = f"""WITH {_CHAIN},
-a AS (SELECT categoria, sk_fornecedor, sum(valor_total) AS gasto FROM fact_cat
+a AS (SELECT categoria, sk_fornecedor,
+        CAST(sum(CAST(valor_total AS DECIMAL(38, 12))) AS DOUBLE) AS gasto FROM fact_cat
       GROUP BY categoria, sk_fornecedor),
 r AS (SELECT categoria, sk_fornecedor, gasto,
         gasto / sum(gasto) OVER (PARTITION BY categoria) AS participacao,
@@ -577,7 +578,8 @@ SELECT gasto, itens, fornecedores, orgaos, hhi, gasto_acima_p75,
   economia_teto
 FROM m, h"""
 REPORT_TOP_SUPPLIERS_SQL = f"""WITH {_CHAIN}, {_STAR},
-a AS (SELECT documento, nome, sum(valor_total) AS gasto FROM star GROUP BY documento, nome),
+a AS (SELECT documento, nome, CAST(sum(CAST(valor_total AS DECIMAL(38, 12))) AS DOUBLE) AS gasto
+      FROM star GROUP BY documento, nome),
 r AS (SELECT documento, nome, gasto, gasto / sum(gasto) OVER () AS participacao,
         dense_rank() OVER (ORDER BY gasto DESC NULLS LAST) AS posicao,
         rank() OVER (ORDER BY gasto DESC NULLS LAST) AS corte,
@@ -697,7 +699,8 @@ FROM (SELECT DISTINCT inicio_do_mes FROM dim_time) c
 LEFT JOIN m ON c.inicio_do_mes = m.inicio_do_mes
 LEFT JOIN h ON c.inicio_do_mes = h.inicio_do_mes"""
 MEASURE_SUPPLIER_POSITION_BY_AGENCY_SQL = f"""WITH {_CHAIN},
-a AS (SELECT sk_orgao, sk_fornecedor, sum(valor_total) AS gasto FROM fact
+a AS (SELECT sk_orgao, sk_fornecedor,
+        CAST(sum(CAST(valor_total AS DECIMAL(38, 12))) AS DOUBLE) AS gasto FROM fact
       GROUP BY sk_orgao, sk_fornecedor),
 r AS (SELECT sk_orgao, sk_fornecedor, gasto,
         gasto / sum(gasto) OVER (PARTITION BY sk_orgao) AS participacao,

@@ -20,6 +20,9 @@ from spendscope.session import cut_lineage
 
 GROUP_KEYS = ["sk_item", "unidade_medida"]
 
+# Decimal type for order-independent sums of money: 26 integer and 12 fractional digits.
+EXACT_MONEY = "decimal(38,12)"
+
 
 def star(fact: DataFrame, items: DataFrame, suppliers: DataFrame, agencies: DataFrame,
          times: DataFrame) -> DataFrame:
@@ -120,7 +123,10 @@ def supplier_ranking(st: DataFrame, by: Sequence[str], supplier_keys: Sequence[s
     by = list(by)
     # One row per (context, supplier): small next to the lines, and read by
     # every ranking pass below, so it is stored once instead of recomputed.
-    agg = cut_lineage(st.groupBy(*by, *supplier_keys).agg(F.sum("valor_total").alias("gasto")))
+    # Spend is summed exactly: a double sum depends on the order rows arrive in,
+    # so suppliers with equal spend could fall apart and shift every position below.
+    agg = cut_lineage(st.groupBy(*by, *supplier_keys).agg(
+        F.sum(F.col("valor_total").cast(EXACT_MONEY)).cast("double").alias("gasto")))
     total = agg.groupBy(*by).agg(F.sum("gasto").alias("_total"))
     ranked = global_rank(agg, "gasto", "posicao", ascending=False, method="dense_rank",
                          partition_by=by)
