@@ -214,7 +214,8 @@ fact AS (
   LEFT JOIN stg_tender t ON t.id_compra = v.id_compra),
 fact_cat AS (SELECT f.*, i.categoria FROM fact f JOIN dim_item i ON f.sk_item = i.sk_item),
 supplier_agg AS (
-  SELECT categoria, sk_fornecedor, sum(valor_total) AS gasto, count(*) AS itens_comprados,
+  SELECT categoria, sk_fornecedor, CAST(sum(CAST(valor_total AS DECIMAL(38, 12))) AS DOUBLE) AS gasto,
+    count(*) AS itens_comprados,
     count(DISTINCT sk_orgao) AS orgaos_atendidos
   FROM fact_cat GROUP BY categoria, sk_fornecedor),
 supplier_spend AS (

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from spendscope.functions.ratios import abc_class, safe_ratio
 from spendscope.operators.ranking import global_rank, running_sum
 
+# Decimal type for order-independent sums of money: 26 integer and 12 fractional digits.
+EXACT_MONEY = "decimal(38,12)"
+
 SUPPLIER_SPEND_COLUMNS = [
     "categoria", "sk_fornecedor", "gasto", "itens_comprados", "orgaos_atendidos", "posicao",
     "participacao", "participacao_acumulada", "classe_abc",
@@ -47,7 +50,8 @@ def mart_supplier_spend(fact: DataFrame, items: DataFrame) -> DataFrame:
     """
     agg = (with_category(fact, items)
            .groupBy("categoria", "sk_fornecedor")
-           .agg(F.sum("valor_total").alias("gasto"),
+           # Exact sum: equal spends must tie whatever order the rows arrive in.
+           .agg(F.sum(F.col("valor_total").cast(EXACT_MONEY)).cast("double").alias("gasto"),
                 F.count(F.lit(1)).alias("itens_comprados"),
                 F.countDistinct("sk_orgao").alias("orgaos_atendidos")))
     totals = agg.groupBy("categoria").agg(F.sum("gasto").alias("_total"))

@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from spendscope.functions.ratios import abc_class, safe_ratio
 from spendscope.operators.quantiles import group_quantiles
 from spendscope.operators.ranking import global_rank, running_sum
-from spendscope.plans.marts import excess_cost
+from spendscope.plans.marts import EXACT_MONEY, excess_cost
 from spendscope.session import cut_lineage
 
 GROUP_KEYS = ["sk_item", "unidade_medida"]
 
-# Decimal type for order-independent sums of money: 26 integer and 12 fractional digits.
-EXACT_MONEY = "decimal(38,12)"
-
 
 def star(fact: DataFrame, items: DataFrame, suppliers: DataFrame, agencies: DataFrame,
          times: DataFrame) -> DataFrame:
