@@ -233,10 +233,12 @@ mart_supplier AS (
   FROM supplier_spend),
 savings_agg AS (
   SELECT sk_item, unidade_medida, bool_or(preco_homogeneo) AS preco_homogeneo,
-    count(*) AS compras, sum(valor_total) AS gasto,
+    count(*) AS compras, CAST(sum(CAST(valor_total AS DECIMAL(38, 12))) AS DOUBLE) AS gasto,
     count(*) FILTER (WHERE valor_unitario > preco_p75) AS compras_acima_p75,
-    sum(greatest(valor_unitario - preco_mediano, 0.0) * quantidade) AS economia_teto,
-    sum(greatest(valor_unitario - preco_p75, 0.0) * quantidade) AS economia_conservadora
+    CAST(sum(CAST(greatest(valor_unitario - preco_mediano, 0.0) * quantidade AS DECIMAL(38, 12)))
+      AS DOUBLE) AS economia_teto,
+    CAST(sum(CAST(greatest(valor_unitario - preco_p75, 0.0) * quantidade AS DECIMAL(38, 12)))
+      AS DOUBLE) AS economia_conservadora
   FROM fact WHERE comparavel GROUP BY sk_item, unidade_medida),
 mart_savings AS (
   SELECT i.categoria, i.nome_classe, i.nome_padrao, i.descricao_item, s.sk_item,
