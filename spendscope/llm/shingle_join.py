@@ -33,6 +33,8 @@ BLOCK_DOCS = 1500
 BLOCK_NGRAMS = 400_000
 FRAGMENT_NGRAMS = 4096
 SMALL_BROADCAST_ROWS = 2_000_000
+FREQUENT_NGRAMS = 200_000
+FREQUENT_IN_STRETCH = 4
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -88,33 +90,76 @@ class Cuts:
         """The most n-grams in which a set of ``size`` can differ from a linked set at least as large."""
         return size * (100 - self.percent) // self.percent
 
-    def keys(self, values: np.ndarray, sizes: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(key, set name) pairs such that linked sets share a key."""
+    def keys(self, values: np.ndarray, sizes: np.ndarray, names: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(key, set name) pairs such that linked sets share a key.
+
+        ``frequent`` flags n-grams that are left out at first: linked sets differ
+        no more without them, and sets that only share a common passage get no
+        common key. A set with too few fragments left is also keyed with all its
+        n-grams, and if these fill too few fragments as well, by each of them.
+        """
         found = []
-        band = np.searchsorted(self.edges, sizes, "right") - 1
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        band, differences = np.searchsorted(self.edges, sizes, "right") - 1, self.differences(sizes)
         for step in (0, 1):
             at = band + step
-            chosen = (self.differences(sizes) > 0) & (sizes * 100 >= self.percent * self.edges[at] if step else sizes > 0)
-            cut = np.where(chosen, self.fragments[np.minimum(at, len(self.fragments) - 1)], 0)
-            taken = np.repeat(chosen, sizes)
-            if not taken.any():
-                continue
-            value, owner = values[taken], np.repeat(np.arange(len(sizes)), sizes)[taken]
-            fragment = (value >> np.uint64(8)) * cut[owner].astype(np.uint64) >> np.uint64(VALUE_BITS - 8)
-            start = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (fragment[1:] != fragment[:-1])]))
-            content = np.add.reduceat(mix(value + _SALT), start)
-            filled = np.bincount(owner[start], minlength=len(sizes))
-            salt = mix(at.astype(np.uint64) + np.uint64(1))
-            found.append((mix(content ^ mix(fragment[start] + salt[owner[start]])), names[owner[start]]))
-            # With so few filled fragments a linked pair might agree on empty ones only: key each n-gram instead.
-            sparse = (chosen & (filled <= self.differences(sizes)))[owner]
-            if sparse.any():
-                found.append((mix(value[sparse] ^ ~salt[owner[sparse]]), names[owner[sparse]]))
+            chosen = (differences > 0) & ((sizes * 100 >= self.percent * self.edges[at]) | (step == 0))
+            cut = self.fragments[np.minimum(at, len(self.fragments) - 1)].astype(np.uint64)
+            for level, taken in enumerate((~frequent, np.ones(len(values), bool))):
+                taken = taken & chosen[owners]
+                if not taken.any():
+                    chosen = chosen & (sizes > 0)
+                    continue
+                value, owner = values[taken], owners[taken]
+                salt = mix(at.astype(np.uint64) * np.uint64(4) + np.uint64(level + 1))
+                fragment = (value >> np.uint64(8)) * cut[owner] >> np.uint64(VALUE_BITS - 8)
+                start = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (fragment[1:] != fragment[:-1])]))
+                content = np.add.reduceat(mix(value + _SALT), start)
+                found.append((mix(content ^ mix(fragment[start] + salt[owner[start]])), names[owner[start]]))
+                chosen = chosen & (np.bincount(owner[start], minlength=len(sizes)) <= differences)
+            single = chosen[owners]
+            if single.any():
+                found.append((mix(values[single] ^ mix(at.astype(np.uint64) + _SALT)[owners[single]]), names[owners[single]]))
         if not found:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
         return np.concatenate([k for k, _ in found]).view(np.int64), np.concatenate([n for _, n in found])
 
 
+class Members:
+    """Fast membership test for a bounded set of n-grams."""
+
+    def __init__(self, grams: np.ndarray) -> None:
+        self.grams = np.sort(grams)
+        self.maybe = np.zeros(1 << 22, bool)
+        self.maybe[self.grams >> np.uint64(VALUE_BITS - 22)] = True
+
+    def flag(self, values: np.ndarray) -> np.ndarray:
+        flags = self.maybe[values >> np.uint64(VALUE_BITS - 22)]
+        if flags.any():
+            at = np.flatnonzero(flags)
+            place = np.minimum(np.searchsorted(self.grams, values[at]), len(self.grams) - 1)
+            flags[at] = self.grams[place] == values[at]
+        return flags
+
+
+def frequent_ngrams(docs: DataFrame, words: int) -> np.ndarray:
+    """N-grams that recur within several stretches of the documents, at most ``FREQUENT_NGRAMS`` of them.
+
+    They only steer which candidates are looked at; links do not depend on them.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            grams, seen = np.unique(ngram_sets(part.column("text"), words)[0], return_counts=True)
+            often = seen >= FREQUENT_IN_STRETCH
+            yield pa.record_batch([pa.array(grams[often].view(np.int64)), pa.array(seen[often])], ["gram", "seen"])
+
+    counted = (docs.select("text").mapInArrow(count, "gram long, seen long").groupBy("gram")
+               .agg(F.sum("seen").alias("seen"), F.count("*").alias("stretches")).where("stretches > 1"))
+    top = counted.orderBy(F.desc("seen"), "gram").limit(FREQUENT_NGRAMS).select("gram").toPandas()
+    return top["gram"].to_numpy(np.int64).view(np.uint64)
+
+
 def _with_sets(docs: DataFrame, text_col: str, words: int) -> DataFrame:
     """The text's own 64-bit key, the size of its n-gram set and the set's name."""
 
@@ -131,11 +176,13 @@ def _with_sets(docs: DataFrame, text_col: str, words: int) -> DataFrame:
 def _candidate_pairs(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges (u, v) that connect all sets sharing a key: each set with the smallest of its key."""
 
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_ngrams(docs, words))
+
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cuts = Cuts(percent)
+        cuts, common = Cuts(percent), Members(frequent.value)
         for part in slices(batches, "text"):
             values, sizes = ngram_sets(part.column("text"), words)
-            key, node = cuts.keys(values, sizes, set_names(values, sizes))
+            key, node = cuts.keys(values, sizes, set_names(values, sizes), common.flag(values))
             yield pa.record_batch([pa.array(key), pa.array(node)], ["key", "u"])
 
     keys = docs.select("text").mapInArrow(emit, "key long, u long")
