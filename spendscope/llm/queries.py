@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spendscope.llm.contamination import contaminated, find_benchmark_passages
 from spendscope.llm.shingle_join import join_similar
 
 
@@ -14,3 +16,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 4-word shingle sets have a Jaccard similarity of 0.85 or more."""
     return join_similar(_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in 13-word passages of benchmark items, and of which items."""
+    found = find_benchmark_passages(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), contaminated(F.col("found")).alias("contaminated"), "found.matches")
