@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.llm.contamination import contaminated, find_benchmark_passages
+from spendscope.llm.language import language_of, learn
 from spendscope.llm.shingle_join import join_similar
+from spendscope.llm.vector_search import largest_products
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +26,16 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), contaminated(F.col("found")).alias("contaminated"), "found.matches")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them; ``held_out`` marks the others."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = docs.select("doc_id", held_out.alias("held_out"), language_of(F.col("text"), learn(docs.where(~held_out))).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector, searched exactly."""
+    return largest_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
