@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from spendscope.llm.contamination import contaminated, find_benchmark_passages
 from spendscope.llm.language import language_of, learn
+from spendscope.llm.secret_ledger import listed, of_kind, scan_versions
 from spendscope.llm.shingle_join import join_similar
 from spendscope.llm.vector_search import largest_products
+from spendscope.session import work_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +41,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the largest inner product for every fiftieth vector, searched exactly."""
     return largest_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, access keys and other secrets in every document, scanned into a new ledger."""
+    base = ("assign", "access", "hex")
+    found = scan_versions(_table(spark, folder, "documents").select("doc_id", "text"), work_folder(spark, "secret-ledger"))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(F.col("secrets"), kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kind(F.col("secrets"), *base)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"))
