@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from spendscope.llm.contamination import contaminated, find_benchmark_passages
 from spendscope.llm.language import language_of, learn
+from spendscope.llm.licenses import scan_licenses
+from spendscope.llm.mixing import mix_sources
+from spendscope.llm.page_text import main_text
+from spendscope.llm.passage_dedup import remove_repeated_passages
 from spendscope.llm.secret_ledger import listed, of_kind, scan_versions
 from spendscope.llm.shingle_join import join_similar
 from spendscope.llm.vector_search import largest_products
+from spendscope.llm.warc import captures, write_captures
 from spendscope.session import work_folder
 
 
@@ -52,3 +57,35 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         *(F.size(of_kind(F.col("secrets"), kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kind(F.col("secrets"), *base)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document already has."""
+    return remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document states, and the licence sentences it has."""
+    return scan_licenses(_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "licenses", "license_sentences")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Training order of a mixture that reads no source more than 1.25 times as often as it is long."""
+    drawn = mix_sources(_table(spark, folder, "documents").select("doc_id", "source", "text"), repeats=1.25)
+    return drawn.drop("text")
+
+
+def page_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, read these back and tell what each page's capture holds."""
+    archive = work_folder(spark, "web-archive")
+    write_captures(_table(spark, folder, "pages"), archive)
+    found = captures(spark, archive)
+    return found.select(
+        F.col("metadata.fields")["page-id"].cast("long").alias("page_id"), "response.payload_bytes", "response.payload_digest",
+        F.col("response.type").alias("record_type"), F.col("metadata.fields")["refers-to-page"].cast("long").alias("refers_to"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = main_text(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")
