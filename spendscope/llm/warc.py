@@ -27,9 +27,8 @@ RECORD_DDL = ("id string, concurrent_to string, type string, uri string, date st
               "payload binary, fields map<string,string>")
 
 
-def sha1_base32(content: Column) -> Column:
-    """Upper-case base32 of the SHA-1: every 5 hexadecimal digits are 4 base32 digits."""
-    hexadecimal = F.sha1(content)
+def base32(hexadecimal: Column) -> Column:
+    """Upper-case base32 of a SHA-1 in hexadecimal: every 5 hexadecimal digits are 4 base32 digits."""
     numbers = F.transform(F.sequence(F.lit(0), F.lit(31)), lambda k: F.conv(
         F.substring(hexadecimal, F.floor(k / 4).cast("int") * 5 + 1, F.lit(5)), 16, 10).cast("long") / F.pow(F.lit(32), 3 - k % 4) % 32)
     return F.array_join(F.transform(numbers, lambda n: F.substring(F.lit(BASE32), F.floor(n).cast("int") + 1, F.lit(1))), "")
@@ -55,7 +54,7 @@ def write_captures(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     null ids never stand for others.
     """
     read = pages.select(F.col(id_col).alias("page"), F.regexp_replace(url_col, r"\s", "").alias("uri"), F.coalesce(html_col, F.lit("")).alias("payload"))
-    read = read.withColumn("digest", sha1_base32(F.col("payload")))
+    read = read.withColumn("digest", F.sha1("payload"))
     shared = (read.where(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(F.max("page").alias("original"), F.count("*").alias("n")).where("n > 1"))
     read = read.join(shared.select("digest", "original"), "digest", "left")
     revisit = F.col("original").isNotNull() & ~F.col("page").eqNullSafe(F.col("original")) & (F.octet_length("payload") >= least_bytes)
@@ -71,7 +70,7 @@ def write_captures(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         _record("request", name("request"), F.col("uri"), "application/http; msgtype=request",
                 F.concat(F.lit("GET "), F.coalesce("uri", F.lit("/")), F.lit(" HTTP/1.1\r\nHost: "), host, F.lit("\r\n\r\n")), concurrent),
         _record(F.when(F.col("revisit"), "revisit").otherwise("response"), name("response"), F.col("uri"), "application/http; msgtype=response",
-                F.when(F.col("revisit"), head).otherwise(F.concat(head, "payload")), F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
+                F.when(F.col("revisit"), head).otherwise(F.concat(head, "payload")), F.concat(F.lit("WARC-Payload-Digest: sha1:"), base32(F.col("digest"))),
                 F.when(F.col("revisit"), F.lit(f"WARC-Profile: {PROFILE}"))),
         _record("metadata", name("metadata"), F.col("uri"), "application/warc-fields", F.concat(F.concat_ws(
             "\r\n", F.concat(F.lit("page-id: "), F.col("page").cast("string")),
