@@ -170,4 +170,4 @@ def language_of(text: Column, samples: dict[str, list[str]]) -> Column:
             found = [parser.language(t.as_py()) for t in texts]
             yield pa.array([{"lang": lang, "score": score} for lang, score in found], _RESULT)
 
-    return identify(text)
+    return identify.asNondeterministic()(text)  # else a filter on the result would work it out a second time

@@ -34,7 +34,7 @@ BLOCK_NGRAMS = 400_000
 FRAGMENT_NGRAMS = 4096
 SMALL_BROADCAST_ROWS = 2_000_000
 FREQUENT_NGRAMS = 200_000
-FREQUENT_IN_STRETCH = 4
+FREQUENT_IN_STRETCH = 2
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 
 
