@@ -32,5 +32,5 @@ def normalize_unit(c: Column | str) -> Column:
     """
     u = F.upper(trim_unicode(c))
     u = F.regexp_replace(u, r",0+(?![0-9A-Za-z_])", "")
-    u = F.regexp_replace(u, r"\s+", " ")
+    u = trim_unicode(F.regexp_replace(u, r"\s+", " "))
     return F.when(u.isin(*UNIT_SYNONYMS), F.lit(UNIT_CANONICAL)).otherwise(u)

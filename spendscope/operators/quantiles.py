@@ -33,8 +33,8 @@ OCTAVE_STEPS = 256
 _SIGN_SHIFT = 1 << 20
 # Default accuracy of the approximate variant (relative rank error 1 / accuracy).
 APPROX_ACCURACY = 10000
-# Groups up to this many values get the exact nearest order statistic instead of a sketch.
-APPROX_SMALL_GROUP = 10000
+# Evenly spaced probabilities at which every group's sketch is read.
+APPROX_GRID = 1000
 
 
 def _threshold(k: Column) -> Column:
@@ -130,36 +130,23 @@ def quantiles_from_counts(counts: DataFrame, keys: Sequence[str], value: str,
 
 def approx_group_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                            probs: Mapping[str, float], count_out: str,
-                           accuracy: int = APPROX_ACCURACY,
-                           small_group: int = APPROX_SMALL_GROUP) -> DataFrame:
+                           accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Quantiles per group as values of the group, with a bounded rank error.
 
     Each result is a value of the group whose rank differs from the exact
-    quantile position ``p * (n - 1)`` by at most ``max(0.5, 1 + n / accuracy)``
-    ranks; the count stays exact.  Groups of at most ``small_group`` values
-    take the nearest order statistic from a window over the group (a bounded
-    sort); larger groups use a fixed-size sketch (``percentile_approx``) with
-    partial sketches merged after the shuffle, so a hot group never gathers
-    its rows in one task.
+    quantile position ``p * (n - 1)`` by at most half a rank in small groups and
+    about ``n / APPROX_GRID`` ranks in large ones; the count stays exact.  Every
+    group has one fixed-size sketch (``percentile_approx``), merged after partial
+    aggregation, so a hot group never gathers its rows in one task.  The sketch is
+    read on a grid of probabilities, at the point nearest to the wanted rank.
     """
-    keys = list(keys)
-    names = list(probs)
-    present = df.filter(F.col(value).isNotNull())
-    counts = present.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_out))
-
-    small = present.join(counts.filter(F.col(count_out) <= small_group), keys)
-    order = Window.partitionBy(*keys).orderBy(F.col(value))
-    small = small.withColumn("_q_rn", F.row_number().over(order) - 1)
-    picks = []
-    for i, n in enumerate(names):
-        nearest = F.floor((F.col(count_out) - 1).cast("double") * F.lit(float(probs[n])) + 0.5)
-        picks.append(F.max(F.when(F.col("_q_rn") == nearest, F.col(value))).alias(n))
-    small_out = small.groupBy(*keys).agg(F.max(count_out).alias(count_out), *picks)
-
-    large = present.join(counts.filter(F.col(count_out) > small_group).select(*keys), keys,
-                         "left_semi")
-    arr = F.percentile_approx(F.col(value), [float(probs[k]) for k in names], accuracy)
-    large_out = large.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_out), arr.alias("_q_arr"))
-    large_out = large_out.select(*keys, count_out,
-                                 *[F.col("_q_arr")[i].alias(n) for i, n in enumerate(names)])
-    return small_out.unionByName(large_out)
+    grid = [i / APPROX_GRID for i in range(1, APPROX_GRID)]
+    groups = df.filter(F.col(value).isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias(count_out), F.percentile_approx(F.col(value), grid, accuracy).alias("_q_grid"))
+
+    def nearest(p: float) -> Column:
+        rank = F.floor((F.col(count_out) - 1) * F.lit(float(p)) + 0.5)
+        at = F.round((rank + 0.5) / F.col(count_out) * APPROX_GRID).cast("int")
+        return F.element_at("_q_grid", F.greatest(F.lit(1), F.least(at, F.lit(len(grid)))))
+
+    return groups.select(*keys, count_out, *[nearest(p).alias(name) for name, p in probs.items()])

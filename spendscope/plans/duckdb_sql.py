@@ -604,7 +604,7 @@ u AS (SELECT 'uf' AS visao, sigla_uf AS chave, gasto FROM (
           rank() OVER (ORDER BY sum(valor_total) DESC) AS r
         FROM star GROUP BY sigla_uf HAVING sum(valor_total) IS NOT NULL)
       WHERE r <= 8)
-SELECT * FROM c WHERE gasto IS NOT NULL
+SELECT * FROM c
 UNION ALL SELECT * FROM m WHERE gasto IS NOT NULL
 UNION ALL SELECT * FROM u"""
 
@@ -625,7 +625,6 @@ GROUP BY nome_padrao, codigo_item, unidade_medida"""
 REPORT_PRICE_BY_AGENCY_SQL = f"""WITH {_CHAIN}, {_STAR}
 SELECT 'categoria' AS visao, categoria AS chave, g AS gasto_acima_p75 FROM (
   SELECT categoria, sum(valor_total) FILTER (WHERE {_ABOVE}) AS g FROM star GROUP BY categoria)
-WHERE g IS NOT NULL
 UNION ALL
 SELECT 'orgao', nome_orgao, g FROM (
   SELECT nome_orgao, g, rank() OVER (ORDER BY g DESC) AS r FROM (

@@ -18,10 +18,9 @@ from spendscope.operators.ranking import global_rank, running_sum
 EXACT_MONEY = "decimal(38,12)"
 
 
-def _exact_sum(c):
-    """Sum of money that does not depend on row order; rounding is monotone, so
-    per-line inequalities between two such sums hold for the sums too."""
-    return F.sum(c.cast(EXACT_MONEY)).cast("double")
+def exact_sum(c: Column | str) -> Column:
+    """Sum of an amount that does not depend on the order of the rows."""
+    return F.sum((F.col(c) if isinstance(c, str) else c).cast(EXACT_MONEY)).cast("double")
 
 SUPPLIER_SPEND_COLUMNS = [
     "categoria", "sk_fornecedor", "gasto", "itens_comprados", "orgaos_atendidos", "posicao",
@@ -57,7 +56,7 @@ def mart_supplier_spend(fact: DataFrame, items: DataFrame) -> DataFrame:
     agg = (with_category(fact, items)
            .groupBy("categoria", "sk_fornecedor")
            # Exact sum: equal spends must tie whatever order the rows arrive in.
-           .agg(_exact_sum(F.col("valor_total")).alias("gasto"),
+           .agg(exact_sum(F.col("valor_total")).alias("gasto"),
                 F.count(F.lit(1)).alias("itens_comprados"),
                 F.countDistinct("sk_orgao").alias("orgaos_atendidos")))
     totals = agg.groupBy("categoria").agg(F.sum("gasto").alias("_total"))
@@ -100,10 +99,10 @@ def mart_item_savings(fact: DataFrame, items: DataFrame) -> DataFrame:
                .groupBy("sk_item", "unidade_medida")
                .agg(F.max("preco_homogeneo").alias("preco_homogeneo"),
                     F.count(F.lit(1)).alias("compras"),
-                    _exact_sum(F.col("valor_total")).alias("gasto"),
+                    exact_sum(F.col("valor_total")).alias("gasto"),
                     F.count_if(F.col("valor_unitario") > F.col("preco_p75")).alias("compras_acima_p75"),
-                    _exact_sum(excess_cost("valor_unitario", "preco_mediano")).alias("economia_teto"),
-                    _exact_sum(excess_cost("valor_unitario", "preco_p75"))
+                    exact_sum(excess_cost("valor_unitario", "preco_mediano")).alias("economia_teto"),
+                    exact_sum(excess_cost("valor_unitario", "preco_p75"))
                      .alias("economia_conservadora")))
     described = (agg.join(items.select("sk_item", "categoria", "nome_classe", "nome_padrao",
                                        "descricao_item"), "sk_item")

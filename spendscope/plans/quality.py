@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.operators.price import MIN_GROUP
+from spendscope.plans.marts import exact_sum
 
 # Stage labels of the funnel, in order.
 STAGE_SLICE = "Linhas do recorte na origem"
@@ -29,22 +30,22 @@ def quality_funnel(slice_lines: DataFrame, clean: DataFrame, valid: DataFrame) -
     """Seven ordered stages that close: slice = repeated + excluded + valid, and
     valid = suspect + small group + comparable, in lines and in value."""
     source = slice_lines.agg(F.count(F.lit(1)).alias("_n"),
-                             F.sum("valor_total_resultado").alias("_v"))
+                             exact_sum("valor_total_resultado").alias("_v"))
     kept = clean.agg(F.count(F.lit(1)).alias("_k"))
     repeated = source.crossJoin(kept)
     excluded = (clean.filter(F.col("motivo_exclusao").isNotNull())
                      .groupBy("motivo_exclusao")
-                     .agg(F.count(F.lit(1)).alias("_n"), F.sum("valor_total").alias("_v")))
+                     .agg(F.count(F.lit(1)).alias("_n"), exact_sum("valor_total").alias("_v")))
     s = F.col("preco_suspeito")
     small = ~s & (F.col("compras_comparaveis") < MIN_GROUP)
     comparable = ~s & (F.col("compras_comparaveis") >= MIN_GROUP)
     v = F.col("valor_total")
     stages = valid.agg(
-        F.count(F.lit(1)).alias("_n4"), F.sum(v).alias("_v4"),
-        F.count_if(s).alias("_n5"), F.coalesce(F.sum(F.when(s, v)), F.lit(0.0)).alias("_v5"),
-        F.count_if(small).alias("_n6"), F.coalesce(F.sum(F.when(small, v)), F.lit(0.0)).alias("_v6"),
+        F.count(F.lit(1)).alias("_n4"), exact_sum(v).alias("_v4"),
+        F.count_if(s).alias("_n5"), F.coalesce(exact_sum(F.when(s, v)), F.lit(0.0)).alias("_v5"),
+        F.count_if(small).alias("_n6"), F.coalesce(exact_sum(F.when(small, v)), F.lit(0.0)).alias("_v6"),
         F.count_if(comparable).alias("_n7"),
-        F.coalesce(F.sum(F.when(comparable, v)), F.lit(0.0)).alias("_v7"))
+        F.coalesce(exact_sum(F.when(comparable, v)), F.lit(0.0)).alias("_v7"))
     parts = [
         _stage(source, 1, STAGE_SLICE, F.col("_n"), F.col("_v")),
         _stage(repeated, 2, STAGE_REPEATED, F.col("_n") - F.col("_k"), F.lit(None)),

@@ -57,7 +57,7 @@ def report_spend_breakdowns(st: DataFrame, categoria: str | None = None,
                             top_states: int = TOP_STATES) -> DataFrame:
     """Spend by category, by month start and for the top states."""
     s = filter_category(st, categoria)
-    by_cat = _measure(s, ["categoria"], "gasto").filter(F.col("gasto").isNotNull())
+    by_cat = _measure(s, ["categoria"], "gasto")
     by_month = _measure(s, ["inicio_do_mes"], "gasto").filter(F.col("gasto").isNotNull())
     by_state = _top(_measure(s, ["sigla_uf"], "gasto"), "gasto", top_states)
     return (_view(by_cat, "categoria", "categoria", "gasto")
@@ -94,8 +94,7 @@ def report_price_by_agency(st: DataFrame, categoria: str | None = None,
                            top: int = TOP_AGENCIES) -> DataFrame:
     """Spend above the third quartile per category and for the top agency names."""
     s = filter_category(st, categoria)
-    by_cat = _measure(s, ["categoria"], "gasto_acima_p75").filter(
-        F.col("gasto_acima_p75").isNotNull())
+    by_cat = _measure(s, ["categoria"], "gasto_acima_p75")
     by_agency = _top(_measure(s, ["nome_orgao"], "gasto_acima_p75"), "gasto_acima_p75", top)
     return (_view(by_cat, "categoria", "categoria", "gasto_acima_p75")
             .unionByName(_view(by_agency, "orgao", "nome_orgao", "gasto_acima_p75")))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.operators.price import MIN_GROUP
+from spendscope.plans.marts import exact_sum
 from spendscope.plans.slices import STUDY_YEARS
 
 SAMPLE_SIZE = 5
@@ -72,9 +73,9 @@ def rule_fact_total_eq_price_qty(fact: DataFrame) -> DataFrame:
 def rule_fact_total_matches_clean(fact: DataFrame, valid: DataFrame) -> DataFrame:
     """One row when the fact and the valid clean lines differ in lines or total."""
     f = fact.agg(F.count(F.lit(1)).alias("linhas_fato"),
-                 F.round(F.sum("valor_total"), 2).alias("valor_fato"))
+                 F.round(exact_sum("valor_total"), 2).alias("valor_fato"))
     v = valid.agg(F.count(F.lit(1)).alias("linhas_limpas"),
-                  F.round(F.sum("valor_total"), 2).alias("valor_limpo"))
+                  F.round(exact_sum("valor_total"), 2).alias("valor_limpo"))
     both = f.crossJoin(v)
     same = (F.col("linhas_fato") == F.col("linhas_limpas")) & \
         F.col("valor_fato").eqNullSafe(F.col("valor_limpo"))
@@ -151,7 +152,9 @@ def rule_funnel_closes(funnel: DataFrame) -> DataFrame:
                  F.col("_l567").alias("obtido")),
         F.struct(F.lit("valor_valido").alias("verificacao"), F.col("_v4").alias("esperado"),
                  F.col("_v567").alias("obtido")))).alias("_c")).select("_c.*")
-    return checks.filter(~F.col("esperado").eqNullSafe(F.col("obtido")))
+    # Amounts are doubles: above 1e12 their last bits are worth more than a cent.
+    close = F.abs(F.col("esperado") - F.col("obtido")) <= F.abs(F.col("esperado")) * 1e-14
+    return checks.filter(~(F.col("esperado").eqNullSafe(F.col("obtido")) | F.coalesce(close, F.lit(False))))
 
 
 def rule_slice_equals_source(lines: DataFrame, catalog: DataFrame, stored_slice: DataFrame,

@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendscope.functions.ratios import safe_ratio
-from spendscope.plans.marts import excess_cost
+from spendscope.plans.marts import exact_sum, excess_cost
 
 # Relative tolerance of two non-count values.
 DRIFT_TOLERANCE = 1e-12
 # Separator of the key path of a flattened reference value.
 PATH_SEP = " / "
-# Nesting levels of reference documents that are unfolded.
-MAX_DEPTH = 8
 # Prefix of the whole-run control totals in the reference.
 TOTAL_PREFIX = "total"
 CATEGORY_PREFIX = "categoria"
@@ -32,35 +30,27 @@ NAMED_VALUE = T.StructType([
     T.StructField("contagem", T.BooleanType()),
 ])
 
-_INTEGER_LITERAL = r"^-?[0-9]+$"
-
-
 def flatten_reference(reference: DataFrame) -> DataFrame:
     """One (nome, valor, contagem) row per leaf number of the reference documents.
 
-    Nested objects are unfolded level by level with ``from_json`` into
-    string maps (an object value keeps its JSON text and is unfolded at the
-    next level); key paths are joined with ' / '.  ``contagem`` is true when
-    the JSON literal is an integer.
+    Objects are unfolded level by level until none is left; key paths are joined
+    with ' / '.  Only JSON numbers count, not text that looks like one.
+    ``contagem`` is true when the JSON literal is an integer.
     """
-    level = reference.select(
-        F.lit(None).cast("string").alias("_path"), F.col("conteudo").alias("_json"))
-    leaves = []
-    for _ in range(MAX_DEPTH):
-        entries = level.select(
-            "_path", F.explode(F.from_json("_json", "map<string,string>")).alias("_k", "_v"))
-        path = F.when(F.col("_path").isNull(), F.col("_k")).otherwise(
-            F.concat(F.col("_path"), F.lit(PATH_SEP), F.col("_k")))
-        entries = entries.select(path.alias("_path"), F.trim(F.col("_v")).alias("_v"))
-        is_object = F.col("_v").startswith("{")
-        leaves.append(entries.filter(~is_object & F.col("_v").try_cast("double").isNotNull()))
-        level = entries.filter(is_object).select("_path", F.col("_v").alias("_json"))
-    out = leaves[0]
-    for more in leaves[1:]:
-        out = out.unionByName(more)
-    return out.select(F.col("_path").alias("nome"),
-                      F.col("_v").try_cast("double").alias("valor"),
-                      F.col("_v").rlike(_INTEGER_LITERAL).alias("contagem"))
+    spark = reference.sparkSession
+    level = reference.select(F.lit(None).cast("string").alias("_path"), F.try_parse_json("conteudo").alias("_json"))
+    leaves = None
+    while True:
+        entries = (level.lateralJoin(spark.tvf.variant_explode(F.col("_json").outer()))
+                        .select(F.concat_ws(PATH_SEP, "_path", "key").alias("_path"), F.col("value").alias("_json"),
+                                F.schema_of_variant("value").alias("_type")))
+        numbers = entries.filter(F.col("_type").rlike("^(BIGINT|DECIMAL|DOUBLE)")).select(
+            F.col("_path").alias("nome"), F.try_variant_get("_json", "$", "double").alias("valor"),
+            (F.col("_type") == "BIGINT").alias("contagem"))
+        leaves = numbers if leaves is None else leaves.unionByName(numbers)
+        level = entries.filter(F.col("_type").startswith("OBJECT")).select("_path", "_json")
+        if level.isEmpty():
+            return leaves
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,23 +74,23 @@ def _control_exprs() -> list[tuple[str, Column, bool]]:
     above = comp & (F.col("valor_unitario") > F.col("preco_p75"))
     v = F.col("valor_total")
     return [
-        ("Gasto Total", F.sum(v), False),
+        ("Gasto Total", exact_sum(v), False),
         ("Itens Comprados", F.count(F.lit(1)), True),
         ("Fornecedores", F.countDistinct("sk_fornecedor"), True),
         ("Órgãos", F.countDistinct("sk_orgao"), True),
         ("Compras Comparáveis", F.count_if(comp), True),
-        ("Gasto Comparável", F.sum(F.when(comp, v)), False),
+        ("Gasto Comparável", exact_sum(F.when(comp, v)), False),
         ("Itens com Preço Suspeito", F.count_if(F.coalesce(F.col("preco_suspeito"), F.lit(False))),
          True),
-        ("Economia Teto", F.sum(F.when(comp, excess_cost("valor_unitario", "preco_mediano"))),
+        ("Economia Teto", exact_sum(F.when(comp, excess_cost("valor_unitario", "preco_mediano"))),
          False),
-        ("Economia Conservadora", F.sum(F.when(comp, excess_cost("valor_unitario", "preco_p75"))),
+        ("Economia Conservadora", exact_sum(F.when(comp, excess_cost("valor_unitario", "preco_p75"))),
          False),
-        ("Economia Defensável", F.sum(F.when(homog, excess_cost("valor_unitario", "preco_p75"))),
+        ("Economia Defensável", exact_sum(F.when(homog, excess_cost("valor_unitario", "preco_p75"))),
          False),
         ("Compras Acima do P75", F.count_if(above), True),
-        ("Gasto Acima do P75", F.sum(F.when(above, v)), False),
-        ("_gasto_homogeneo", F.sum(F.when(homog, v)), False),
+        ("Gasto Acima do P75", exact_sum(F.when(above, v)), False),
+        ("_gasto_homogeneo", exact_sum(F.when(homog, v)), False),
     ]
 
 
@@ -125,9 +115,9 @@ def control_totals_by_category(fact: DataFrame, items: DataFrame) -> DataFrame:
     f = fact.join(items.select("sk_item", "categoria"), "sk_item")
     homog = _comparable() & F.coalesce(F.col("preco_homogeneo"), F.lit(False))
     per_cat = f.groupBy("categoria").agg(
-        F.sum("valor_total").alias("_gasto"),
-        F.sum(F.when(homog, excess_cost("valor_unitario", "preco_p75"))).alias("_defensavel"))
-    per_supplier = f.groupBy("categoria", "sk_fornecedor").agg(F.sum("valor_total").alias("_g"))
+        exact_sum("valor_total").alias("_gasto"),
+        exact_sum(F.when(homog, excess_cost("valor_unitario", "preco_p75"))).alias("_defensavel"))
+    per_supplier = f.groupBy("categoria", "sk_fornecedor").agg(exact_sum("valor_total").alias("_g"))
     conc = (per_supplier.join(per_cat.select("categoria", "_gasto"), "categoria")
                         .groupBy("categoria")
                         .agg(F.sum(F.pow(F.try_divide(F.col("_g") * 100, F.col("_gasto")), 2))

@@ -39,10 +39,17 @@ SOURCE_COLUMNS: dict[str, list[str]] = {
 }
 
 
+def path_exists(path: str) -> bool:
+    """Whether ``path`` exists, on any file system that Spark reads."""
+    sc = SparkSession.active().sparkContext
+    at = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(sc._jsc.hadoopConfiguration()).exists(at)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` under ``folder``: ``name.parquet`` if present, else ``name``."""
     single = os.path.join(folder, f"{name}.parquet")
-    return single if os.path.exists(single) or "://" in folder else os.path.join(folder, name)
+    return single if path_exists(single) else os.path.join(folder, name)
 
 
 def read_table(spark: SparkSession, folder: str, name: str,

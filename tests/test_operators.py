@@ -106,19 +106,17 @@ def test_approx_quantiles_rank_error(spark):
     rows.append(("two", None))
     df = spark.createDataFrame(rows, "g string, v double")
     probs = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-    for small in (10000, 100):  # "big" goes through the sketch when small=100
-        out = {r.g: r for r in approx_group_quantiles(df, ["g"], "v", probs, "n",
-                                                      small_group=small).collect()}
-        for g in {r[0] for r in rows}:
-            vals = sorted(v for k, v in rows if k == g and v is not None)
-            n = len(vals)
-            assert out[g].n == n
-            for name, p in probs.items():
-                got = getattr(out[g], name)
-                ranks = [i for i, v in enumerate(vals) if v == got]
-                assert ranks, (g, name)
-                err = min(abs(r - p * (n - 1)) for r in ranks)
-                assert err <= max(0.5, 0.01 * n), (g, name, err)
+    out = {r.g: r for r in approx_group_quantiles(df, ["g"], "v", probs, "n").collect()}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for k, v in rows if k == g and v is not None)
+        n = len(vals)
+        assert out[g].n == n
+        for name, p in probs.items():
+            got = getattr(out[g], name)
+            ranks = [i for i, v in enumerate(vals) if v == got]
+            assert ranks, (g, name)
+            err = min(abs(r - p * (n - 1)) for r in ranks)
+            assert err <= max(0.5, 0.002 * n), (g, name, err)
 
 
 def test_price_reference_example(spark):
