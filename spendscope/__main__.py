@@ -5,8 +5,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from spendscope.plans.runner import daily_run
+from spendscope.plans.runner import RUN_DATA, STEPS, daily_run
 from spendscope.session import build_session
+from spendscope.sources.tables import read_stored
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -15,10 +16,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("store", help="run folder (shared by the cluster) for tables and run data")
     parser.add_argument("--resume", action="store_true",
                         help="keep tables whose write already committed in the run folder")
+    parser.add_argument("--accept", action="store_true",
+                        help="make this run's values the reference of later runs in this folder, if no rule fails")
     args = parser.parse_args(argv)
     spark = build_session()
-    record = daily_run(spark, args.source, args.store, reuse=args.resume).first()
+    record = daily_run(spark, args.source, args.store, reuse=args.resume, accept=args.accept).first()
     print(record.asDict())
+    for step in read_stored(spark, f"{args.store}/{RUN_DATA}", STEPS).where("falhou").collect():
+        print(step.erro, file=sys.stderr)
     return 0 if record.ok else 1
 
 

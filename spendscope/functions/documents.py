@@ -42,7 +42,7 @@ def public_document(c: Column | str) -> Column:
     return F.when(x.rlike(CPF_PATTERN), masked).otherwise(x)
 
 
-def _check_digit(x: Column, weights: list[int]) -> Column:
+def check_digit(x: Column, weights: list[int]) -> Column:
     total = reduce(lambda acc, term: acc + term,
                    [F.substring(x, i + 1, 1).try_cast("int") * w for i, w in enumerate(weights)])
     rest = total % 11
@@ -54,5 +54,5 @@ def cnpj_valid(c: Column | str) -> Column:
     x = _col(c)
     d13 = F.substring(x, 13, 1).try_cast("int")
     d14 = F.substring(x, 14, 1).try_cast("int")
-    ok = (d13 == _check_digit(x, CNPJ_WEIGHTS_1)) & (d14 == _check_digit(x, CNPJ_WEIGHTS_2))
+    ok = (d13 == check_digit(x, CNPJ_WEIGHTS_1)) & (d14 == check_digit(x, CNPJ_WEIGHTS_2))
     return F.when(x.rlike(CNPJ_PATTERN), ok)

@@ -12,12 +12,14 @@ and later jobs of the same session reuse what earlier ones stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendscope.plans import clean, marts, measures, profile, reports, rules, run, slices
-from spendscope.plans.refresh import Refresh
+from spendscope.plans import changes, clean, marts, measures, prices, profile, reports, rules, run, slices
+from spendscope.plans.marts import with_category
+from spendscope.plans.refresh import DeliveryRefresh, Refresh
 from spendscope.plans.runner import daily_run, rule_violations, run_values
 from spendscope.session import work_folder
-from spendscope.sources.tables import read_table, source_version
+from spendscope.sources.tables import read_stored, read_table, source_version, write_table
 from spendscope.streaming.lines import ingest_lines, latest_lines
 
 
@@ -33,9 +35,11 @@ def stored_refresh(spark: SparkSession, folder: str) -> Refresh:
     return Refresh.from_folder(spark, folder, store=_STORES[key], reuse=True)
 
 
-def _star(r: Refresh) -> DataFrame:
-    return measures.star(r.fato_item_compra, r.dim_item, r.dim_fornecedor, r.dim_orgao,
-                         r.dim_tempo)
+def updated_refresh(spark: SparkSession, folder: str) -> Refresh:
+    """The stored refresh of ``folder`` brought up to date with its delivery of new lines."""
+    before = stored_refresh(spark, folder)
+    return DeliveryRefresh(before, read_table(spark, folder, "contratacao_item_entrega"),
+                           store=f"{before.store}-updated", reuse=True, tag=before.tag)
 
 
 # -- slices ----------------------------------------------------------------
@@ -183,17 +187,20 @@ def profile_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def measure_supplier_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Supplier share, dense position, cumulative share and class per category."""
-    return measures.measure_supplier_ranking(_star(stored_refresh(spark, folder)))
+    r = stored_refresh(spark, folder)
+    return measures.measure_supplier_ranking(measures.star(r.fato_item_compra, items=r.dim_item))
 
 
 def measures_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Headline measures per category."""
-    return measures.measures_by_category(_star(stored_refresh(spark, folder)))
+    r = stored_refresh(spark, folder)
+    return measures.measures_by_category(measures.star(r.fato_item_compra, items=r.dim_item))
 
 
 def measure_price_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Price measures per comparison group, with the median price paid."""
-    return measures.measure_price_by_group(_star(stored_refresh(spark, folder)))
+    r = stored_refresh(spark, folder)
+    return measures.measure_price_by_group(r.fato_item_compra)
 
 
 def measure_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,42 +218,97 @@ def measure_supplier_position_by_agency(spark: SparkSession, folder: str) -> Dat
 def report_spend_kpis_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Spend page KPI cards per calendar month."""
     r = stored_refresh(spark, folder)
-    return measures.report_spend_kpis_by_month(_star(r), r.dim_tempo)
+    return measures.report_spend_kpis_by_month(measures.star(r.fato_item_compra, times=r.dim_tempo), r.dim_tempo)
 
 
-def report_top_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+def report_top_suppliers(spark: SparkSession, folder: str, categoria: str | None = None) -> DataFrame:
     """Top eight suppliers over all the data."""
-    return reports.report_top_suppliers(_star(stored_refresh(spark, folder)))
+    r = stored_refresh(spark, folder)
+    return reports.report_top_suppliers(measures.star(r.fato_item_compra, items=r.dim_item, suppliers=r.dim_fornecedor), categoria)
 
 
-def report_spend_breakdowns(spark: SparkSession, folder: str) -> DataFrame:
+def report_spend_breakdowns(spark: SparkSession, folder: str, categoria: str | None = None) -> DataFrame:
     """Spend by category, by month and for the top states."""
-    return reports.report_spend_breakdowns(_star(stored_refresh(spark, folder)))
+    r = stored_refresh(spark, folder)
+    return reports.report_spend_breakdowns(measures.star(r.fato_item_compra, items=r.dim_item, times=r.dim_tempo), categoria)
 
 
-def report_price_items(spark: SparkSession, folder: str) -> DataFrame:
+def report_price_items(spark: SparkSession, folder: str, categoria: str | None = None) -> DataFrame:
     """Groups of the item codes with most spend above the third quartile."""
-    return reports.report_price_items(_star(stored_refresh(spark, folder)))
+    r = stored_refresh(spark, folder)
+    return reports.report_price_items(measures.star(r.fato_item_compra, items=r.dim_item), categoria)
 
 
-def report_price_by_agency(spark: SparkSession, folder: str) -> DataFrame:
+def report_price_by_agency(spark: SparkSession, folder: str, categoria: str | None = None) -> DataFrame:
     """Spend above the third quartile by category and for the top agency names."""
-    return reports.report_price_by_agency(_star(stored_refresh(spark, folder)))
+    r = stored_refresh(spark, folder)
+    return reports.report_price_by_agency(measures.star(r.fato_item_compra, items=r.dim_item, agencies=r.dim_orgao), categoria)
 
 
-def report_savings(spark: SparkSession, folder: str) -> DataFrame:
+def report_savings(spark: SparkSession, folder: str, categoria: str | None = None) -> DataFrame:
     """Defensible saving for the top standard names and agency names."""
-    return reports.report_savings(_star(stored_refresh(spark, folder)))
+    r = stored_refresh(spark, folder)
+    return reports.report_savings(measures.star(r.fato_item_compra, items=r.dim_item, agencies=r.dim_orgao), categoria)
 
 
-def report_savings_by_category(spark: SparkSession, folder: str) -> DataFrame:
+def report_savings_by_category(spark: SparkSession, folder: str, categoria: str | None = None) -> DataFrame:
     """Ceiling, conservative and defensible saving per category."""
-    return reports.report_savings_by_category(_star(stored_refresh(spark, folder)))
+    r = stored_refresh(spark, folder)
+    return reports.report_savings_by_category(measures.star(r.fato_item_compra, items=r.dim_item), categoria)
 
 
-def report_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def report_kpis(spark: SparkSession, folder: str, categoria: str | None = None) -> DataFrame:
     """KPI cards over the whole data."""
-    return reports.report_kpis(_star(stored_refresh(spark, folder)))
+    r = stored_refresh(spark, folder)
+    return reports.report_kpis(measures.star(r.fato_item_compra, items=r.dim_item), categoria)
+
+
+def report_all_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All numbers of the three pages, for every category and for all of them together."""
+    r = stored_refresh(spark, folder)
+    wide = measures.star(r.fato_item_compra, r.dim_item, r.dim_fornecedor, r.dim_orgao, r.dim_tempo)
+    store = work_folder(spark, "pages")
+    write_table(wide, store, "star")
+    st = read_stored(spark, store, "star")
+    choices = {reports.ALL_CATEGORIES: None} | {row.categoria: row.categoria for row in st.select("categoria").distinct().collect()}
+    for filtro, categoria in choices.items():
+        reports.page_numbers(st, filtro, categoria).write.mode("append").parquet(f"{store}/numbers")
+    return spark.read.parquet(f"{store}/numbers")
+
+
+def measures_in_context(spark: SparkSession, folder: str) -> DataFrame:
+    """All measures by category, state and year, with every subtotal."""
+    r = stored_refresh(spark, folder)
+    st = measures.star(r.fato_item_compra, items=r.dim_item).withColumn("ano", F.year("data").cast("long"))
+    return measures.measures_in_context(st, by=["categoria", "sigla_uf", "ano"], subtotals=True)
+
+
+# -- prices and deliveries ---------------------------------------------------
+
+def base_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Price reference and saving per item and base unit, across packagings."""
+    return prices.base_unit_prices(stored_refresh(spark, folder).stg_item_valido)
+
+
+def screen_open_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Open tender lines whose estimated price is above what three quarters of buyers paid."""
+    r = stored_refresh(spark, folder)
+    return prices.screen_open_lines(r.raw_item, r.stg_item_valido)
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact after a delivery of new lines, with the codes of its items, suppliers and agencies."""
+    r = updated_refresh(spark, folder)
+    r.write_all()
+    return changes.fact_with_codes(r.fato_item_compra, r.dim_item, r.dim_fornecedor, r.dim_orgao)
+
+
+def explain_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which kinds of line changes in a delivery moved the spend of each category."""
+    after = updated_refresh(spark, folder)
+    before = after.before
+    return changes.explain_drift(with_category(before.fato_item_compra, before.dim_item),
+                                 with_category(after.fato_item_compra, after.dim_item), before.stg_item)
 
 
 # -- rules -----------------------------------------------------------------

@@ -714,3 +714,61 @@ r AS (SELECT sk_orgao, sk_fornecedor, gasto,
 SELECT *, CASE WHEN participacao_acumulada - participacao < 0.80 THEN 'A'
                WHEN participacao_acumulada - participacao < 0.95 THEN 'B' ELSE 'C' END AS classe_abc
 FROM r"""
+
+MEASURES_IN_CONTEXT_SQL = f"""WITH {_CHAIN},
+f AS (SELECT *, CAST(year(data) AS BIGINT) AS ano FROM fact_cat),
+m AS (SELECT categoria, sigla_uf, ano, {_MEASURES}, quantile_cont(valor_unitario, 0.5) FILTER (WHERE comparavel) AS preco_mediano
+      FROM f GROUP BY CUBE (categoria, sigla_uf, ano)),
+g AS (SELECT categoria, sigla_uf, ano, sk_fornecedor, sum(valor_total) AS g FROM f
+      GROUP BY sk_fornecedor, CUBE (categoria, sigla_uf, ano)),
+h AS (SELECT categoria, sigla_uf, ano, sum(pow(g * 100 / t, 2)) AS hhi
+      FROM (SELECT *, sum(g) OVER (PARTITION BY categoria, sigla_uf, ano) AS t FROM g) GROUP BY categoria, sigla_uf, ano)
+SELECT m.categoria, m.sigla_uf, m.ano, gasto, itens, fornecedores, orgaos, gasto / nullif(itens, 0) AS ticket_medio,
+  hhi, compras_comparaveis, gasto_comparavel, compras_acima_p75, gasto_acima_p75,
+  itens_preco_suspeito, economia_teto, economia_conservadora, economia_defensavel,
+  gasto_homogeneo, economia_defensavel / nullif(gasto_homogeneo, 0) AS pct_defensavel,
+  economia_conservadora / nullif(gasto_acima_p75 - economia_conservadora, 0) AS agio_medio_p75, preco_mediano
+FROM m LEFT JOIN h ON m.categoria IS NOT DISTINCT FROM h.categoria AND m.sigla_uf IS NOT DISTINCT FROM h.sigla_uf
+  AND m.ano IS NOT DISTINCT FROM h.ano"""
+
+BASE_UNIT_PRICES_SQL = f"""WITH {_CHAIN},
+u AS (SELECT *, string_split(unidade_medida, ' ') AS w FROM v0),
+n AS (SELECT *, w[-1] AS medida, CASE WHEN len(w) = 1 THEN 1.0
+        WHEN regexp_full_match(w[-2], '[0-9]+(,[0-9]+)?') THEN CAST(replace(w[-2], ',', '.') AS DOUBLE) ELSE 0 END AS numero FROM u),
+b AS (SELECT *, CASE WHEN numero <= 0 THEN NULL
+        WHEN medida IN ('UN', 'UND', 'UNID', 'UNIDADE', 'UNIDADES') THEN 'UN'
+        WHEN medida IN ('FL', 'FOLHA', 'FOLHAS') THEN 'FL' WHEN medida IN ('L', 'LT', 'LITRO', 'LITROS', 'ML') THEN 'L'
+        WHEN medida IN ('M', 'METRO', 'METROS') THEN 'M' END AS base FROM n),
+r0 AS (SELECT codigo_item, unidade_medida, coalesce(base, unidade_medida) AS unidade_base,
+        CASE WHEN base IS NULL THEN 1.0 WHEN medida = 'ML' THEN numero * 0.001 ELSE numero END AS fator,
+        valor_unitario, quantidade FROM b),
+r AS (SELECT *, valor_unitario / fator AS preco, quantidade * fator AS qtd FROM r0),
+g AS (SELECT codigo_item, unidade_base, count(*) AS n, quantile_cont(preco, 0.5) AS m FROM r GROUP BY ALL),
+s AS (SELECT r.*, coalesce(n >= 10 AND (preco > 10.0 * m OR preco < m / 10.0), false) AS suspeito
+      FROM r JOIN g USING (codigo_item, unidade_base)),
+q AS (SELECT codigo_item, unidade_base, count(*) AS compras, count(DISTINCT unidade_medida) AS embalagens,
+        count(*) FILTER (WHERE NOT suspeito) AS compras_comparaveis,
+        quantile_cont(preco, 0.25) FILTER (WHERE NOT suspeito) AS preco_p25,
+        quantile_cont(preco, 0.5) FILTER (WHERE NOT suspeito) AS preco_mediano,
+        quantile_cont(preco, 0.75) FILTER (WHERE NOT suspeito) AS preco_p75 FROM s GROUP BY ALL),
+e AS (SELECT codigo_item, unidade_base, sum(greatest(preco - preco_p75, 0.0) * qtd) AS economia
+      FROM s JOIN q USING (codigo_item, unidade_base) WHERE NOT suspeito GROUP BY ALL)
+SELECT q.*, coalesce(preco_p75 / nullif(preco_p25, 0) <= 2.0, false) AS preco_homogeneo,
+  CASE WHEN compras_comparaveis >= 10 THEN economia END AS economia_conservadora
+FROM q LEFT JOIN e USING (codigo_item, unidade_base)"""
+
+SCREEN_OPEN_LINES_SQL = f"""WITH {_CHAIN},
+ref AS (SELECT DISTINCT codigo_item, unidade_medida, preco_p75 FROM valid WHERE compras_comparaveis >= 10 AND preco_homogeneo)
+SELECT s.id_compra_item, s.cnpj_orgao, s.codigo_item, s.unidade_medida, s.valor_unitario_estimado, preco_p75,
+  l.quantidade AS quantidade_estimada, (s.valor_unitario_estimado - preco_p75) * l.quantidade AS excesso
+FROM stg_item s JOIN latest_line l ON s.id_compra_item = l.id_compra_item
+JOIN ref ON s.codigo_item = ref.codigo_item AND s.unidade_medida = ref.unidade_medida
+WHERE s.situacao_item = 'Em andamento' AND coalesce(s.nome_tipo_item, 'Material') = 'Material'
+  AND s.valor_unitario_estimado > preco_p75"""
+
+# The fact of a full run over all lines received.
+INCREMENTAL_REFRESH_SQL = f"""WITH recebidas AS (SELECT * FROM contratacao_item UNION ALL SELECT * FROM contratacao_item_entrega),
+{_CHAIN.replace('FROM contratacao_item', 'FROM recebidas')}
+SELECT id_compra_item, codigo_item, documento, cnpj_orgao, data, unidade_medida, quantidade, valor_unitario, valor_total,
+  preco_suspeito, compras_comparaveis, preco_p25, preco_mediano, preco_p75, comparavel
+FROM fact JOIN dim_item USING (sk_item) JOIN dim_supplier USING (sk_fornecedor) JOIN dim_agency USING (sk_orgao)"""

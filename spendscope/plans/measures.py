@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.ratios import abc_class, safe_ratio
-from spendscope.operators.quantiles import group_quantiles
+from spendscope.operators.quantiles import group_quantiles, quantiles_from_counts, value_counts
 from spendscope.operators.ranking import global_rank, running_sum
 from spendscope.plans.marts import EXACT_MONEY, excess_cost
 from spendscope.session import cut_lineage
@@ -21,14 +21,18 @@ from spendscope.session import cut_lineage
 GROUP_KEYS = ["sk_item", "unidade_medida"]
 
 
-def star(fact: DataFrame, items: DataFrame, suppliers: DataFrame, agencies: DataFrame,
-         times: DataFrame) -> DataFrame:
-    """The fact with the attributes the measures and reports slice by."""
-    return (fact.join(items.select("sk_item", "codigo_item", "categoria", "nome_padrao"),
-                      "sk_item", "left")
-                .join(suppliers.select("sk_fornecedor", "documento", "nome"), "sk_fornecedor", "left")
-                .join(agencies.select("sk_orgao", "nome_orgao"), "sk_orgao", "left")
-                .join(times.select("data", "inicio_do_mes"), "data", "left"))
+def star(fact: DataFrame, items: DataFrame | None = None, suppliers: DataFrame | None = None,
+         agencies: DataFrame | None = None, times: DataFrame | None = None) -> DataFrame:
+    """The fact with the attributes of the given dimensions; give only those that are used."""
+    if items is not None:
+        fact = fact.join(items.select("sk_item", "codigo_item", "categoria", "nome_padrao"), "sk_item", "left")
+    if suppliers is not None:
+        fact = fact.join(suppliers.select("sk_fornecedor", "documento", "nome"), "sk_fornecedor", "left")
+    if agencies is not None:
+        fact = fact.join(agencies.select("sk_orgao", "nome_orgao"), "sk_orgao", "left")
+    if times is not None:
+        fact = fact.join(times.select("data", "inicio_do_mes"), "data", "left")
+    return fact
 
 
 def filter_category(df: DataFrame, categoria: str | None) -> DataFrame:
@@ -111,6 +115,48 @@ def measures_by_category(st: DataFrame) -> DataFrame:
         "gasto_homogeneo", "pct_defensavel", "agio_medio_p75")
 
 
+# Measures of any context, in the order they are shown.
+CONTEXT_MEASURES = [
+    "gasto", "itens", "fornecedores", "orgaos", "ticket_medio", "hhi", "compras_comparaveis", "gasto_comparavel",
+    "compras_acima_p75", "gasto_acima_p75", "itens_preco_suspeito", "economia_teto", "economia_conservadora",
+    "economia_defensavel", "gasto_homogeneo", "pct_defensavel", "agio_medio_p75", "preco_mediano",
+]
+
+
+def _contexts(rows: DataFrame, by: Sequence[str], subtotals: bool) -> DataFrame:
+    """``rows`` once per context they count in, which is the struct ``_ctx`` of level and keys."""
+    levels = range(2 ** len(by)) if subtotals else [0]
+    keys = [F.struct(F.lit(level).alias("nivel"),
+                     *[(F.lit(None).cast(rows.schema[c].dataType) if level >> i & 1 else F.col(c)).alias(c) for i, c in enumerate(by)])
+            for level in levels]
+    return rows.withColumn("_ctx", F.explode(F.array(*keys))).drop(*by)
+
+
+def measures_in_context(st: DataFrame, names: Sequence[str] = CONTEXT_MEASURES, by: Sequence[str] = (),
+                        where: Column | None = None, subtotals: bool = False) -> DataFrame:
+    """The named measures of the rows that pass ``where``, per combination of ``by``.
+
+    ``subtotals`` adds a row for every choice of ``by`` columns to sum over; those columns
+    are NULL there.  Distinct counts, concentration and medians are evaluated on the rows of
+    each context.  Rows are first reduced to one per (``by``, supplier, agency), and to
+    distinct prices, so that only these few are repeated for the subtotals.
+    """
+    by = list(by)
+    rows = st if where is None else st.where(where)
+    distinct = {"fornecedores": "sk_fornecedor", "orgaos": "sk_orgao"}
+    additive = [n for n in measure_exprs() if n not in distinct]
+    parts = _contexts(rows.groupBy(*by, *distinct.values()).agg(*base_measures(additive)), by, subtotals)
+    out = with_ratios(parts.groupBy("_ctx").agg(
+        *[F.sum(n).alias(n) for n in additive], *[_blank_count(F.countDistinct(key)).alias(n) for n, key in distinct.items()]))
+    if "hhi" in names:
+        out = out.join(hhi(parts.withColumnRenamed("gasto", "valor_total"), ["_ctx"]), "_ctx", "left")
+    if "preco_mediano" in names:
+        prices = _contexts(value_counts(rows.where(_comparable()), by, "valor_unitario"), by, subtotals)
+        counts = prices.groupBy("_ctx", "valor_unitario").agg(F.sum("_q_c").alias("_q_c"))
+        out = out.join(quantiles_from_counts(counts, ["_ctx"], "valor_unitario", {"preco_mediano": 0.5}, "_n"), "_ctx", "left")
+    return out.select(*[F.col("_ctx")[c].alias(c) for c in by], *names)
+
+
 def supplier_ranking(st: DataFrame, by: Sequence[str], supplier_keys: Sequence[str]) -> DataFrame:
     """Share, dense position, cumulative share with ties and ABC class of suppliers.
 

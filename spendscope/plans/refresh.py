@@ -6,19 +6,24 @@ shuffles inside one query.  With a ``store`` folder (a shared folder the
 whole cluster reads), each table is written once, in dependency order, and
 read back, so later steps start from the stored table instead of the whole
 lineage and a lost executor only costs the step that was running.
+``DeliveryRefresh`` brings the tables of an earlier run up to date with newly
+published lines.
 """
 
 from __future__ import annotations
 
 import threading
+import time
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendscope.plans import clean, marts, quality, slices, star
-from spendscope.sources.tables import SourceTables, read_table, write_table
+from spendscope.sources.tables import SourceTables, source_version, stored_version, version_tag, write_table
 
 # The stored tables in the order a refresh writes them.
 TABLE_ORDER = [
@@ -44,26 +49,39 @@ def _table_lock(path: str) -> threading.Lock:
         return _TABLE_LOCKS[path]
 
 
+@dataclass(frozen=True)
+class Step:
+    """One table write of a run: its place, rows, seconds, and the error that stopped it."""
+
+    tabela: str
+    ordem: int
+    linhas: int | None
+    segundos: float
+    falhou: bool
+    erro: str | None
+
+
 class Refresh:
     """All tables of one run over ``sources``.
 
     ``store``: folder of this run where tables are written and read back
     from; ``None`` keeps every table a lazy plan.  ``reuse``: with a store,
-    keep a table whose write already committed in that folder instead of
-    recomputing it (a rerun of a stopped run); a table whose write was cut
-    short has no commit marker and is written again.
+    keep a table that was written whole from the same ``tag`` (the state of the
+    sources) instead of recomputing it, as after a stopped run.
     """
 
-    def __init__(self, sources: SourceTables, store: str | None = None, reuse: bool = False):
+    def __init__(self, sources: SourceTables, store: str | None = None, reuse: bool = False, tag: str = "table"):
         self.sources = sources
         self.store = store
         self.reuse = reuse
-        self._written: set[str] = set()
+        self.tag = tag
+        self._paths: dict[str, str] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, store: str | None = None,
                     reuse: bool = False) -> "Refresh":
-        return cls(SourceTables.read(spark, folder), store=store, reuse=reuse)
+        return cls(SourceTables.read(spark, folder), store=store, reuse=reuse,
+                   tag=version_tag(source_version(spark, folder)))
 
     @property
     def spark(self) -> SparkSession:
@@ -75,20 +93,12 @@ class Refresh:
         # A table is written at most once per refresh, even when several threads
         # reach it; locks are taken downstream-to-upstream only, so they cannot cycle.
         with _table_lock(f"{self.store}/{name}"):
-            if name not in self._written and not (self.reuse and self.is_complete(name)):
-                write_table(plan(), self.store, name)
-            self._written.add(name)
-        return read_table(self.spark, self.store, name, columns=None)
-
-    def is_complete(self, name: str) -> bool:
-        """A stored table is complete once its write committed (``_SUCCESS`` exists)."""
-        sc = self.spark.sparkContext
-        path = sc._jvm.org.apache.hadoop.fs.Path(f"{self.store.rstrip('/')}/{name}/_SUCCESS")
-        return bool(path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(path))
-
-    def completed(self) -> list[str]:
-        """Stored tables whose write committed, in refresh order."""
-        return [n for n in TABLE_ORDER if self.store is not None and self.is_complete(n)]
+            if name not in self._paths:
+                kept = stored_version(self.spark, self.store, name) if self.reuse else None
+                if kept is None or not kept.endswith(f"-{self.tag}"):
+                    kept = write_table(plan(), self.store, name, self.tag)
+                self._paths[name] = kept
+        return self.spark.read.parquet(self._paths[name])
 
     # -- slices
     @cached_property
@@ -190,12 +200,73 @@ class Refresh:
         """Every table, built (and, with a store, written) in dependency order."""
         return {name: self.table(name) for name in TABLE_ORDER}
 
-    def write_all(self, parallel: int = PARALLEL_WRITES) -> None:
-        """Write every table; independent tables are submitted side by side.
+    def write_all(self, parallel: int = PARALLEL_WRITES) -> list[Step]:
+        """Write every table and tell how each write went, in the order the writes began.
 
-        Spark runs the jobs of several threads at once, so small independent
-        steps share the cluster instead of queueing behind each other.
+        After a failure no further write begins.  Spark runs the jobs of several
+        threads at once, so up to ``parallel`` independent tables are written side
+        by side; with 1 the tables are written strictly in refresh order.
         """
+        stopped = threading.Event()
+
+        def write(name: str) -> Step | None:
+            if stopped.is_set():
+                return None
+            start = time.monotonic()
+            try:
+                rows, error = self.table(name).count(), None
+            except Exception as e:  # whatever stops a write belongs in the run record
+                stopped.set()
+                rows, error = None, f"{name}: {type(e).__name__}: {e}"
+            return Step(name, 0, rows, round(time.monotonic() - start, 3), error is not None, error)
+
         with ThreadPoolExecutor(max_workers=parallel) as pool:
-            for future in [pool.submit(self.table, name) for name in TABLE_ORDER]:
-                future.result()
+            steps = [step for step in pool.map(write, TABLE_ORDER) if step]
+        return [replace(step, ordem=i) for i, step in enumerate(steps, 1)]
+
+
+class DeliveryRefresh(Refresh):
+    """The tables of ``before`` brought up to date with a delivery of newly published lines.
+
+    The tables equal a full run over the lines of both.  Only the delivery is sliced,
+    only lines that it mentions are cleaned again, and only comparison groups that such a
+    line is in, or was in, get a new price reference.  Tables go to a ``store`` of their own
+    and ``before`` stays as it is, so a repeated update counts no delivery twice.
+    """
+
+    def __init__(self, before: Refresh, delivery: DataFrame, store: str, reuse: bool = False, tag: str = "table"):
+        lines = before.sources.contratacao_item.unionByName(delivery)
+        super().__init__(replace(before.sources, contratacao_item=lines), store=store, reuse=reuse, tag=tag)
+        self.before = before
+        self.delivery = delivery
+
+    @cached_property
+    def raw_catalogo(self) -> DataFrame:
+        return self._stored("raw_catalogo", lambda: self.before.raw_catalogo)
+
+    @cached_property
+    def _arrived(self) -> DataFrame:
+        return slices.item_slice(self.delivery, self.raw_catalogo)
+
+    @cached_property
+    def raw_item(self) -> DataFrame:
+        return self._stored("raw_item", lambda: self.before.raw_item.unionByName(self._arrived))
+
+    @cached_property
+    def stg_item(self) -> DataFrame:
+        def plan() -> DataFrame:
+            ids = self._arrived.select("id_compra_item").distinct()
+            kept = self.before.stg_item.join(ids, "id_compra_item", "left_anti")
+            return kept.unionByName(clean.clean_items(self.raw_item.join(ids, "id_compra_item", "left_semi")))
+        return self._stored("stg_item", plan)
+
+    @cached_property
+    def stg_item_valido(self) -> DataFrame:
+        def plan() -> DataFrame:
+            group = ["codigo_item", "unidade_medida"]
+            ids = self._arrived.select("id_compra_item").distinct()
+            versions = self.before.stg_item.unionByName(self.stg_item).where(F.col("motivo_exclusao").isNull())
+            touched = versions.join(ids, "id_compra_item", "left_semi").select(*group).distinct()
+            kept = self.before.stg_item_valido.join(touched, group, "left_anti")
+            return kept.unionByName(clean.valid_items(self.stg_item.join(touched, group, "left_semi")))
+        return self._stored("stg_item_valido", plan)

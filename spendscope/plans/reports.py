@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from spendscope.functions.ratios import safe_ratio
-from spendscope.operators.ranking import global_rank
 from spendscope.plans.measures import (
     base_measures, filter_category, hhi, supplier_ranking, with_ratios,
 )
@@ -32,9 +32,11 @@ def _measure(st: DataFrame, by: Sequence[str], name: str) -> DataFrame:
 
 
 def _top(df: DataFrame, value: str, n: int) -> DataFrame:
-    """Rows whose rank by ``value`` descending is at most ``n`` (ties kept), blanks dropped."""
-    ranked = global_rank(df.filter(F.col(value).isNotNull()), value, "_top_rank",
-                         ascending=False)
+    """Rows whose rank by ``value`` descending is at most ``n`` (ties kept), blanks dropped.
+
+    Spark cuts each partition to its own top ``n`` before it brings the rest together.
+    """
+    ranked = df.filter(F.col(value).isNotNull()).withColumn("_top_rank", F.rank().over(Window.orderBy(F.desc(value))))
     return ranked.filter(F.col("_top_rank") <= n).drop("_top_rank")
 
 
@@ -144,3 +146,30 @@ def report_kpis(st: DataFrame, categoria: str | None = None) -> DataFrame:
     s = filter_category(st, categoria)
     totals = with_ratios(s.agg(*base_measures()))
     return totals.crossJoin(hhi(s, [])).select(*KPI_COLUMNS)
+
+
+# The reports of the three pages, each with the columns that name its rows.
+PAGE_REPORTS = {
+    "report_kpis": (report_kpis, []),
+    "report_top_suppliers": (report_top_suppliers, ["documento"]),
+    "report_spend_breakdowns": (report_spend_breakdowns, ["chave"]),
+    "report_price_items": (report_price_items, ["codigo_item", "unidade_medida"]),
+    "report_price_by_agency": (report_price_by_agency, ["chave"]),
+    "report_savings": (report_savings, ["chave"]),
+}
+ALL_CATEGORIES = "Todas"
+
+
+def page_numbers(st: DataFrame, filtro: str, categoria: str | None = None) -> DataFrame:
+    """All numbers of the three pages for one choice of the category slicer, one per row."""
+    out = None
+    for name, (report, keys) in PAGE_REPORTS.items():
+        df = report(st, categoria)
+        numbers = [F.struct(F.lit(f.name).alias("medida"), F.col(f.name).cast("double").alias("valor"))
+                   for f in df.schema if isinstance(f.dataType, T.NumericType)]
+        rows = df.select(F.lit(filtro).alias("filtro"), F.lit(name).alias("relatorio"),
+                         (F.col("visao") if "visao" in df.columns else F.lit("")).alias("visao"),
+                         (F.concat_ws("|", *keys) if len(keys) > 1 else F.col(keys[0]) if keys else F.lit("")).alias("chave"),
+                         F.inline(F.array(*numbers)))
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -136,12 +136,12 @@ def control_totals_by_category(fact: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def current_values(totals: DataFrame, by_category: DataFrame, counts: DataFrame) -> DataFrame:
-    """This run's named values: prefixed totals, category values and table row counts."""
+    """This run's known values by name: prefixed totals, category values and table row counts."""
     prefixed = totals.select(F.concat(F.lit(TOTAL_PREFIX + PATH_SEP), "nome").alias("nome"),
                              "valor", "contagem")
     rows = counts.select(F.col("tabela").alias("nome"), F.col("linhas").cast("double").alias("valor"),
                          F.lit(True).alias("contagem"))
-    return prefixed.unionByName(by_category).unionByName(rows)
+    return prefixed.unionByName(by_category).unionByName(rows).where(F.col("valor").isNotNull())
 
 
 def drift(reference: DataFrame, current: DataFrame,

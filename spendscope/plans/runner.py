@@ -1,19 +1,23 @@
 """The daily run: refresh the tables, run the rules, compare with the reference.
 
 ``daily_run`` writes every table of the refresh in dependency order to a
-run folder, then stores the rule results, the drift list and the run record
-beside them.  Each write replaces its table whole, and with ``reuse`` a
-table whose write already committed is kept, so rerunning a stopped run in
-the same folder ends with the same tables as an uninterrupted run.
+run folder, then stores the steps, the rule results, the drift list and the run
+record beside them.  Each write adds a whole new version of its table.  With
+``reuse``, a table that was written whole from the same sources is kept, so
+rerunning a stopped run in the same folder ends with the same tables as an
+uninterrupted run.
 """
 
 from __future__ import annotations
 
+import json
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.plans import rules, run
 from spendscope.plans.refresh import PARALLEL_WRITES, Refresh
-from spendscope.sources.tables import read_table, write_table
+from spendscope.sources.tables import read_stored, stored_version, write_table
 
 # Folder of the stored tables and of the run data inside a run folder.
 TABLES = "tabelas"
@@ -22,6 +26,10 @@ RUN_DATA = "execucao"
 RULE_RESULTS = "regras"
 DRIFTS = "desvios"
 RUN_RECORD = "resumo"
+STEPS = "passos"
+REFERENCE = "referencia_aceita"
+STEP_SCHEMA = "tabela string, ordem int, linhas bigint, segundos double, falhou boolean, erro string"
+RECORD_SCHEMA = "regras bigint, regras_falhas bigint, valores_comparados bigint, desvios bigint, ok boolean"
 
 
 def rule_violations(r: Refresh) -> dict[str, DataFrame]:
@@ -56,20 +64,55 @@ def run_values(r: Refresh) -> tuple[DataFrame, DataFrame]:
     return reference, current
 
 
-def daily_run(spark: SparkSession, source: str, store: str, reuse: bool = False,
-              parallel: int = PARALLEL_WRITES) -> DataFrame:
-    """Refresh all tables from ``source`` into ``store`` and record the run.
+def accepted_documents(current: DataFrame) -> DataFrame:
+    """A run's values as reference documents, in the form :func:`run.flatten_reference` reads.
 
-    ``parallel`` tables are written at a time.  Returns the stored run
-    record (one row, see :func:`run.run_summary`).
+    A run has a few dozen named values (control totals, three per category, one row count
+    per table), so they are put together in one place.
     """
+    values: dict = {}
+    counts: dict = {}
+    for name, value, is_count in current.select("nome", "valor", "contagem").collect():
+        *path, leaf = name.split(run.PATH_SEP)
+        level = values if path else counts
+        for key in path:
+            level = level.setdefault(key, {})
+        level[leaf] = int(value) if is_count else value
+    rows = [("valores.json", json.dumps(values, ensure_ascii=False)), ("linhas.json", json.dumps(counts))]
+    return current.sparkSession.createDataFrame(rows, "arquivo string, conteudo string")
+
+
+def daily_run(spark: SparkSession, source: str, store: str, reuse: bool = False,
+              parallel: int = PARALLEL_WRITES, accept: bool = False) -> DataFrame:
+    """Refresh all tables from ``source`` into ``store`` and record the run (see :func:`record_run`)."""
     r = Refresh.from_folder(spark, source, store=f"{store}/{TABLES}", reuse=reuse)
-    r.write_all(parallel)
-    data = f"{store}/{RUN_DATA}"
+    return record_run(r, store, parallel, accept)
+
+
+def record_run(r: Refresh, store: str, parallel: int = PARALLEL_WRITES, accept: bool = False) -> DataFrame:
+    """Write the tables of ``r``, check them, and return the stored run record (one row).
+
+    Every table write is recorded as a step, also when one fails.  A run that fails there
+    ends with a record that is not ok and has no rule results and no comparison.  The
+    reference is the one accepted last in ``store``, else the one among the sources.  With
+    ``accept``, a run that breaks no rule makes its values the whole new reference, whether or
+    not they drifted.  ``ok`` tells how the run compared before that.
+    """
+    spark, data = r.spark, f"{store}/{RUN_DATA}"
+    steps = r.write_all(parallel)
+    write_table(spark.createDataFrame([astuple(s) for s in steps], STEP_SCHEMA), data, STEPS)
+    if any(s.falhou for s in steps):
+        write_table(spark.createDataFrame([(None, None, None, None, False)], RECORD_SCHEMA), data, RUN_RECORD)
+        return read_stored(spark, data, RUN_RECORD)
     write_table(rules.run_rules(rule_violations(r)), data, RULE_RESULTS)
-    results = read_table(spark, data, RULE_RESULTS, columns=None)
+    results = read_stored(spark, data, RULE_RESULTS)
     reference, current = run_values(r)
+    if stored_version(spark, data, REFERENCE):
+        reference = run.flatten_reference(read_stored(spark, data, REFERENCE))
     write_table(run.drift(reference, current), data, DRIFTS)
-    drifts = read_table(spark, data, DRIFTS, columns=None)
+    drifts = read_stored(spark, data, DRIFTS)
     write_table(run.run_summary(results, drifts, reference, current), data, RUN_RECORD)
-    return read_table(spark, data, RUN_RECORD, columns=None)
+    record = read_stored(spark, data, RUN_RECORD)
+    if accept and record.first().regras_falhas == 0:
+        write_table(accepted_documents(current), data, REFERENCE)
+    return record

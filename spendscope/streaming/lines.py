@@ -9,9 +9,9 @@ publication replaces the kept one exactly when it sorts after it, however
 late it arrives.  No watermark drops anything.
 
 Each micro-batch emits the lines whose kept version changed (update mode);
-``foreachBatch`` stores them in a folder named after the batch id, replacing
-it whole, so a batch replayed after a stop writes the same rows again
-instead of adding them twice.  The checkpoint records progress and state.
+``foreachBatch`` adds them to a folder named after the batch id.  A batch replayed
+after a stop adds the same rows again, and reading keeps one row per line, so
+nothing counts twice.  The checkpoint records progress and state.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def ingest_lines(spark: SparkSession, folder: str, catalog: DataFrame, state: st
     changes = f"{state}/{CHANGES}"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/_lote={batch_id}")
+        batch.write.mode("append").parquet(f"{changes}/_lote={batch_id}")
 
     query = (versions.writeStream.outputMode("update")
                      .foreachBatch(store)

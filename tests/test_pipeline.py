@@ -12,7 +12,7 @@ import pytest
 from spendscope import jobs
 from spendscope.plans import duckdb_sql as S
 
-SOURCES = ["catalogo_material", "contratacao_item", "contratacao", "fornecedor",
+SOURCES = ["catalogo_material", "contratacao_item", "contratacao_item_entrega", "contratacao", "fornecedor",
            "referencia_aceita"]
 
 CHECKED = {
@@ -71,6 +71,10 @@ CHECKED = {
     "homogeneous_groups": S.HOMOGENEOUS_GROUPS_SQL,
     "report_spend_kpis_by_month": S.REPORT_SPEND_KPIS_BY_MONTH_SQL,
     "measure_supplier_position_by_agency": S.MEASURE_SUPPLIER_POSITION_BY_AGENCY_SQL,
+    "measures_in_context": S.MEASURES_IN_CONTEXT_SQL,
+    "base_unit_prices": S.BASE_UNIT_PRICES_SQL,
+    "screen_open_lines": S.SCREEN_OPEN_LINES_SQL,
+    "incremental_refresh": S.INCREMENTAL_REFRESH_SQL,
 }
 
 

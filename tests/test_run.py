@@ -73,14 +73,17 @@ def test_command_line_writes_run_and_exit_status(spark, data_dir):
     from spendscope.__main__ import main
     from spendscope.plans.refresh import TABLE_ORDER
     from spendscope.plans.runner import RUN_DATA, TABLES
+    from spendscope.sources.tables import read_stored, stored_version
 
     folder = os.path.join(data_dir, "sf0.001")
     store = os.path.join(tempfile.mkdtemp(prefix="cli-"), "run")
     # The accepted values bundled with the tables do not describe them, so the run drifts.
     assert main([folder, store]) == 1
     assert sorted(os.listdir(os.path.join(store, TABLES))) == sorted(TABLE_ORDER)
-    assert all(os.path.exists(os.path.join(store, TABLES, t, "_SUCCESS")) for t in TABLE_ORDER)
-    record = spark.read.parquet(os.path.join(store, RUN_DATA, "resumo")).first()
-    rules_run = spark.read.parquet(os.path.join(store, RUN_DATA, "regras")).count()
+    written = {t: stored_version(spark, os.path.join(store, TABLES), t) for t in TABLE_ORDER}
+    assert all(written.values())
+    record = read_stored(spark, os.path.join(store, RUN_DATA), "resumo").first()
+    rules_run = read_stored(spark, os.path.join(store, RUN_DATA), "regras").count()
     assert record.regras == rules_run == 13 and record.ok is False
     assert main([folder, store, "--resume"]) == 1
+    assert written == {t: stored_version(spark, os.path.join(store, TABLES), t) for t in TABLE_ORDER}
