@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.llm.storage import stored
+from spendscope.session import work_folder
 
 QUERY_BLOCK = 4096
+ROUND_BYTES = 32 << 20
 BUCKET = 2048
 COORDINATE_COSINE = 0.7
 EXACT_FLOAT = 1 << 22
@@ -126,8 +128,8 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: s
 
     Null vectors, vectors with a null or non-finite component and null ids take
     no part. An id with several vectors counts once, with the greatest of them.
-    Queries are searched in blocks, so neither they nor the candidates have to fit
-    one machine.
+    Queries are searched in rounds of about ``ROUND_BYTES``, each a job of its own whose
+    results are stored, so neither they nor the candidates have to fit one machine.
     """
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.where(F.col(id_col).isNotNull() & finite).select(
@@ -139,32 +141,39 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col: s
     longest = prepared.orderBy(F.desc("length"), "id").limit(BUCKET).select("id", "packed").toPandas()
     seeds = Block.read(longest["id"].to_numpy(), list(longest["packed"]))
 
-    def search(queries: Block) -> DataFrame:
-        context = prepared.sparkSession.sparkContext.broadcast((queries, seeds))
+    spark = vectors.sparkSession
+    folder = work_folder(spark, "vector-products")
+
+    def search(ids: list[int], packed: list[bytes]) -> None:
+        """Add the best products of these queries in every part of the vectors to the stored ones."""
+        blocks = [Block.read(ids[at : at + QUERY_BLOCK], packed[at : at + QUERY_BLOCK]) for at in range(0, len(ids), QUERY_BLOCK)]
+        context = spark.sparkContext.broadcast((blocks, seeds))
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            state = Search(*context.value, k)
+            queries, first = context.value
+            states = [Search(block, first, k) for block in queries]
             for batch in batches:
                 for at in range(0, len(batch), BUCKET):
                     part = batch.slice(at, BUCKET)
-                    state.add(Block.read(part.column("id").to_numpy(), part.column("packed").to_pylist()))
-            query, score, vec = state.found
-            yield pa.RecordBatch.from_pandas(pd.DataFrame({"query_id": state.queries.ids[query], id_col: vec, "score": score}), preserve_index=False)
-
-        return prepared.select("id", "packed").mapInArrow(scan, f"query_id long, `{id_col}` long, score long")
-
-    found, ids, packed = None, [], []
-    rows = prepared.join(asking, "id", "left_semi").select("id", "packed").toLocalIterator()
-    while True:
-        row = next(rows, None)
-        if row:
-            ids.append(row["id"])
-            packed.append(bytes(row["packed"]))
-        if len(ids) == QUERY_BLOCK or not row:
-            block = search(Block.read(ids, packed))
-            found = block if found is None else found.unionByName(block)
-            ids, packed = [], []
-        if not row:
-            break
+                    bucket = Block.read(part.column("id").to_numpy(), part.column("packed").to_pylist())
+                    for state in states:
+                        state.add(bucket)
+            for state in states:
+                query, score, vec = state.found
+                yield pa.RecordBatch.from_pandas(pd.DataFrame({"query_id": state.queries.ids[query], id_col: vec, "score": score}), preserve_index=False)
+
+        prepared.select("id", "packed").mapInArrow(scan, f"query_id long, `{id_col}` long, score long").write.mode("append").parquet(folder)
+        context.unpersist()
+
+    ids, packed, size = [], [], 0
+    for row in prepared.join(asking, "id", "left_semi").select("id", "packed").toLocalIterator():
+        ids.append(row["id"])
+        packed.append(bytes(row["packed"]))
+        size += len(packed[-1])
+        if size >= ROUND_BYTES:
+            search(ids, packed)
+            ids, packed, size = [], [], 0
+    search(ids, packed)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), id_col)
+    found = spark.read.schema(f"query_id long, `{id_col}` long, score long").parquet(folder)
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", id_col, "score")
