@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from spendscope.llm.columns import others, unused
 from spendscope.llm.words import ALPHANUMERIC, runs, slices, word_hashes
 
 BLOCK_CHARS = 16 << 20
@@ -162,8 +163,8 @@ def _total(ranges: Column) -> Column:
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, text_col: str = "text",
-                            item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Add ``found`` to every document: which benchmark items it repeats, and where.
+                            item_id_col: str = "item_id", item_text_col: str = "text", result_col: str = "found") -> DataFrame:
+    """Add ``found`` (or ``result_col``) to every document: which benchmark items it repeats, and where.
 
     Words are lower-cased (A-Z) runs of ASCII letters, digits and all non-ASCII
     characters. An item counts as repeated if ``window`` consecutive words of it
@@ -174,20 +175,22 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     match with each item: its first word in the item and the document, and its
     length). Null and empty documents have 0 words. Items that are null, empty or
     without words match nothing; items may repeat. An empty benchmark finds nothing.
+    A column of ``docs`` that is called like the result is replaced, all others are passed on.
 
     The benchmark is taken in blocks, each searched in the same pass over the documents.
     """
     blocks = [benchmark_suffixes(*block, window) for block in _blocks(benchmark, item_id_col, item_text_col, BLOCK_CHARS)]
-    names = [f"found_in_block_{k}" for k in range(len(blocks) or 1)]
+    names = [unused(docs, f"found_in_block_{k}") for k in range(len(blocks) or 1)]
+    kept = others(docs, result_col)
     searched = docs.select(*docs.columns, *(
         _search(block, window)(F.col(text_col)).alias(name)
         for name, block in zip(names, blocks or [benchmark_suffixes([], [], window)], strict=True)))
     matches = F.concat(*(F.col(name)["matches"] for name in names))
-    return searched.select(*docs.columns, F.struct(
+    return searched.select(*kept, F.struct(
         F.col(names[0])["n_words"].alias("n_words"),
         _total(F.concat(*(F.col(name)["hits"] for name in names))).alias("n_hit"),
         F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["item"]))).alias("items"),
-        matches.alias("matches")).alias("found"))
+        matches.alias("matches")).alias(result_col))
 
 
 def contaminated(found: Column) -> Column:

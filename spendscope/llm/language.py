@@ -115,7 +115,7 @@ class Parser:
     def language(self, text: str | None) -> tuple[str, float]:
         """The language with the fewest pieces and its share of the evidence; ties go to the first by name."""
         words = Counter(_WORD.findall(text.lower())) if text else None
-        if not words or not self.languages:
+        if not self.languages or not words or not any(char.isalpha() for word in words for char in word):
             return UNDETERMINED, 0.0
         totals, chars = [0] * len(self.languages), 0
         for word, n in words.items():

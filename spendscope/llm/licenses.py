@@ -13,6 +13,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.llm.columns import others, unused
+
 # Identifier and wording of known licence sentences.
 SENTENCES = {
     "apache-2": "Licensed under the Apache License, Version 2.0.",
@@ -90,6 +92,8 @@ def licenses_of(text: Column, sentences: dict[str, str] = SENTENCES, rules: tupl
 
 
 def scan_licenses(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``license_sentences`` and ``licenses`` to every row; other columns are passed on."""
-    found = docs.select(*docs.columns, licenses_of(F.col(text_col)).alias("license_scan"))
-    return found.select(*docs.columns, F.col("license_scan.sentences").alias("license_sentences"), F.col("license_scan.licenses").alias("licenses"))
+    """Add ``license_sentences`` and ``licenses`` to every row, in place of columns so called; others are passed on."""
+    scan = unused(docs, "license_scan")
+    found = docs.withColumn(scan, licenses_of(F.col(text_col)))
+    return found.select(*others(docs, "license_sentences", "licenses"),
+                        F.col(scan)["sentences"].alias("license_sentences"), F.col(scan)["licenses"].alias("licenses"))

@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendscope.llm.columns import others
 from spendscope.llm.storage import checkpointed
 
 BLOCK_TOKENS = 2_000_000
@@ -62,13 +63,14 @@ def mix_sources(docs: DataFrame, budget: float | None = None, entropy: float | N
     tokens (runs of non-space characters) to draw, by default as many as there are.
     Adds ``n_tokens``, ``weight`` (of the source), ``epoch`` (from 0), ``block_order``
     and ``doc_order``: sorted by the last three, the rows are the training order.
+    Columns of ``docs`` with these names are replaced.
 
     A null source is a source of its own. Null texts and texts without tokens are
     not drawn. Repeated rows are drawn as separate documents. Per source the draw
     exceeds its budget by less than one document. No source is gathered in one
     task: only the block in which a budget ends is cut document by document.
     """
-    names = docs.columns
+    names = others(docs, "n_tokens", "weight", "epoch", "block_order", "doc_order")
     docs = docs.select(F.struct(*names).alias("row"), F.xxhash64(source_col).alias("source_key"), F.xxhash64(F.col(id_col), F.length(text_col)).alias("doc_key"),
                        F.coalesce(F.regexp_count(text_col, F.lit(r"\S+")), F.lit(0)).cast("long").alias("n_tokens")).where("n_tokens > 0")
     sizes = checkpointed(docs.groupBy("source_key").agg(F.sum("n_tokens").alias("tokens")))

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.llm.columns import others, unused
 from spendscope.llm.storage import stored
 
 PASSAGE_WORDS = 20
@@ -69,16 +70,18 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS,
 
     Null texts stay null, texts without repeats stay as they are, and a text that is
     repeated as a whole becomes empty. Rows with equal id and text count as one
-    document, so none of them loses text to another. Other columns are passed on.
+    document, so none of them loses text to another. Other columns are passed on, but
+    for one called ``removed``.
     """
-    keyed = docs.withColumn("passage_key", F.xxhash64(id_col, text_col))
-    read = keyed.select(F.col("passage_key").alias("doc_key"), F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    key, found_units, result = (unused(docs, f"passage_{x}") for x in ("key", "units", "result"))
+    keyed = docs.withColumn(key, F.xxhash64(id_col, text_col))
+    read = keyed.select(F.col(key).alias("doc_key"), F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     found = read.mapInArrow(_digests, f"digest long, doc_key long, doc {kind}, unit int")
     place = F.struct("doc", "doc_key", "unit")
     first = stored(found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"), "repeated-units")
     repeats = (found.join(first, "digest").where(place != F.col("first"))
-               .groupBy("doc_key").agg(F.collect_set(F.struct("unit", F.col("first.doc").cast("string").alias("first_in"))).alias("passage_units")))
+               .groupBy("doc_key").agg(F.collect_set(F.struct("unit", F.col("first.doc").cast("string").alias("first_in"))).alias(found_units)))
 
     @F.arrow_udf("text string, removed array<struct<start:long,past:long,first_in:string>>")
     def clean(texts: pa.Array, repeated: pa.Array) -> pa.Array:
@@ -89,7 +92,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS,
             out.append({"text": left, "removed": removed})
         return pa.array(out, _RESULT)
 
-    joined = keyed.join(repeats.withColumnRenamed("doc_key", "passage_key"), "passage_key", "left")
-    cleaned = joined.withColumn("passage_result", clean(F.col(text_col), F.col("passage_units")))
-    return cleaned.select(*(F.col("passage_result.text").alias(c) if c == text_col else F.col(c) for c in docs.columns),
-                          F.col("passage_result.removed").alias("removed"))
+    joined = keyed.join(repeats.withColumnRenamed("doc_key", key), key, "left")
+    cleaned = joined.withColumn(result, clean(F.col(text_col), F.col(found_units)))
+    return cleaned.select(*(F.col(result)["text"].alias(c) if c == text_col else F.col(c) for c in others(docs, "removed")),
+                          F.col(result)["removed"].alias("removed"))

@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendscope.llm.columns import others, unused
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -65,15 +67,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
 
 
-def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
-    """Add ``secrets`` to every row of ``versions``: the spans found in its text.
+def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, text_col: str = "text",
+                  result_col: str = "secrets") -> DataFrame:
+    """Add ``secrets`` (or ``result_col``) to every row of ``versions``: the spans found in its text.
 
     ``ledger`` is a folder that the whole cluster shares; it is created by the
     first scan and extended by later ones. Rows may be any mix of paths and
     versions; rows with equal text are scanned once. A span has ``start`` and
     ``past`` (code points, end exclusive), the rule's ``kind`` and ``rank``; spans
-    are sorted by start, then rule. Null and empty texts have no spans. All other
-    columns are passed on; only the name ``secrets`` is taken.
+    are sorted by start, then rule. Null and empty texts have no spans. A column
+    that is called like the result is replaced, all others are passed on.
 
     Adding a rule or raising its version scans all content for that rule alone.
     Each scan appends to the ledger in one write, so one that fails can be run again.
@@ -93,9 +96,9 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     current = reduce(lambda a, b: a | b, ((F.col("f.kind") == r.kind) & F.array_contains("rules", r.name) for r in rules))
     findings = (spark.read.parquet(ledger).where(F.size("found") > 0).select("blob", "rules", F.explode("found").alias("f")).where(current)
                 .groupBy("blob").agg(F.array_sort(F.collect_set("f")).alias("secrets")))
-    joined = versions.withColumn("secrets_blob", F.sha2(content, 256)).join(
-        findings.withColumnRenamed("blob", "secrets_blob"), "secrets_blob", "left")
-    return joined.select(*(versions[c] for c in versions.columns), F.coalesce("secrets", F.array().cast(SPANS)).alias("secrets"))
+    blob, secrets = unused(versions, "blob"), unused(versions, "secrets")
+    joined = versions.withColumn(blob, F.sha2(content, 256)).join(findings.select(F.col("blob").alias(blob), F.col("secrets").alias(secrets)), blob, "left")
+    return joined.select(*others(versions, result_col), F.coalesce(secrets, F.array().cast(SPANS)).alias(result_col))
 
 
 def of_kind(secrets: Column, *kinds: str) -> Column:

@@ -266,8 +266,10 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
 
     Words are lower-cased (A-Z) runs of non-space characters. Returns one row per
     row of ``docs``: the id column, ``n_shingles`` (size of the set),
-    ``component_id`` (the smallest id reachable over links, itself included) and
-    ``n_links`` (how many other documents it is linked with, copies included).
+    ``component_id`` (the smallest id reachable over links, itself included),
+    ``n_links`` (how many other documents it is linked with, copies included),
+    ``text_key`` (a hash of the text) and ``is_first`` (whether the row has the
+    smallest id of its component and, among rows with that id, the smallest key).
 
     Null texts and texts without words have an empty set, no links and their own
     id as component. A text shorter than ``words`` is one n-gram. Rows with equal
@@ -301,8 +303,26 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     placed = (sets.join(reached, "node", "left").join(counts, "node", "left")
               .join(copies.select("node", "copies"), "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    smallest = placed.where("node <> 0").groupBy("component").agg(F.min("id").alias("component_id"))
+    rank = F.struct(F.col("id").isNull().alias("unknown"), "id", "text_key")
+    smallest = placed.where("node <> 0").groupBy("component").agg(F.min(rank).alias("first"))
     return placed.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), "n_shingles",
-        F.coalesce("component_id", "id").alias("component_id"),
-        (F.coalesce("others", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"))
+        F.coalesce("first.id", "id").alias("component_id"),
+        (F.coalesce("others", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        "text_key", (F.col("first").isNull() | rank.eqNullSafe(F.col("first"))).alias("is_first"))
+
+
+def first_of_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group of documents that ``join_similar`` connects: that with the smallest id.
+
+    Texts without words are in no group and stay. Rows that repeat both id and text
+    are one document, of which one row stays. All columns are passed on.
+    """
+    found = join_similar(docs, words, percent, id_col, text_col).where("is_first")
+    first = stored(found.groupBy(F.col(id_col).alias("first_id"), F.col("text_key").alias("first_key")).agg(F.count("*").alias("n_rows")), "first-of-similar")
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        return docs.join(chosen, docs[id_col].eqNullSafe(chosen["first_id"]) & (F.xxhash64(docs[text_col]) == chosen["first_key"]), "left_semi")
+
+    # Only rows that are there more than once have to meet each other.
+    return rows_of(first.where("n_rows = 1")).unionByName(rows_of(first.where("n_rows > 1")).dropDuplicates([id_col, text_col]))
