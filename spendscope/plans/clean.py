@@ -79,6 +79,15 @@ def exclusion_reason() -> F.Column:
 # greatest awarded total, then the greatest awarded unit price (NULLs lowest).
 LATEST_LINE_ORDER = ["data_inclusao_pncp", "valor_total_resultado", "valor_unitario_resultado"]
 
+# Source columns that the clean layer is made of. Versions are compared on these
+# alone, so the long item descriptions never travel through a shuffle.
+VERSION_COLUMNS = [
+    "ano", "id_compra", "id_compra_item", "cnpj_orgao", "nome_tipo_item", "codigo_item_catalogo",
+    "descricao_resumida", "unidade_medida", "situacao_item", "valor_unitario_estimado",
+    "quantidade_resultado", "valor_unitario_resultado", "valor_total_resultado", "id_fornecedor",
+    "nome_fornecedor", "indicador_tem_resultado", "data_resultado", "data_inclusao_pncp",
+]
+
 
 def latest_lines(lines: DataFrame) -> DataFrame:
     """The latest publication of each line id (see ``LATEST_LINE_ORDER``).
@@ -118,7 +127,7 @@ def clean_items(lines: DataFrame) -> DataFrame:
     No line is dropped; ``motivo_exclusao`` tells why a line stays out of
     the analysis.
     """
-    return typed_lines(latest_lines(lines))
+    return typed_lines(latest_lines(lines.select(*VERSION_COLUMNS)))
 
 
 def valid_items(clean: DataFrame, approx: bool = False) -> DataFrame:

@@ -37,7 +37,9 @@ _LINE_COLS = ("ano, id_compra, id_compra_item, cnpj_orgao, codigo_unidade, numer
               "valor_unitario_estimado, valor_total, quantidade_resultado, "
               "valor_unitario_resultado, valor_total_resultado, id_fornecedor, nome_fornecedor, "
               "indicador_tem_resultado, data_resultado, data_inclusao_pncp")
-_LINE_REST = ", ".join(c for c in _LINE_COLS.split(", ") if c != "id_compra_item")
+# Columns that the clean layer does not use come last in the order of versions.
+_UNUSED_COLS = "codigo_unidade, numero_item_compra, descricao_detalhada, criterio_julgamento, quantidade, valor_total"
+_LINE_REST = ", ".join([c for c in _LINE_COLS.split(", ") if c not in ("id_compra_item", *_UNUSED_COLS.split(", "))] + [_UNUSED_COLS])
 _HEADER_COLS = ("id_compra, ano, sigla_uf, nome_municipio, cnpj_orgao, nome_orgao, esfera, poder, "
                 "codigo_unidade, nome_unidade, modalidade, modo_disputa, situacao_compra, "
                 "indicador_srp, indicador_contratacao_excluida, data_publicacao_pncp")

@@ -2,7 +2,7 @@
 
 The stream keeps, per line id, the greatest publication under the same
 order the batch clean layer uses (publication time, awarded total, awarded
-unit price, then every other column; NULLs lowest).  That order is the
+unit price, then every other column it needs; NULLs lowest).  That order is the
 ordering of one struct, so the state is a plain streaming ``max`` per key:
 one struct per line, merged map-side within a micro-batch, and a late
 publication replaces the kept one exactly when it sorts after it, however
@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.operators.latest import latest_by
-from spendscope.plans.clean import LATEST_LINE_ORDER, typed_lines
+from spendscope.plans.clean import LATEST_LINE_ORDER, VERSION_COLUMNS, typed_lines
 from spendscope.plans.slices import STUDY_YEARS
-from spendscope.sources.tables import SOURCE_COLUMNS, table_path
+from spendscope.sources.tables import table_path
 
 LINE_TABLE = "contratacao_item"
 CHANGES = "alteracoes"
@@ -41,7 +41,7 @@ def line_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     ``path`` is a folder of parquet files, or one parquet file, which is then
     streamed as the only matching file of its folder.
     """
-    schema = spark.read.parquet(path).select(*SOURCE_COLUMNS[LINE_TABLE]).schema
+    schema = spark.read.parquet(path).select(*VERSION_COLUMNS).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -50,7 +50,7 @@ def line_stream(spark: SparkSession, path: str, max_files: int | None = None) ->
     if hpath.getFileSystem(sc._jsc.hadoopConfiguration()).getFileStatus(hpath).isFile():
         reader = reader.option("pathGlobFilter", hpath.getName())
         path = hpath.getParent().toString()
-    return reader.parquet(path).select(*SOURCE_COLUMNS[LINE_TABLE])
+    return reader.parquet(path).select(*VERSION_COLUMNS)
 
 
 def latest_versions(stream: DataFrame, catalog: DataFrame, years=STUDY_YEARS) -> DataFrame:
@@ -90,5 +90,5 @@ def latest_lines(spark: SparkSession, state: str) -> DataFrame:
     changes = spark.read.parquet(f"{state}/{CHANGES}")
     current = latest_by(changes, ["id_compra_item"], [F.col("_lote").desc()])
     rows = current.select("id_compra_item", "v.*").drop("_lote")
-    lines = rows.select(*SOURCE_COLUMNS[LINE_TABLE])
+    lines = rows.select(*VERSION_COLUMNS)
     return typed_lines(lines).select(*STREAM_COLUMNS)
