@@ -128,7 +128,7 @@ class Finder:
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str, most: int) -> Iterator[tuple[list[str], list[str]]]:
-    """The benchmark in blocks of about ``most`` characters; only one block at a time is on the driver."""
+    """The benchmark in blocks of about ``most`` characters."""
     items, texts, size = [], [], 0
     for item, text in benchmark.select(F.col(id_col).cast("string"), F.col(text_col)).where(F.length(text_col) > 0).toLocalIterator():
         items.append("" if item is None else item)
@@ -178,6 +178,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     A column of ``docs`` that is called like the result is replaced, all others are passed on.
 
     The benchmark is taken in blocks, each searched in the same pass over the documents.
+    The driver holds the word hashes of all blocks, so a benchmark has to fit there.
     """
     blocks = [benchmark_suffixes(*block, window) for block in _blocks(benchmark, item_id_col, item_text_col, BLOCK_CHARS)]
     names = [unused(docs, f"found_in_block_{k}") for k in range(len(blocks) or 1)]
