@@ -32,12 +32,19 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+# A private key from its first line to its last, whatever stands between. If the last line is missing, the key goes on over
+# header fields and base64 lines, also where line ends are written as \\n or lines are quoted. Possessive, so keys may have any length.
+_LABEL = r"[A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+_GAP = r"""(?:[\s"'>|#*,]|\\[nrt])"""
+_PRIVATE_KEY = (rf"-----BEGIN {_LABEL}(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END {_LABEL}"
+                rf"|(?:{_GAP}++[A-Z][A-Za-z-]*+: [^\n\\]*+)*+(?:{_GAP}++(?:[A-Za-z0-9+/]{{16,}}+=*+|[A-Za-z0-9+/]++=*+(?=[ \t\r\x22',]*+(?:[\n\\]|$))))*+)")
+
 # In the order in which spans that start together are listed.
 RULES = (
     Rule("assign", 1, r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", group=2, least=6),
     Rule("access", 1, r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", 1, r"[0-9a-f]{24,}"),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", 2, _PRIVATE_KEY),
     Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )
 SPANS = "array<struct<start:int,rank:int,kind:string,past:int>>"
