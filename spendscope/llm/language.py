@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 200
 SAMPLE_ROW_CHARS = 20_000
+EXCERPTS = 10
 SAMPLE_CHARS = 40_000
 CACHED_WORDS = 200_000
 UNDETERMINED = "und"
@@ -127,20 +128,31 @@ class Parser:
         return self.languages[best], 1 / sum(math.exp(min(700.0, (r - rates[best]) * -20)) for r in rates)
 
 
+def _excerpts(text: Column) -> Column:
+    """A text of up to ``SAMPLE_ROW_CHARS`` characters as it is, of a longer one as many from places all over it."""
+    size = SAMPLE_ROW_CHARS // EXCERPTS
+    parts = (F.substring(text, (F.length(text) - size) * k / (EXCERPTS - 1) + 1, F.lit(size)) for k in range(EXCERPTS))
+    # The words at both ends may be cut; in scripts without spaces there is nothing to drop.
+    whole = (F.regexp_replace(part, r"^\S{0,40}\s|\s\S{0,40}$", " ") for part in parts)
+    return F.when(F.length(text) <= SAMPLE_ROW_CHARS, text).otherwise(F.concat_ws(" ", *whole))
+
+
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, list[str]]:
     """Each language's sample words, most frequent first.
 
-    The sample is up to ``SAMPLE_ROWS`` whole texts of at most
-    ``SAMPLE_ROW_CHARS`` characters per language, the same ones on every run, and
-    of their distinct words as many as fit ``SAMPLE_CHARS`` characters. Rows
-    without text or language are left out.
+    The sample is up to ``SAMPLE_ROWS`` texts per language, the same ones on every
+    run, and of their distinct words as many as fit ``SAMPLE_CHARS`` characters.
+    Texts of any length are drawn; of one over ``SAMPLE_ROW_CHARS`` characters,
+    excerpts of that length in total are read. Rows without text or language are
+    left out.
     """
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).where(
-        F.col("lang").isNotNull() & (F.length("text") > 0) & (F.length("text") <= SAMPLE_ROW_CHARS))
+        F.col("lang").isNotNull() & (F.length("text") > 0))
     order = Window.partitionBy("lang").orderBy("draw")
     chosen = (rows.select("lang", F.xxhash64("text").alias("draw")).distinct()
               .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_ROWS).select("lang", "draw"))
-    texts = rows.withColumn("draw", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
+    texts = (rows.withColumn("draw", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "draw"])
+             .select("lang", "draw", _excerpts(F.col("text")).alias("text")).dropDuplicates(["lang", "draw"]))
     words: dict[str, Counter] = {}
     for lang, text in texts.select("lang", "text").toLocalIterator():
         words.setdefault(lang, Counter()).update(_WORD.findall(text.lower()))
