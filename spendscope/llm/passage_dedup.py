@@ -3,7 +3,8 @@
 Texts are cut into units at line ends and sentence ends, so a passage is found
 wherever it stands in a line. Units are normalised and hashed, equal digests are
 grouped over all documents, and each group keeps its first occurrence. Repeated
-units that follow each other form a passage; passages long enough are cut out.
+units that follow each other form a passage, which is followed word by word into the
+sentences around it; passages long enough are cut out.
 """
 
 from __future__ import annotations
@@ -20,7 +21,11 @@ from spendscope.llm.columns import others, unused
 from spendscope.llm.storage import stored
 
 PASSAGE_WORDS = 20
+EDGE_WORDS = 200
 _UNIT = re.compile(r"[^\n.!?]*(?:[.!?]+\s*|\n\s*|$)")
+_WORD = re.compile(r"\S+")
+_EDGES = pa.schema([("digest", pa.int64()), ("first_key", pa.int64()), ("first_unit", pa.int32()), ("first_in", pa.string()),
+                    ("before", pa.string()), ("after", pa.string())])
 _RESULT = pa.struct([("text", pa.string()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("past", pa.int64()), ("first_in", pa.string())])))])
 
 
@@ -43,19 +48,53 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    pa.array([n for _, n, _ in found], pa.int32())], ["digest", "doc_key", "doc", "unit"])
 
 
-def cut(text: str, repeated: dict[int, str], least: int) -> tuple[str, list[dict]]:
-    """The text without passages of ``least`` or more repeated words, and where these were."""
+def _edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words next to each wanted unit, up to ``EDGE_WORDS`` of the unit before and of the one after it."""
+    for batch in batches:
+        for at in range(0, len(batch), 1000):
+            rows = []
+            for row in batch.slice(at, 1000).to_pylist():
+                found = [words for _, _, words in units(row["text"])]
+                rows += [{"digest": u["digest"], "first_key": row["doc_key"], "first_unit": u["unit"], "first_in": row["name"],
+                          "before": " ".join(next((w for w in reversed(found[max(0, u["unit"] - 3) : u["unit"]]) if w), [])[-EDGE_WORDS:]),
+                          "after": " ".join(next((w for w in found[u["unit"] + 1 : u["unit"] + 4] if w), [])[:EDGE_WORDS])} for u in row["wanted"]]
+            yield pa.RecordBatch.from_pylist(rows, _EDGES)
+
+
+def _common(mine: list[re.Match], theirs: list[str]) -> int:
+    """With how many equal words both begin."""
+    return next((k for k, (a, b) in enumerate(zip(mine, theirs, strict=False)) if a.group().lower() != b), min(len(mine), len(theirs)))
+
+
+def cut(text: str, repeated: dict[int, dict], least: int) -> tuple[str, list[dict]]:
+    """The text without passages of ``least`` or more repeated words, and where these were.
+
+    ``repeated`` has the words ``before`` and ``after`` each repeated unit where it is kept.
+    """
     removed, kept, at = [], [], 0
-    run: tuple[int, int, int, str] | None = None
+    run: tuple[int, int, int, dict, dict] | None = None
     for n, (start, end, words) in enumerate([*units(text), (len(text), len(text), ["end"])]):
         if n in repeated or (run and not words):
-            first = run or (start, start, 0, repeated[n])
-            run = first[0], end, first[2] + len(words), first[3]
+            first = run or (start, start, 0, repeated[n], repeated[n])
+            run = first[0], end, first[2] + len(words), first[3], repeated.get(n, first[4])
             continue
-        if run and run[2] >= least:
-            kept.append(text[at : run[0]])
-            at = run[1]
-            removed.append({"start": run[0], "past": run[1], "first_in": run[3]})
+        if run:
+            begin, past, whole, first, last = run
+            before, after = first["before"].split(" ")[::-1], last["after"].split(" ")
+            left = [*_WORD.finditer(text, max(at, begin - 2 * len(first["before"]) - 1), begin)][::-1]
+            right = [*_WORD.finditer(text, past, past + 2 * len(last["after"]) + 1)]
+            n_left, n_right = _common(left, before), _common(right, after)
+            if whole + n_left + n_right >= least:
+                # Sentences stay whole if the passage is long enough without their few words.
+                if n_left and (whole < least or n_left >= least):
+                    begin = left[n_left - 1].start()
+                if n_right and (whole < least or n_right >= least):
+                    past = right[n_right].start() if n_right < len(right) else right[n_right - 1].end()
+                begin, past = max(at, begin), max(at, past)
+                kept.append(text[at:begin])
+                at = past
+                if past > begin:
+                    removed.append({"start": begin, "past": past, "first_in": first["first_in"] or ""})
         run = None
     return "".join([*kept, text[at:]]), removed
 
@@ -66,7 +105,10 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS,
     Documents rank by id (nulls first), occurrences in one document by position.
     ``removed`` lists each cut passage: ``start`` and ``past`` in characters of the
     original text, and ``first_in``, the id of a document that keeps its beginning.
-    Case and white space don't matter. Passages under ``least_words`` words stay.
+    Case and white space don't matter. Passages under ``least_words`` words stay. A
+    passage is found by a whole sentence or line in it; parts of the sentences around
+    count as well, and are cut if the passage is too short without them or they are as
+    long themselves.
 
     Null texts stay null, texts without repeats stay as they are, and a text that is
     repeated as a whole becomes empty. Rows with equal id and text count as one
@@ -80,15 +122,19 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS,
     found = read.mapInArrow(_digests, f"digest long, doc_key long, doc {kind}, unit int")
     place = F.struct("doc", "doc_key", "unit")
     first = stored(found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"), "repeated-units")
-    repeats = (found.join(first, "digest").where(place != F.col("first"))
-               .groupBy("doc_key").agg(F.collect_set(F.struct("unit", F.col("first.doc").cast("string").alias("first_in"))).alias(found_units)))
+    wanted = first.groupBy(F.col("first.doc_key").alias("doc_key")).agg(F.collect_list(F.struct("digest", "first.unit")).alias("wanted"))
+    edges = read.join(wanted, "doc_key").select("doc_key", F.col("doc").cast("string").alias("name"), "text", "wanted").mapInArrow(
+        _edges, "digest long, first_key long, first_unit int, first_in string, before string, after string")
+    known = stored(edges.groupBy("digest").agg(F.min(F.struct("first_key", "first_unit", "first_in", "before", "after")).alias("k")).select("digest", "k.*"), "kept-units")
+    repeats = (found.join(known, "digest").where((F.col("doc_key") != F.col("first_key")) | (F.col("unit") != F.col("first_unit")))
+               .groupBy("doc_key").agg(F.collect_set(F.struct("unit", "first_in", "before", "after")).alias(found_units)))
 
     @F.arrow_udf("text string, removed array<struct<start:long,past:long,first_in:string>>")
     def clean(texts: pa.Array, repeated: pa.Array) -> pa.Array:
         out = []
         for text, places in zip(texts, repeated, strict=True):
             text, places = text.as_py(), places.as_py()
-            left, removed = cut(text, {p["unit"]: p["first_in"] or "" for p in places}, least_words) if text and places else (text, [])
+            left, removed = cut(text, {p["unit"]: p for p in places}, least_words) if text and places else (text, [])
             out.append({"text": left, "removed": removed})
         return pa.array(out, _RESULT)
 
