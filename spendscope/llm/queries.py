@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.llm.contamination import contaminated, find_benchmark_passages
 from spendscope.llm.language import language_of, learn
 from spendscope.llm.licenses import scan_licenses
+from spendscope.llm.manifest import folded, merkle_manifest, row_digest, siblings
 from spendscope.llm.mixing import mix_sources
 from spendscope.llm.page_text import main_text
 from spendscope.llm.passage_dedup import remove_repeated_passages
 from spendscope.llm.secret_ledger import listed, of_kind, scan_versions
 from spendscope.llm.shingle_join import join_similar
+from spendscope.llm.source_audit import source_divergence
+from spendscope.llm.vector_dedup import near_duplicates
 from spendscope.llm.vector_search import largest_products
 from spendscope.llm.warc import captures, write_captures
 from spendscope.session import work_folder
@@ -89,3 +92,26 @@ def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     found = main_text(_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the words that mark each source out."""
+    return source_divergence(_table(spark, folder, "documents").select("text", "lang", "source"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle manifest of all documents, checked after every seventh document or so is tampered with."""
+    def digest(n_chars: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    touched = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = _table(spark, folder, "documents").select(
+        "doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), F.when(touched, digest(F.col("n_chars") + 1)).alias("tampered"))
+    found = merkle_manifest(leaves).withColumn("folded_root", folded(F.coalesce("tampered", "leaf"), F.col("witness")))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings(F.col("witness")), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors that are linked by cosines of 0.9 or more."""
+    return near_duplicates(_table(spark, folder, "embeddings").select("vec_id", "embedding"), least=0.9).drop("embedding")
