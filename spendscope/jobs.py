@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.plans import changes, clean, marts, measures, prices, profile, reports, rules, run, slices
+from spendscope.plans import changes, clean, contexts, marts, measures, prices, profile, reports, rules, run, slices
 from spendscope.plans.marts import with_category
 from spendscope.plans.refresh import DeliveryRefresh, Refresh
 from spendscope.plans.runner import daily_run, rule_violations, run_values
@@ -280,7 +280,16 @@ def measures_in_context(spark: SparkSession, folder: str) -> DataFrame:
     """All measures by category, state and year, with every subtotal."""
     r = stored_refresh(spark, folder)
     st = measures.star(r.fato_item_compra, items=r.dim_item).withColumn("ano", F.year("data").cast("long"))
-    return measures.measures_in_context(st, by=["categoria", "sigla_uf", "ano"], subtotals=True)
+    return contexts.measures_in_context(st, by=["categoria", "sigla_uf", "ano"], subtotals=True)
+
+
+def relative_measures_in_context(spark: SparkSession, folder: str) -> DataFrame:
+    """How small suppliers stood among all suppliers in each month of 2025, per category and over all."""
+    r = stored_refresh(spark, folder)
+    st = measures.star(r.fato_item_compra, r.dim_item, r.dim_fornecedor, times=r.dim_tempo).withColumn("ano", F.year("data"))
+    return contexts.measures_in_context(
+        st, contexts.RELATIVE_MEASURES, by=["inicio_do_mes", "categoria", "documento"],
+        where={"porte": F.col("porte") == "ME", "ano": F.col("ano") == 2025}, subtotals=["categoria"])
 
 
 # -- prices and deliveries ---------------------------------------------------

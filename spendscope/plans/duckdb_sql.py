@@ -453,9 +453,10 @@ a AS (SELECT categoria, sk_fornecedor,
 r AS (SELECT categoria, sk_fornecedor, gasto,
         gasto / sum(gasto) OVER (PARTITION BY categoria) AS participacao,
         dense_rank() OVER (PARTITION BY categoria ORDER BY gasto DESC NULLS LAST) AS posicao,
-        sum(gasto) OVER (PARTITION BY categoria ORDER BY gasto DESC NULLS LAST
-                         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-          / sum(gasto) OVER (PARTITION BY categoria) AS participacao_acumulada
+        CASE WHEN gasto IS NOT NULL THEN
+          sum(gasto) OVER (PARTITION BY categoria ORDER BY gasto DESC NULLS LAST
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+          / sum(gasto) OVER (PARTITION BY categoria) END AS participacao_acumulada
       FROM a)
 SELECT *, CASE WHEN participacao_acumulada - participacao < 0.80 THEN 'A'
                WHEN participacao_acumulada - participacao < 0.95 THEN 'B' ELSE 'C' END AS classe_abc
@@ -588,9 +589,10 @@ a AS (SELECT documento, nome, CAST(sum(CAST(valor_total AS DECIMAL(38, 12))) AS
 r AS (SELECT documento, nome, gasto, gasto / sum(gasto) OVER () AS participacao,
         dense_rank() OVER (ORDER BY gasto DESC NULLS LAST) AS posicao,
         rank() OVER (ORDER BY gasto DESC NULLS LAST) AS corte,
-        sum(gasto) OVER (ORDER BY gasto DESC NULLS LAST
-                         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-          / sum(gasto) OVER () AS participacao_acumulada
+        CASE WHEN gasto IS NOT NULL THEN
+          sum(gasto) OVER (ORDER BY gasto DESC NULLS LAST
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+          / sum(gasto) OVER () END AS participacao_acumulada
       FROM a)
 SELECT documento, nome, posicao, gasto, participacao, participacao_acumulada,
   CASE WHEN participacao_acumulada - participacao < 0.80 THEN 'A'
@@ -709,9 +711,10 @@ a AS (SELECT sk_orgao, sk_fornecedor,
 r AS (SELECT sk_orgao, sk_fornecedor, gasto,
         gasto / sum(gasto) OVER (PARTITION BY sk_orgao) AS participacao,
         dense_rank() OVER (PARTITION BY sk_orgao ORDER BY gasto DESC NULLS LAST) AS posicao,
-        sum(gasto) OVER (PARTITION BY sk_orgao ORDER BY gasto DESC NULLS LAST
-                         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-          / sum(gasto) OVER (PARTITION BY sk_orgao) AS participacao_acumulada
+        CASE WHEN gasto IS NOT NULL THEN
+          sum(gasto) OVER (PARTITION BY sk_orgao ORDER BY gasto DESC NULLS LAST
+                           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+          / sum(gasto) OVER (PARTITION BY sk_orgao) END AS participacao_acumulada
       FROM a)
 SELECT *, CASE WHEN participacao_acumulada - participacao < 0.80 THEN 'A'
                WHEN participacao_acumulada - participacao < 0.95 THEN 'B' ELSE 'C' END AS classe_abc
@@ -733,6 +736,32 @@ SELECT m.categoria, m.sigla_uf, m.ano, gasto, itens, fornecedores, orgaos, gasto
 FROM m LEFT JOIN h ON m.categoria IS NOT DISTINCT FROM h.categoria AND m.sigla_uf IS NOT DISTINCT FROM h.sigla_uf
   AND m.ano IS NOT DISTINCT FROM h.ano"""
 
+# Suppliers of size ME in 2025, by month and category and by month alone.
+RELATIVE_MEASURES_IN_CONTEXT_SQL = f"""WITH {_CHAIN}, {_STAR},
+p AS (SELECT t.*, porte FROM star t JOIN dim_supplier USING (sk_fornecedor)),
+a AS (SELECT inicio_do_mes, categoria, grouping(categoria) AS nivel, documento, porte,
+        CAST(sum(CAST(valor_total AS DECIMAL(38, 12))) AS DOUBLE) AS gasto
+      FROM p GROUP BY GROUPING SETS ((inicio_do_mes, categoria, documento, porte), (inicio_do_mes, documento, porte))),
+b AS (SELECT inicio_do_mes, categoria, grouping(categoria) AS nivel, documento,
+        min(preco_p25) FILTER (WHERE comparavel) AS preco_p25, min(preco_p75) FILTER (WHERE comparavel) AS preco_p75,
+        min(valor_unitario) FILTER (WHERE comparavel) AS menor_preco, max(valor_unitario) FILTER (WHERE comparavel) AS maior_preco
+      FROM p GROUP BY GROUPING SETS ((inicio_do_mes, categoria, documento), (inicio_do_mes, documento))),
+r AS (SELECT *, gasto / sum(gasto) OVER w AS participacao,
+        dense_rank() OVER (w ORDER BY gasto DESC NULLS LAST) AS posicao,
+        CASE WHEN gasto IS NOT NULL THEN sum(gasto) OVER (w ORDER BY gasto DESC NULLS LAST RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+          / sum(gasto) OVER w END AS participacao_acumulada
+      FROM a WINDOW w AS (PARTITION BY inicio_do_mes, nivel, categoria)),
+y AS (SELECT r.*, (SELECT sum(x.gasto) FROM a x WHERE x.documento = r.documento AND x.nivel = r.nivel
+          AND x.categoria IS NOT DISTINCT FROM r.categoria AND x.inicio_do_mes = r.inicio_do_mes - INTERVAL 1 MONTH) AS gasto_mes_anterior,
+        (SELECT sum(x.gasto) FROM a x WHERE x.documento = r.documento AND x.nivel = r.nivel AND x.categoria IS NOT DISTINCT FROM r.categoria
+          AND year(x.inicio_do_mes) = year(r.inicio_do_mes) AND x.inicio_do_mes <= r.inicio_do_mes) AS gasto_acumulado_ano
+      FROM r WHERE porte = 'ME' AND year(inicio_do_mes) = 2025)
+SELECT y.inicio_do_mes, y.categoria, y.documento, participacao, posicao, participacao_acumulada,
+  CASE WHEN participacao_acumulada - participacao < 0.80 THEN 'A' WHEN participacao_acumulada - participacao < 0.95 THEN 'B' ELSE 'C' END AS classe_abc,
+  gasto_mes_anterior, (gasto - gasto_mes_anterior) / nullif(gasto_mes_anterior, 0) AS variacao, gasto_acumulado_ano,
+  preco_p25, preco_p75, menor_preco, maior_preco, preco_p75 / nullif(preco_p25, 0) AS dispersao
+FROM y JOIN b ON y.inicio_do_mes = b.inicio_do_mes AND y.nivel = b.nivel AND y.documento = b.documento AND y.categoria IS NOT DISTINCT FROM b.categoria"""
+
 BASE_UNIT_PRICES_SQL = f"""WITH {_CHAIN},
 u AS (SELECT *, string_split(unidade_medida, ' ') AS w FROM v0),
 n AS (SELECT *, w[-1] AS medida, CASE WHEN len(w) = 1 THEN 1.0

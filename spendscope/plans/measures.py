@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.ratios import abc_class, safe_ratio
-from spendscope.operators.quantiles import group_quantiles, quantiles_from_counts, value_counts
+from spendscope.operators.quantiles import group_quantiles
 from spendscope.operators.ranking import global_rank, running_sum
 from spendscope.plans.marts import EXACT_MONEY, excess_cost
 from spendscope.session import cut_lineage
@@ -27,7 +27,7 @@ def star(fact: DataFrame, items: DataFrame | None = None, suppliers: DataFrame |
     if items is not None:
         fact = fact.join(items.select("sk_item", "codigo_item", "categoria", "nome_padrao"), "sk_item", "left")
     if suppliers is not None:
-        fact = fact.join(suppliers.select("sk_fornecedor", "documento", "nome"), "sk_fornecedor", "left")
+        fact = fact.join(suppliers.select("sk_fornecedor", "documento", "nome", "porte"), "sk_fornecedor", "left")
     if agencies is not None:
         fact = fact.join(agencies.select("sk_orgao", "nome_orgao"), "sk_orgao", "left")
     if times is not None:
@@ -40,20 +40,22 @@ def filter_category(df: DataFrame, categoria: str | None) -> DataFrame:
     return df if categoria is None else df.filter(F.col("categoria") == F.lit(categoria))
 
 
-def _blank_count(c: Column) -> Column:
+def non_zero(c: Column) -> Column:
+    """A count, NULL (a blank cell) if it is 0."""
     return F.when(c != 0, c)
 
 
-def _comparable() -> Column:
+def is_comparable() -> Column:
+    """Whether a purchase takes part in price comparisons."""
     return F.coalesce(F.col("comparavel"), F.lit(False))
 
 
 def _above_p75() -> Column:
-    return _comparable() & (F.col("valor_unitario") > F.col("preco_p75"))
+    return is_comparable() & (F.col("valor_unitario") > F.col("preco_p75"))
 
 
 def _homogeneous() -> Column:
-    return _comparable() & F.coalesce(F.col("preco_homogeneo"), F.lit(False))
+    return is_comparable() & F.coalesce(F.col("preco_homogeneo"), F.lit(False))
 
 
 def measure_exprs() -> dict[str, Column]:
@@ -61,17 +63,17 @@ def measure_exprs() -> dict[str, Column]:
     v = F.col("valor_total")
     return {
         "gasto": F.sum(v),
-        "itens": _blank_count(F.count(F.lit(1))),
-        "fornecedores": _blank_count(F.countDistinct("sk_fornecedor")),
-        "orgaos": _blank_count(F.countDistinct("sk_orgao")),
-        "compras_comparaveis": _blank_count(F.count_if(_comparable())),
-        "gasto_comparavel": F.sum(F.when(_comparable(), v)),
-        "compras_acima_p75": _blank_count(F.count_if(_above_p75())),
+        "itens": non_zero(F.count(F.lit(1))),
+        "fornecedores": non_zero(F.countDistinct("sk_fornecedor")),
+        "orgaos": non_zero(F.countDistinct("sk_orgao")),
+        "compras_comparaveis": non_zero(F.count_if(is_comparable())),
+        "gasto_comparavel": F.sum(F.when(is_comparable(), v)),
+        "compras_acima_p75": non_zero(F.count_if(_above_p75())),
         "gasto_acima_p75": F.sum(F.when(_above_p75(), v)),
-        "itens_preco_suspeito": _blank_count(
+        "itens_preco_suspeito": non_zero(
             F.count_if(F.coalesce(F.col("preco_suspeito"), F.lit(False)))),
-        "economia_teto": F.sum(F.when(_comparable(), excess_cost("valor_unitario", "preco_mediano"))),
-        "economia_conservadora": F.sum(F.when(_comparable(),
+        "economia_teto": F.sum(F.when(is_comparable(), excess_cost("valor_unitario", "preco_mediano"))),
+        "economia_conservadora": F.sum(F.when(is_comparable(),
                                               excess_cost("valor_unitario", "preco_p75"))),
         "economia_defensavel": F.sum(F.when(_homogeneous(),
                                             excess_cost("valor_unitario", "preco_p75"))),
@@ -115,53 +117,12 @@ def measures_by_category(st: DataFrame) -> DataFrame:
         "gasto_homogeneo", "pct_defensavel", "agio_medio_p75")
 
 
-# Measures of any context, in the order they are shown.
-CONTEXT_MEASURES = [
-    "gasto", "itens", "fornecedores", "orgaos", "ticket_medio", "hhi", "compras_comparaveis", "gasto_comparavel",
-    "compras_acima_p75", "gasto_acima_p75", "itens_preco_suspeito", "economia_teto", "economia_conservadora",
-    "economia_defensavel", "gasto_homogeneo", "pct_defensavel", "agio_medio_p75", "preco_mediano",
-]
-
-
-def _contexts(rows: DataFrame, by: Sequence[str], subtotals: bool) -> DataFrame:
-    """``rows`` once per context they count in, which is the struct ``_ctx`` of level and keys."""
-    levels = range(2 ** len(by)) if subtotals else [0]
-    keys = [F.struct(F.lit(level).alias("nivel"),
-                     *[(F.lit(None).cast(rows.schema[c].dataType) if level >> i & 1 else F.col(c)).alias(c) for i, c in enumerate(by)])
-            for level in levels]
-    return rows.withColumn("_ctx", F.explode(F.array(*keys))).drop(*by)
-
-
-def measures_in_context(st: DataFrame, names: Sequence[str] = CONTEXT_MEASURES, by: Sequence[str] = (),
-                        where: Column | None = None, subtotals: bool = False) -> DataFrame:
-    """The named measures of the rows that pass ``where``, per combination of ``by``.
-
-    ``subtotals`` adds a row for every choice of ``by`` columns to sum over; those columns
-    are NULL there.  Distinct counts, concentration and medians are evaluated on the rows of
-    each context.  Rows are first reduced to one per (``by``, supplier, agency), and to
-    distinct prices, so that only these few are repeated for the subtotals.
-    """
-    by = list(by)
-    rows = st if where is None else st.where(where)
-    distinct = {"fornecedores": "sk_fornecedor", "orgaos": "sk_orgao"}
-    additive = [n for n in measure_exprs() if n not in distinct]
-    parts = _contexts(rows.groupBy(*by, *distinct.values()).agg(*base_measures(additive)), by, subtotals)
-    out = with_ratios(parts.groupBy("_ctx").agg(
-        *[F.sum(n).alias(n) for n in additive], *[_blank_count(F.countDistinct(key)).alias(n) for n, key in distinct.items()]))
-    if "hhi" in names:
-        out = out.join(hhi(parts.withColumnRenamed("gasto", "valor_total"), ["_ctx"]), "_ctx", "left")
-    if "preco_mediano" in names:
-        prices = _contexts(value_counts(rows.where(_comparable()), by, "valor_unitario"), by, subtotals)
-        counts = prices.groupBy("_ctx", "valor_unitario").agg(F.sum("_q_c").alias("_q_c"))
-        out = out.join(quantiles_from_counts(counts, ["_ctx"], "valor_unitario", {"preco_mediano": 0.5}, "_n"), "_ctx", "left")
-    return out.select(*[F.col("_ctx")[c].alias(c) for c in by], *names)
-
-
 def supplier_ranking(st: DataFrame, by: Sequence[str], supplier_keys: Sequence[str]) -> DataFrame:
     """Share, dense position, cumulative share with ties and ABC class of suppliers.
 
     Ranks run per context ``by``; suppliers with equal spend share the dense
-    position and the cumulative share (which includes all of them).
+    position and the cumulative share (which includes all of them).  A supplier
+    whose spend is unknown comes last and has no share.
     """
     by = list(by)
     # One row per (context, supplier): small next to the lines, and read by
@@ -179,7 +140,7 @@ def supplier_ranking(st: DataFrame, by: Sequence[str], supplier_keys: Sequence[s
                          peers=True)
     out = (ranked.join(total, by) if by else ranked.crossJoin(total))
     out = (out.withColumn("participacao", F.try_divide("gasto", "_total"))
-              .withColumn("participacao_acumulada", F.try_divide("_acc", "_total")))
+              .withColumn("participacao_acumulada", F.when(F.col("gasto").isNotNull(), F.try_divide("_acc", "_total"))))
     return out.withColumn("classe_abc", abc_class(F.col("participacao_acumulada"),
                                                   F.col("participacao"))).drop("_total", "_acc")
 
@@ -193,7 +154,7 @@ def measure_supplier_ranking(st: DataFrame) -> DataFrame:
 
 def measure_price_by_group(st: DataFrame) -> DataFrame:
     """Price measures per comparison group over comparable rows, with the median paid."""
-    comp = st.filter(_comparable())
+    comp = st.filter(is_comparable())
     agg = comp.groupBy(*GROUP_KEYS).agg(
         F.min("preco_p25").alias("preco_p25"), F.min("preco_p75").alias("preco_p75"),
         F.min("valor_unitario").alias("menor_preco"), F.max("valor_unitario").alias("maior_preco"))

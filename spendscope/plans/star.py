@@ -17,6 +17,15 @@ NOT_INFORMED = "Não informado"
 # Name shown for every person supplier.
 PERSON_NAME = "Pessoa física"
 
+# What the date dimension says of each day (``data``).
+DATE_ATTRIBUTES = {
+    "ano": "CAST(year(data) AS BIGINT)",
+    "trimestre": "CAST(quarter(data) AS BIGINT)",
+    "mes": "CAST(month(data) AS BIGINT)",
+    "ano_mes": "date_format(data, 'yyyy-MM')",
+    "inicio_do_mes": "trunc(data, 'MM')",
+}
+
 FACT_COLUMNS = [
     "id_compra_item", "id_compra", "sk_item", "sk_fornecedor", "sk_orgao", "data", "sigla_uf",
     "modalidade", "unidade_medida", "quantidade", "valor_unitario", "valor_total",
@@ -96,13 +105,7 @@ def dim_time(valid: DataFrame) -> DataFrame:
     """Gap-free calendar from the first to the last award date of the valid lines."""
     span = valid.agg(F.min("data_resultado").alias("_first"), F.max("data_resultado").alias("_last"))
     days = span.select(F.explode(F.sequence("_first", "_last")).alias("data"))
-    return days.select(
-        "data",
-        F.year("data").cast("long").alias("ano"),
-        F.quarter("data").cast("long").alias("trimestre"),
-        F.month("data").cast("long").alias("mes"),
-        F.date_format("data", "yyyy-MM").alias("ano_mes"),
-        F.trunc("data", "MM").alias("inicio_do_mes"))
+    return days.select("data", *[F.expr(x).alias(name) for name, x in DATE_ATTRIBUTES.items()])
 
 
 def fact_item_purchase(valid: DataFrame, items: DataFrame, documents: DataFrame,
