@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.plans import changes, clean, contexts, marts, measures, prices, profile, reports, rules, run, slices
+from spendscope.plans import changes, clean, contexts, marts, measures, prices, profile, reports, run, runner, slices
 from spendscope.plans.marts import with_category
 from spendscope.plans.refresh import DeliveryRefresh, Refresh
-from spendscope.plans.runner import daily_run, rule_violations, run_values
+from spendscope.plans.runner import daily_run, rule_results, run_values
 from spendscope.session import work_folder
 from spendscope.sources.tables import read_stored, read_table, source_version, write_table
 from spendscope.streaming.lines import ingest_lines, latest_lines
@@ -322,61 +322,74 @@ def explain_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- rules -----------------------------------------------------------------
 
+def _violations(spark: SparkSession, folder: str, rule: str) -> DataFrame:
+    r = stored_refresh(spark, folder)
+    return runner.rule_violations(r.tables(), r.sources.contratacao_item)[rule]
+
+
 def rule_fact_unique_key(spark: SparkSession, folder: str) -> DataFrame:
-    return rule_violations(stored_refresh(spark, folder))["fact_unique_key"]
+    return _violations(spark, folder, "fact_unique_key")
 
 
 def rule_fact_dims_present(spark: SparkSession, folder: str) -> DataFrame:
-    return rule_violations(stored_refresh(spark, folder))["fact_dims_present"]
+    return _violations(spark, folder, "fact_dims_present")
 
 
 def rule_fact_positive(spark: SparkSession, folder: str) -> DataFrame:
-    return rule_violations(stored_refresh(spark, folder))["fact_positive"]
+    return _violations(spark, folder, "fact_positive")
 
 
 def rule_fact_total_eq_price_qty(spark: SparkSession, folder: str) -> DataFrame:
-    return rule_violations(stored_refresh(spark, folder))["fact_total_eq_price_qty"]
+    return _violations(spark, folder, "fact_total_eq_price_qty")
 
 
 def rule_fact_total_matches_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return rule_violations(stored_refresh(spark, folder))["fact_total_matches_clean"]
+    return _violations(spark, folder, "fact_total_matches_clean")
 
 
 def rule_dim_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return rule_violations(stored_refresh(spark, folder))["dim_unique_keys"]
+    return _violations(spark, folder, "dim_unique_keys")
 
 
 def rule_supplier_cnpj_valid(spark: SparkSession, folder: str) -> DataFrame:
-    return rule_violations(stored_refresh(spark, folder))["supplier_cnpj_valid"]
+    return _violations(spark, folder, "supplier_cnpj_valid")
 
 
 def rule_person_masked(spark: SparkSession, folder: str) -> DataFrame:
-    return rule_violations(stored_refresh(spark, folder))["person_masked"]
+    return _violations(spark, folder, "person_masked")
 
 
 def rule_reference_coherent(spark: SparkSession, folder: str) -> DataFrame:
-    return rule_violations(stored_refresh(spark, folder))["reference_coherent"]
+    return _violations(spark, folder, "reference_coherent")
 
 
 def rule_savings_coherent(spark: SparkSession, folder: str) -> DataFrame:
-    return rule_violations(stored_refresh(spark, folder))["savings_coherent"]
+    return _violations(spark, folder, "savings_coherent")
 
 
 def rule_shares_sum_to_one(spark: SparkSession, folder: str) -> DataFrame:
-    return rule_violations(stored_refresh(spark, folder))["shares_sum_to_one"]
+    return _violations(spark, folder, "shares_sum_to_one")
 
 
 def rule_funnel_closes(spark: SparkSession, folder: str) -> DataFrame:
-    return rule_violations(stored_refresh(spark, folder))["funnel_closes"]
+    return _violations(spark, folder, "funnel_closes")
 
 
 def rule_slice_equals_source(spark: SparkSession, folder: str) -> DataFrame:
-    return rule_violations(stored_refresh(spark, folder))["slice_equals_source"]
+    return _violations(spark, folder, "slice_equals_source")
 
 
 def rule_runner(spark: SparkSession, folder: str) -> DataFrame:
     """Violations, a sample of up to five and the verdict of all thirteen rules."""
-    return rules.run_rules(rule_violations(stored_refresh(spark, folder)))
+    return rule_results(stored_refresh(spark, folder))
+
+
+def check_finished_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The rules on the tables of a finished run, after the source has received a delivery of new lines."""
+    r = stored_refresh(spark, folder)
+    r.tables()
+    lines = r.sources.contratacao_item.unionByName(read_table(spark, folder, "contratacao_item_entrega"))
+    return runner.check_finished_run(r.store, lines)
 
 
 # -- run checks --------------------------------------------------------------
@@ -412,7 +425,7 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row: rules failed, values compared, drifts and acceptance."""
     r = stored_refresh(spark, folder)
     reference, current = run_values(r)
-    return run.run_summary(rules.run_rules(rule_violations(r)), run.drift(reference, current),
+    return run.run_summary(rule_results(r), run.drift(reference, current),
                            reference, current)
 
 

@@ -9,17 +9,22 @@ the totals of the buckets before it in the same partition; that totals table
 has one row per partition and occupied bucket.  Equal values always share a
 bucket, so ties are resolved inside one task, and recomputing a lost task
 gives the same answer.
+
+Surrogate keys need no buckets: unique values are split into even ranges by a
+sample of them, however they are spelt, and the ranges are stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendscope.operators.quantiles import value_bucket
+from spendscope.session import cut_lineage
 
 # Characters of a string key that define its bucket.
 PREFIX_CHARS = 4
@@ -48,90 +53,98 @@ def _order(col: str, ascending: bool) -> Column:
     return F.col(col).asc_nulls_first() if ascending else F.col(col).desc_nulls_last()
 
 
-def _offsets(sizes: DataFrame, partition_by: Sequence[str], ascending: bool,
-             cols: dict[str, str], keep_null: Sequence[str] = ()) -> DataFrame:
-    base = Window.partitionBy(*partition_by) if partition_by else Window
-    earlier = base.orderBy(_order("_rk_b", ascending)).rowsBetween(Window.unboundedPreceding, -1)
+class Total(NamedTuple):
+    """Running sum of ``value`` over rows up to each one.
 
-    def total(src: str) -> Column:
-        s = F.sum(src).over(earlier)
-        return s if src in keep_null else F.coalesce(s, F.lit(0))
+    With ``peers`` all rows with equal order values share the total that includes every one
+    of them (a RANGE frame); else ``tiebreak`` orders them and each gets its own (a ROWS frame).
+    """
 
-    return sizes.select(*[F.col(p).alias(f"_rk_op{i}") for i, p in enumerate(partition_by)],
-                        F.col("_rk_b").alias("_rk_ob"),
-                        *[total(src).alias(dst) for src, dst in cols.items()])
+    value: str
+    peers: bool = False
+    tiebreak: tuple[Column, ...] = ()
 
 
-def _join_offsets(rows: DataFrame, offsets: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    cond = F.col("_rk_b").eqNullSafe(F.col("_rk_ob"))
-    for i, p in enumerate(partition_by):
-        cond = cond & F.col(p).eqNullSafe(F.col(f"_rk_op{i}"))
-    return rows.join(offsets, cond).drop(
-        "_rk_ob", *[f"_rk_op{i}" for i in range(len(partition_by))])
+def in_order(df: DataFrame, col: str, outs: Mapping[str, str | Total], partition_by: Sequence[str] = (),
+             ascending: bool = True) -> DataFrame:
+    """Add positions and running sums of the rows ordered by ``col`` within ``partition_by``.
 
+    ``outs`` names the columns to add, each ``'rank'`` (ties share, next skips), ``'dense_rank'``
+    (ties share, no gaps), ``'row_number'`` (for unique values) or a :class:`Total`; all of them
+    come from one pass over the rows.  Ascending puts NULL first, descending puts NULL last.
 
-def global_rank(df: DataFrame, col: str, out: str, ascending: bool = True,
-                method: str = "rank", partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add ``out`` = position of each row ordered by ``col`` within ``partition_by``.
-
-    ``method`` is ``'rank'`` (ties share, next skips), ``'dense_rank'`` (ties
-    share, no gaps) or ``'row_number'`` (for unique values).  Ascending puts
-    NULL first, descending puts NULL last.  Each row is numbered inside its
-    (partition, bucket) task and shifted by the row and distinct-value counts
-    of the earlier buckets; no row is ever matched back on its value, so a
-    value recomputed with a last-bit difference cannot lose its rank.  Tied
-    rows share one bucket and one task: rank aggregated entities (suppliers,
-    groups), not raw rows with one hot value.
+    No row is ever matched back on its value, so a value recomputed with a last-bit difference
+    cannot lose its place.  Tied rows share one bucket and one task: rank aggregated entities
+    (suppliers, groups), not raw rows with one hot value.
     """
-    if method not in ("rank", "dense_rank", "row_number"):
-        raise ValueError(f"unknown rank method {method!r}")
-    part = list(partition_by)
+    positions = {"rank": F.rank, "dense_rank": F.dense_rank, "row_number": F.row_number}
+    unknown = [x for x in outs.values() if not isinstance(x, Total) and x not in positions]
+    if unknown:
+        raise ValueError(f"unknown rank method {unknown[0]!r}")
+    part, order = list(partition_by), _order(col, ascending)
+    bucket = Window.partitionBy(*part, "_rk_b")
+    up_to = Window.unboundedPreceding
+
+    def within(what: str | Total) -> Column:
+        if not isinstance(what, Total):
+            return positions[what]().over(bucket.orderBy(order))
+        frame = bucket.orderBy(order).rangeBetween(up_to, 0) if what.peers else bucket.orderBy(order, *what.tiebreak).rowsBetween(up_to, 0)
+        return F.sum(what.value).over(frame)
+
+    def size(i: int, what: str | Total) -> Column:
+        return F.sum(what.value) if isinstance(what, Total) else F.max(f"_rk_{i}") if what == "dense_rank" else F.count("*")
+
     rows = df.withColumn("_rk_b", order_bucket(df, col))
-    within = Window.partitionBy(*part, "_rk_b").orderBy(_order(col, ascending))
-    local = {"rank": F.rank(), "dense_rank": F.dense_rank(), "row_number": F.row_number()}[method]
-    rows = rows.withColumn("_rk_local", local.over(within))
-    sizes = rows.groupBy(*part, "_rk_b").agg(
-        F.count(F.lit(1)).alias("_rk_size"),
-        (F.countDistinct(col) + F.max(F.col(col).isNull().cast("long"))).alias("_rk_distinct"))
-    offsets = _offsets(sizes, part, ascending, {"_rk_size": "_rk_off", "_rk_distinct": "_rk_doff"})
-    ranked = _join_offsets(rows, offsets, part)
-    shift = F.col("_rk_doff") if method == "dense_rank" else F.col("_rk_off")
-    return (ranked.withColumn(out, (shift + F.col("_rk_local")).cast("long"))
-                  .drop("_rk_b", "_rk_local", "_rk_off", "_rk_doff"))
+    rows = rows.withColumns({f"_rk_{i}": within(what) for i, what in enumerate(outs.values())})
+    sizes = rows.groupBy(*part, "_rk_b").agg(*[size(i, what).alias(f"_rk_size{i}") for i, what in enumerate(outs.values())])
+    earlier = (Window.partitionBy(*part) if part else Window).orderBy(_order("_rk_b", ascending)).rowsBetween(up_to, -1)
+    before = sizes.select(*[F.col(p).alias(f"_rk_p{i}") for i, p in enumerate(part)], F.col("_rk_b").alias("_rk_ob"),
+                          *[F.sum(f"_rk_size{i}").over(earlier).alias(f"_rk_before{i}") for i in range(len(outs))])
+    same = F.col("_rk_b").eqNullSafe(F.col("_rk_ob"))
+    for i, p in enumerate(part):
+        same = same & F.col(p).eqNullSafe(F.col(f"_rk_p{i}"))
 
+    def total(i: int, what: str | Total) -> Column:
+        here, prior = F.col(f"_rk_{i}"), F.col(f"_rk_before{i}")
+        both = F.coalesce(prior, F.lit(0)) + F.coalesce(here, F.lit(0))
+        # As in SQL, the sum over a frame with no non-NULL value is NULL.
+        return F.when(prior.isNotNull() | here.isNotNull(), both) if isinstance(what, Total) else both.cast("long")
 
-def dense_key(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Surrogate key 1..n in ascending binary order of the unique column ``col``.
+    kept = [F.col(c) for c in df.columns if c not in outs]
+    return rows.join(before, same).select(*kept, *[total(i, what).alias(name) for i, (name, what) in enumerate(outs.items())])
 
-    The same input always gives the same keys, so keys are stable across runs.
-    """
-    return global_rank(df, col, out, ascending=True, method="row_number")
+
+def global_rank(df: DataFrame, col: str, out: str, ascending: bool = True,
+                method: str = "rank", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add ``out`` = position of each row by ``col``; see :func:`in_order`."""
+    return in_order(df, col, {out: method}, partition_by, ascending)
 
 
 def running_sum(df: DataFrame, value: str, order_col: str, out: str,
                 partition_by: Sequence[str] = (), ascending: bool = True,
                 tiebreak: Sequence[Column] = (), peers: bool = False) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over rows up to this one in ``order_col`` order.
+    """Add ``out`` = sum of ``value`` over rows up to this one by ``order_col``; see :func:`in_order`."""
+    return in_order(df, order_col, {out: Total(value, peers, tuple(tiebreak))}, partition_by, ascending)
+
+
+def in_ranges(df: DataFrame, col: str) -> DataFrame:
+    """Rows ordered by ``col`` in stored ranges of about equal size.
+
+    ``_range`` numbers the ranges and ``_line`` the rows, in order but with gaps between ranges.
+    Spark draws the limits of the ranges from a sample of the values.  A second sample would
+    give other limits, so the ranges are stored before anything is counted.
+    """
+    ordered = df.repartitionByRange(F.col(col).asc_nulls_first()).sortWithinPartitions(F.col(col).asc_nulls_first())
+    return cut_lineage(ordered.withColumns({"_range": F.spark_partition_id(), "_line": F.monotonically_increasing_id()}))
 
-    With ``peers=False`` rows with equal ``order_col`` are ordered by
-    ``tiebreak`` and each gets its own running total (a ROWS frame); with
-    ``peers=True`` all rows with equal ``order_col`` share the total that
-    includes every one of them (a RANGE frame).  One row per input row.
+
+def dense_key(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Surrogate key 1..n in ascending binary order of the unique column ``col``.
+
+    The same input always gives the same keys, so keys are stable across runs.
     """
-    part = list(partition_by)
-    rows = df.withColumn("_rk_b", order_bucket(df, order_col))
-    w = Window.partitionBy(*part, "_rk_b")
-    order = _order(order_col, ascending)
-    frame = (w.orderBy(order).rangeBetween(Window.unboundedPreceding, 0) if peers
-             else w.orderBy(order, *tiebreak).rowsBetween(Window.unboundedPreceding, 0))
-    rows = rows.withColumn("_rk_run", F.sum(value).over(frame))
-    sizes = rows.groupBy(*part, "_rk_b").agg(F.sum(value).alias("_rk_total"))
-    offsets = _offsets(sizes, part, ascending, {"_rk_total": "_rk_prior"},
-                       keep_null=["_rk_total"])
-    # As in SQL, the sum over a frame with no non-NULL value is NULL.
-    prior, run = F.col("_rk_prior"), F.col("_rk_run")
-    acc = F.when(prior.isNull() & run.isNull(), F.lit(None)).otherwise(
-        F.coalesce(prior, F.lit(0)) + F.coalesce(run, F.lit(0)))
-    return (_join_offsets(rows, offsets, part)
-                .withColumn(out, acc)
-                .drop("_rk_b", "_rk_run", "_rk_prior"))
+    rows = in_ranges(df, col)
+    sizes = rows.groupBy("_range").agg(F.min("_line").alias("_first"), F.count("*").alias("_size"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select("_range", (F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return rows.join(shifts, "_range").select(*[c for c in df.columns if c != out], (F.col("_line") + F.col("_shift")).alias(out))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.ratios import abc_class, safe_ratio
 from spendscope.operators.quantiles import quantiles_from_counts, value_counts
-from spendscope.operators.ranking import running_sum
+from spendscope.operators.ranking import Total, in_order
 from spendscope.plans.marts import EXACT_MONEY
 from spendscope.plans.measures import base_measures, hhi, is_comparable, measure_exprs, non_zero, with_ratios
 from spendscope.plans.star import DATE_ATTRIBUTES
@@ -115,9 +115,7 @@ def _among_suppliers(spend: Spend, star: DataFrame, conditions: Mapping[str, Col
     amounts = (suppliers.select("_pool", "gasto", F.col("gasto").alias("_sum"), F.lit(1).alias("_place"))
                .unionByName(asked.select("_pool", "gasto", F.lit(None).cast("double").alias("_sum"), F.lit(0).alias("_place")))
                .groupBy("_pool", "gasto").agg(F.sum("_sum").alias("_sum"), F.max("_place").alias("_place")))
-    ranked = cut_lineage(amounts)
-    for column in ("_sum", "_place"):
-        ranked = running_sum(ranked, column, "gasto", f"{column}_up_to", ["_pool"], ascending=False)
+    ranked = in_order(cut_lineage(amounts), "gasto", {"_sum_up_to": Total("_sum"), "_place_up_to": Total("_place")}, ["_pool"], ascending=False)
     ranked = ranked.select(F.col("_pool").alias("_of"), F.col("gasto").alias("_amount"), "_sum_up_to", "_place_up_to")
 
     described = SUPPLIER_COLUMNS & {*grouping.by, *conditions}

@@ -8,11 +8,12 @@ plus one summary row per category and two small views over the marts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.functions.ratios import abc_class, safe_ratio
-from spendscope.operators.ranking import global_rank, running_sum
+from spendscope.operators.ranking import Total, global_rank, in_order
+from spendscope.session import cut_lineage
 
 # Decimal type for order-independent sums of money: 26 integer and 12 fractional digits.
 EXACT_MONEY = "decimal(38,12)"
@@ -37,7 +38,7 @@ ACT_FIRST_TOP = 5
 TOP_SHARE_SUPPLIERS = 10
 
 
-def excess_cost(price: str, reference: str) -> F.Column:
+def excess_cost(price: str, reference: str) -> Column:
     """Paid above ``reference``, times quantity; 0 when at or below it."""
     return F.greatest(F.col(price) - F.col(reference), F.lit(0.0)) * F.col("quantidade")
 
@@ -59,10 +60,10 @@ def mart_supplier_spend(fact: DataFrame, items: DataFrame) -> DataFrame:
            .agg(exact_sum(F.col("valor_total")).alias("gasto"),
                 F.count(F.lit(1)).alias("itens_comprados"),
                 F.countDistinct("sk_orgao").alias("orgaos_atendidos")))
+    agg = cut_lineage(agg)  # so that ranking it does not read the fact again
     totals = agg.groupBy("categoria").agg(F.sum("gasto").alias("_total"))
-    ranked = global_rank(agg, "gasto", "posicao", ascending=False, partition_by=["categoria"])
-    ranked = running_sum(ranked, "gasto", "gasto", "_acc", partition_by=["categoria"],
-                         ascending=False, tiebreak=[F.col("sk_fornecedor").asc()])
+    ranked = in_order(agg, "gasto", {"posicao": "rank", "_acc": Total("gasto", tiebreak=(F.col("sk_fornecedor").asc(),))},
+                      partition_by=["categoria"], ascending=False)
     out = (ranked.join(totals, "categoria")
                  .withColumn("posicao", F.col("posicao").cast("int"))
                  .withColumn("participacao", F.try_divide("gasto", "_total"))
@@ -104,6 +105,7 @@ def mart_item_savings(fact: DataFrame, items: DataFrame) -> DataFrame:
                     exact_sum(excess_cost("valor_unitario", "preco_mediano")).alias("economia_teto"),
                     exact_sum(excess_cost("valor_unitario", "preco_p75"))
                      .alias("economia_conservadora")))
+    agg = cut_lineage(agg)  # as in the supplier mart
     described = (agg.join(items.select("sk_item", "categoria", "nome_classe", "nome_padrao",
                                        "descricao_item"), "sk_item")
                     .withColumn("economia_conservadora_pct",

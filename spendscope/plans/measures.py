@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.ratios import abc_class, safe_ratio
 from spendscope.operators.quantiles import group_quantiles
-from spendscope.operators.ranking import global_rank, running_sum
+from spendscope.operators.ranking import Total, in_order
 from spendscope.plans.marts import EXACT_MONEY, excess_cost
 from spendscope.session import cut_lineage
 
@@ -126,18 +126,14 @@ def supplier_ranking(st: DataFrame, by: Sequence[str], supplier_keys: Sequence[s
     """
     by = list(by)
     # One row per (context, supplier): small next to the lines, and read by
-    # every ranking pass below, so it is stored once instead of recomputed.
+    # the ranking and the totals below, so it is stored once instead of recomputed.
     # Spend is summed exactly: a double sum depends on the order rows arrive in,
     # so suppliers with equal spend could fall apart and shift every position below.
     agg = cut_lineage(st.groupBy(*by, *supplier_keys).agg(
         F.sum(F.col("valor_total").cast(EXACT_MONEY)).cast("double").alias("gasto")))
     total = agg.groupBy(*by).agg(F.sum("gasto").alias("_total"))
-    ranked = global_rank(agg, "gasto", "posicao", ascending=False, method="dense_rank",
-                         partition_by=by)
-    ranked = global_rank(ranked, "gasto", "_cut_rank", ascending=False, method="rank",
-                         partition_by=by)
-    ranked = running_sum(ranked, "gasto", "gasto", "_acc", partition_by=by, ascending=False,
-                         peers=True)
+    ranked = in_order(agg, "gasto", {"posicao": "dense_rank", "_cut_rank": "rank", "_acc": Total("gasto", peers=True)},
+                      partition_by=by, ascending=False)
     out = (ranked.join(total, by) if by else ranked.crossJoin(total))
     out = (out.withColumn("participacao", F.try_divide("gasto", "_total"))
               .withColumn("participacao_acumulada", F.when(F.col("gasto").isNotNull(), F.try_divide("_acc", "_total"))))

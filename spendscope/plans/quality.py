@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.operators.price import MIN_GROUP
-from spendscope.plans.marts import exact_sum
+from spendscope.plans.marts import EXACT_MONEY
 
 # Stage labels of the funnel, in order.
 STAGE_SLICE = "Linhas do recorte na origem"
@@ -20,43 +20,36 @@ STAGE_COMPARABLE = "Comparáveis (base das perguntas 2 e 3)"
 FUNNEL_COLUMNS = ["ordem", "etapa", "linhas", "valor"]
 
 
-def _stage(df: DataFrame, ordem: int, etapa, linhas, valor) -> DataFrame:
-    etapa_col = F.lit(etapa) if isinstance(etapa, str) else etapa
-    return df.select(F.lit(ordem).cast("int").alias("ordem"), etapa_col.alias("etapa"),
-                     linhas.cast("long").alias("linhas"), valor.cast("double").alias("valor"))
+# Stages that are always shown, with their value if no line is in them.
+ALWAYS = [(1, STAGE_SLICE, None), (2, STAGE_REPEATED, None), (4, STAGE_VALID, None),
+          (5, STAGE_SUSPECT, 0.0), (6, STAGE_SMALL_GROUP, 0.0), (7, STAGE_COMPARABLE, 0.0)]
+
+
+def _stage(ordem: int, etapa: Column | str, lines: Column, value: Column) -> Column:
+    return F.struct(F.lit(ordem).alias("ordem"), (F.lit(etapa) if isinstance(etapa, str) else etapa).alias("etapa"),
+                    lines.cast("long").alias("linhas"), value.cast(EXACT_MONEY).alias("valor"))
+
+
+def _stages(lines: DataFrame, kinds: dict[str, Column], value: str, stages: list[Column]) -> DataFrame:
+    """One pass over a table: lines and value of each kind of line, then the stages that the kind counts in."""
+    counted = lines.groupBy(*[c.alias(name) for name, c in kinds.items()]).agg(F.count("*").alias("n"), F.sum(F.col(value).cast(EXACT_MONEY)).alias("v"))
+    return counted.select(F.explode(F.filter(F.array(*stages), lambda stage: stage.isNotNull())).alias("s")).select("s.*")
 
 
 def quality_funnel(slice_lines: DataFrame, clean: DataFrame, valid: DataFrame) -> DataFrame:
     """Seven ordered stages that close: slice = repeated + excluded + valid, and
-    valid = suspect + small group + comparable, in lines and in value."""
-    source = slice_lines.agg(F.count(F.lit(1)).alias("_n"),
-                             exact_sum("valor_total_resultado").alias("_v"))
-    kept = clean.agg(F.count(F.lit(1)).alias("_k"))
-    repeated = source.crossJoin(kept)
-    excluded = (clean.filter(F.col("motivo_exclusao").isNotNull())
-                     .groupBy("motivo_exclusao")
-                     .agg(F.count(F.lit(1)).alias("_n"), exact_sum("valor_total").alias("_v")))
-    s = F.col("preco_suspeito")
-    small = ~s & (F.col("compras_comparaveis") < MIN_GROUP)
-    comparable = ~s & (F.col("compras_comparaveis") >= MIN_GROUP)
-    v = F.col("valor_total")
-    stages = valid.agg(
-        F.count(F.lit(1)).alias("_n4"), exact_sum(v).alias("_v4"),
-        F.count_if(s).alias("_n5"), F.coalesce(exact_sum(F.when(s, v)), F.lit(0.0)).alias("_v5"),
-        F.count_if(small).alias("_n6"), F.coalesce(exact_sum(F.when(small, v)), F.lit(0.0)).alias("_v6"),
-        F.count_if(comparable).alias("_n7"),
-        F.coalesce(exact_sum(F.when(comparable, v)), F.lit(0.0)).alias("_v7"))
-    parts = [
-        _stage(source, 1, STAGE_SLICE, F.col("_n"), F.col("_v")),
-        _stage(repeated, 2, STAGE_REPEATED, F.col("_n") - F.col("_k"), F.lit(None)),
-        _stage(excluded, 3, F.concat(F.lit(STAGE_EXCLUDED_PREFIX), F.col("motivo_exclusao")),
-               F.col("_n"), F.col("_v")),
-        _stage(stages, 4, STAGE_VALID, F.col("_n4"), F.col("_v4")),
-        _stage(stages, 5, STAGE_SUSPECT, F.col("_n5"), F.col("_v5")),
-        _stage(stages, 6, STAGE_SMALL_GROUP, F.col("_n6"), F.col("_v6")),
-        _stage(stages, 7, STAGE_COMPARABLE, F.col("_n7"), F.col("_v7")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    valid = suspect + small group + comparable, in lines and in value.  Each table is read once."""
+    n, v, none = F.col("n"), F.col("v"), F.lit(None)
+    reason, suspect, small = F.col("motivo_exclusao"), F.col("preco_suspeito"), F.col("compras_comparaveis") < MIN_GROUP
+    source = _stages(slice_lines, {}, "valor_total_resultado", [_stage(1, STAGE_SLICE, n, v), _stage(2, STAGE_REPEATED, n, none)])
+    kept = _stages(clean, {"reason": reason}, "valor_total", [
+        _stage(2, STAGE_REPEATED, -n, none),
+        F.when(F.col("reason").isNotNull(), _stage(3, F.concat(F.lit(STAGE_EXCLUDED_PREFIX), "reason"), n, v))])
+    compared = _stages(valid, {"suspect": suspect, "small": small}, "valor_total", [
+        _stage(4, STAGE_VALID, n, v),
+        F.when(F.col("suspect"), _stage(5, STAGE_SUSPECT, n, v)).when(F.col("small"), _stage(6, STAGE_SMALL_GROUP, n, v))
+         .otherwise(_stage(7, STAGE_COMPARABLE, n, v))])
+    shown = F.array(*[_stage(ordem, etapa, F.lit(0), F.lit(value)) for ordem, etapa, value in ALWAYS])
+    always = slice_lines.sparkSession.range(1).select(F.explode(shown).alias("s")).select("s.*")
+    return (always.unionByName(source).unionByName(kept).unionByName(compared).groupBy("ordem", "etapa")
+            .agg(F.sum("linhas").alias("linhas"), F.sum("valor").cast("double").alias("valor")).select(*FUNNEL_COLUMNS))

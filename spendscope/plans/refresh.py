@@ -19,10 +19,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.plans import clean, marts, quality, slices, star
+from spendscope.plans.rules import row_counts
 from spendscope.sources.tables import SourceTables, source_version, stored_version, version_tag, write_table
 
 # The stored tables in the order a refresh writes them.
@@ -76,6 +77,7 @@ class Refresh:
         self.reuse = reuse
         self.tag = tag
         self._paths: dict[str, str] = {}
+        self._counts: dict[str, dict[str, int]] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, store: str | None = None,
@@ -96,7 +98,9 @@ class Refresh:
             if name not in self._paths:
                 kept = stored_version(self.spark, self.store, name) if self.reuse else None
                 if kept is None or not kept.endswith(f"-{self.tag}"):
-                    kept = write_table(plan(), self.store, name, self.tag)
+                    counts = Observation()
+                    kept = write_table(plan().observe(counts, *row_counts(name)), self.store, name, self.tag)
+                    self._counts[name] = counts.get
                 self._paths[name] = kept
         return self.spark.read.parquet(self._paths[name])
 
@@ -196,6 +200,16 @@ class Refresh:
             raise KeyError(f"unknown table {name!r}")
         return getattr(self, name)
 
+    def counts(self, name: str) -> dict[str, int]:
+        """Rows of a table (``linhas``) and how many of them break each row rule.
+
+        They are counted while the table is written, or in one pass over a table that was there before.
+        """
+        table = self.table(name)
+        if name not in self._counts:
+            self._counts[name] = table.agg(*row_counts(name)).first().asDict()
+        return self._counts[name]
+
     def tables(self) -> dict[str, DataFrame]:
         """Every table, built (and, with a store, written) in dependency order."""
         return {name: self.table(name) for name in TABLE_ORDER}
@@ -214,7 +228,7 @@ class Refresh:
                 return None
             start = time.monotonic()
             try:
-                rows, error = self.table(name).count(), None
+                rows, error = self.counts(name)["linhas"], None
             except Exception as e:  # whatever stops a write belongs in the run record
                 stopped.set()
                 rows, error = None, f"{name}: {type(e).__name__}: {e}"

@@ -1,15 +1,17 @@
 """Must-be-empty data rules and the rule runner.
 
 Each rule returns the violating rows; an empty result means the rule passes.
-The runner counts violations on the cluster and brings back at most five
-sample rows per rule.
+Rules that a row breaks by itself are conditions on one table, so a refresh counts their
+violations while it writes the table.  The runner counts the rest on the cluster, reads
+only failed rules again, and brings back at most five sample rows of each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.operators.price import MIN_GROUP
@@ -30,7 +32,7 @@ RULE_NAMES = [
 ]
 
 
-def _false_unless(cond) -> F.Column:
+def _false_unless(cond) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
@@ -56,17 +58,27 @@ def rule_fact_dims_present(fact: DataFrame, items: DataFrame, suppliers: DataFra
                       | F.col("sem_data"))
 
 
+def not_positive() -> Column:
+    """A NULL or non-positive quantity, unit price or total."""
+    ok = [_false_unless(F.col(c) > 0) for c in ("quantidade", "valor_unitario", "valor_total")]
+    return ~(ok[0] & ok[1] & ok[2])
+
+
 def rule_fact_positive(fact: DataFrame) -> DataFrame:
     """Fact rows with a NULL or non-positive quantity, unit price or total."""
-    ok = [_false_unless(F.col(c) > 0) for c in ("quantidade", "valor_unitario", "valor_total")]
-    return (fact.filter(~(ok[0] & ok[1] & ok[2]))
+    return (fact.filter(not_positive())
                 .select("id_compra_item", "quantidade", "valor_unitario", "valor_total"))
 
 
+def total_off() -> Column:
+    """A total that differs from price times quantity by over 1 %."""
+    gap = F.abs(F.col("valor_total") - F.col("valor_unitario") * F.col("quantidade"))
+    return gap > F.lit(TOTAL_TOLERANCE) * F.abs(F.col("valor_total"))
+
+
 def rule_fact_total_eq_price_qty(fact: DataFrame) -> DataFrame:
     """Fact rows whose total differs from price times quantity by over 1 %."""
-    gap = F.abs(F.col("valor_total") - F.col("valor_unitario") * F.col("quantidade"))
-    return (fact.filter(gap > F.lit(TOTAL_TOLERANCE) * F.abs(F.col("valor_total")))
+    return (fact.filter(total_off())
                 .select("id_compra_item", "quantidade", "valor_unitario", "valor_total"))
 
 
@@ -95,35 +107,54 @@ def rule_dim_unique_keys(items: DataFrame, suppliers: DataFrame, agencies: DataF
     return out
 
 
+def wrong_digits() -> Column:
+    """A company id whose check digits are wrong."""
+    return F.col("cnpj_valido") == F.lit(False)
+
+
 def rule_supplier_cnpj_valid(documents: DataFrame) -> DataFrame:
     """Company ids in use whose check digits are wrong."""
-    return documents.filter(F.col("cnpj_valido") == F.lit(False)).select("id_fornecedor")
+    return documents.filter(wrong_digits()).select("id_fornecedor")
 
 
-def rule_person_masked(suppliers: DataFrame) -> DataFrame:
-    """Person suppliers whose document is not pseudonymised or whose name shows."""
+def person_shown() -> Column:
+    """A person supplier whose document is not pseudonymised or whose name shows."""
     masked = _false_unless(F.col("documento").startswith("PF-"))
     hidden = _false_unless(F.col("nome") == "Pessoa física")
-    return (suppliers.filter((F.col("tipo_documento") == "CPF") & ~(masked & hidden))
+    return (F.col("tipo_documento") == "CPF") & ~(masked & hidden)
+
+
+def rule_person_masked(suppliers: DataFrame) -> DataFrame:
+    """Person suppliers whose document is not pseudonymised or whose name shows."""
+    return (suppliers.filter(person_shown())
                      .select("sk_fornecedor", "documento", "nome"))
 
 
-def rule_reference_coherent(fact: DataFrame) -> DataFrame:
-    """Comparable rows with unordered or missing quartiles, too few purchases or an outlier flag."""
+def reference_incoherent() -> Column:
+    """A comparable row with unordered or missing quartiles, too few purchases or an outlier flag."""
     ordered = _false_unless((F.col("preco_p25") <= F.col("preco_mediano"))
                             & (F.col("preco_mediano") <= F.col("preco_p75")))
     enough = _false_unless(F.col("compras_comparaveis") >= MIN_GROUP)
     clean = ~_false_unless(F.col("preco_suspeito"))
-    return (fact.filter(F.col("comparavel") & ~(ordered & enough & clean))
+    return F.col("comparavel") & ~(ordered & enough & clean)
+
+
+def rule_reference_coherent(fact: DataFrame) -> DataFrame:
+    """Comparable rows with unordered or missing quartiles, too few purchases or an outlier flag."""
+    return (fact.filter(reference_incoherent())
                 .select("id_compra_item", "preco_p25", "preco_mediano", "preco_p75",
                         "compras_comparaveis"))
 
 
+def savings_incoherent() -> Column:
+    """Not 0 <= conservative <= ceiling <= spend (NULL is a violation)."""
+    c, t, g = F.col("economia_conservadora"), F.col("economia_teto"), F.col("gasto")
+    return ~_false_unless((c >= 0) & (c <= t) & (t <= g))
+
+
 def rule_savings_coherent(savings: DataFrame) -> DataFrame:
     """Groups where not 0 <= conservative <= ceiling <= spend (NULL is a violation)."""
-    c, t, g = F.col("economia_conservadora"), F.col("economia_teto"), F.col("gasto")
-    ok = _false_unless((c >= 0) & (c <= t) & (t <= g))
-    return savings.filter(~ok).select("sk_item", "unidade_medida", "gasto", "economia_teto",
+    return savings.filter(savings_incoherent()).select("sk_item", "unidade_medida", "gasto", "economia_teto",
                                       "economia_conservadora")
 
 
@@ -170,28 +201,39 @@ def rule_slice_equals_source(lines: DataFrame, catalog: DataFrame, stored_slice:
                 .select("ano", "linhas_na_origem", "linhas_no_recorte"))
 
 
-def rule_result(name: str, violations: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:
-    """One row for a rule: name, violation count, pass flag and up to five JSON samples.
+# Rules that a row breaks by itself: the table, and the condition that no row of it may meet.
+ROW_RULES = {
+    "fato_item_compra": {"fact_positive": not_positive, "fact_total_eq_price_qty": total_off, "reference_coherent": reference_incoherent},
+    "stg_fornecedor_documento": {"supplier_cnpj_valid": wrong_digits},
+    "dim_fornecedor": {"person_masked": person_shown},
+    "mart_economia_item": {"savings_coherent": savings_incoherent},
+}
 
-    The count is an aggregate on the cluster; only ``sample_size`` rows are
-    ever gathered for the sample.
+
+def row_counts(table: str) -> list[Column]:
+    """Rows of a table (``linhas``) and how many of them break each of its row rules."""
+    return [F.count("*").alias("linhas"), *[F.count_if(broken()).alias(name) for name, broken in ROW_RULES.get(table, {}).items()]]
+
+
+RESULT_SCHEMA = "regra string, violacoes bigint, passou boolean, amostra array<string>"
+
+
+def run_rules(rules: Mapping[str, DataFrame], counted: Mapping[str, int] | None = None, sample_size: int = SAMPLE_SIZE) -> DataFrame:
+    """One row for each rule, in the given order: violations, pass flag and up to five of them as JSON.
+
+    ``counted`` has the violations of rules that were counted before.  The other rules are
+    counted in one job.  Only failed rules are read again, for their samples.
     """
-    count = violations.agg(F.count(F.lit(1)).alias("violacoes"))
-    as_json = violations.select(F.to_json(F.struct(*violations.columns)).alias("_row"))
-    sample = as_json.limit(sample_size).agg(F.collect_list("_row").alias("amostra"))
-    return count.crossJoin(sample).select(
-        F.lit(name).alias("regra"), "violacoes",
-        (F.col("violacoes") == 0).alias("passou"),
-        F.coalesce("amostra", F.array().cast("array<string>")).alias("amostra"))
+    counts = dict(counted or {})
+    left = [violations.agg(F.count("*").alias("n")).select(F.lit(name).alias("regra"), "n") for name, violations in rules.items() if name not in counts]
+    if left:
+        counts |= {row.regra: row.n for row in reduce(DataFrame.unionByName, left).collect()}
 
+    def sample(violations: DataFrame) -> list[str]:
+        return [row[0] for row in violations.select(F.to_json(F.struct(*violations.columns))).take(sample_size)]
 
-def run_rules(rules: Mapping[str, DataFrame]) -> DataFrame:
-    """Results of every rule, one row each, in the given order."""
-    out = None
-    for name, violations in rules.items():
-        r = rule_result(name, violations)
-        out = r if out is None else out.unionByName(r)
-    return out
+    rows = [(name, counts[name], counts[name] == 0, sample(violations) if counts[name] else []) for name, violations in rules.items()]
+    return next(iter(rules.values())).sparkSession.createDataFrame(rows, RESULT_SCHEMA)
 
 
 FACT_RULES = ["fact_unique_key", "fact_dims_present", "fact_positive", "fact_total_eq_price_qty",

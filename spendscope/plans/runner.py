@@ -11,12 +11,13 @@ uninterrupted run.
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendscope.plans import rules, run
-from spendscope.plans.refresh import PARALLEL_WRITES, Refresh
+from spendscope.plans.refresh import PARALLEL_WRITES, TABLE_ORDER, Refresh
 from spendscope.sources.tables import read_stored, stored_version, write_table
 
 # Folder of the stored tables and of the run data inside a run folder.
@@ -32,35 +33,51 @@ STEP_SCHEMA = "tabela string, ordem int, linhas bigint, segundos double, falhou
 RECORD_SCHEMA = "regras bigint, regras_falhas bigint, valores_comparados bigint, desvios bigint, ok boolean"
 
 
-def rule_violations(r: Refresh) -> dict[str, DataFrame]:
-    """The thirteen must-be-empty rules over the tables of ``r``, by rule name."""
-    fact = r.fato_item_compra
+def rule_violations(tables: Mapping[str, DataFrame], lines: DataFrame) -> dict[str, DataFrame]:
+    """The thirteen must-be-empty rules over the tables of a run and today's source lines, by rule name."""
+    t, fact = tables, tables["fato_item_compra"]
     return {
         "fact_unique_key": rules.rule_fact_unique_key(fact),
-        "fact_dims_present": rules.rule_fact_dims_present(
-            fact, r.dim_item, r.dim_fornecedor, r.dim_orgao, r.dim_tempo),
+        "fact_dims_present": rules.rule_fact_dims_present(fact, t["dim_item"], t["dim_fornecedor"], t["dim_orgao"], t["dim_tempo"]),
         "fact_positive": rules.rule_fact_positive(fact),
         "fact_total_eq_price_qty": rules.rule_fact_total_eq_price_qty(fact),
-        "fact_total_matches_clean": rules.rule_fact_total_matches_clean(fact, r.stg_item_valido),
-        "dim_unique_keys": rules.rule_dim_unique_keys(r.dim_item, r.dim_fornecedor, r.dim_orgao),
-        "supplier_cnpj_valid": rules.rule_supplier_cnpj_valid(r.stg_fornecedor_documento),
-        "person_masked": rules.rule_person_masked(r.dim_fornecedor),
+        "fact_total_matches_clean": rules.rule_fact_total_matches_clean(fact, t["stg_item_valido"]),
+        "dim_unique_keys": rules.rule_dim_unique_keys(t["dim_item"], t["dim_fornecedor"], t["dim_orgao"]),
+        "supplier_cnpj_valid": rules.rule_supplier_cnpj_valid(t["stg_fornecedor_documento"]),
+        "person_masked": rules.rule_person_masked(t["dim_fornecedor"]),
         "reference_coherent": rules.rule_reference_coherent(fact),
-        "savings_coherent": rules.rule_savings_coherent(r.mart_economia_item),
-        "shares_sum_to_one": rules.rule_shares_sum_to_one(r.mart_gasto_fornecedor),
-        "funnel_closes": rules.rule_funnel_closes(r.qualidade_resumo),
-        "slice_equals_source": rules.rule_slice_equals_source(
-            r.sources.contratacao_item, r.raw_catalogo, r.raw_item),
+        "savings_coherent": rules.rule_savings_coherent(t["mart_economia_item"]),
+        "shares_sum_to_one": rules.rule_shares_sum_to_one(t["mart_gasto_fornecedor"]),
+        "funnel_closes": rules.rule_funnel_closes(t["qualidade_resumo"]),
+        "slice_equals_source": rules.rule_slice_equals_source(lines, t["raw_catalogo"], t["raw_item"]),
     }
 
 
+def rule_results(r: Refresh) -> DataFrame:
+    """Results of all rules on the tables of ``r``; row rules were counted when the tables were written."""
+    counted = {rule: r.counts(table)[rule] for table, found in rules.ROW_RULES.items() for rule in found}
+    return rules.run_rules(rule_violations(r.tables(), r.sources.contratacao_item), counted)
+
+
+def check_finished_run(store: str, lines: DataFrame) -> DataFrame:
+    """Results of all rules on the tables in ``store``, as a run left them, and on today's source ``lines``.
+
+    Nothing is rebuilt or written.  A source that has changed since the run breaks ``slice_equals_source``.
+    """
+    tables = {name: read_stored(lines.sparkSession, store, name) for name in TABLE_ORDER}
+    counted: dict[str, int] = {}
+    for name, found in rules.ROW_RULES.items():
+        row = tables[name].agg(*rules.row_counts(name)).first()
+        counted |= {rule: row[rule] for rule in found}
+    return rules.run_rules(rule_violations(tables, lines), counted)
+
+
 def run_values(r: Refresh) -> tuple[DataFrame, DataFrame]:
     """(accepted reference values, this run's values) as named-value tables."""
     reference = run.flatten_reference(r.sources.referencia_aceita)
+    counts = r.spark.createDataFrame([(name, r.counts(name)["linhas"]) for name in TABLE_ORDER], "tabela string, linhas bigint")
     current = run.current_values(
-        run.control_totals(r.fato_item_compra),
-        run.control_totals_by_category(r.fato_item_compra, r.dim_item),
-        run.table_row_counts(r.tables()))
+        run.control_totals(r.fato_item_compra), run.control_totals_by_category(r.fato_item_compra, r.dim_item), counts)
     return reference, current
 
 
@@ -104,7 +121,7 @@ def record_run(r: Refresh, store: str, parallel: int = PARALLEL_WRITES, accept:
     if any(s.falhou for s in steps):
         write_table(spark.createDataFrame([(None, None, None, None, False)], RECORD_SCHEMA), data, RUN_RECORD)
         return read_stored(spark, data, RUN_RECORD)
-    write_table(rules.run_rules(rule_violations(r)), data, RULE_RESULTS)
+    write_table(rule_results(r), data, RULE_RESULTS)
     results = read_stored(spark, data, RULE_RESULTS)
     reference, current = run_values(r)
     if stored_version(spark, data, REFERENCE):

@@ -68,16 +68,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` in the cluster's checkpoint folder.
-
-    Falls back to returning ``df`` unchanged when no checkpoint folder is
-    configured; callers that need a hard cut write a table instead.
-    """
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if not folder:
-        return df
-    sc = spark.sparkContext
+    """Reliable checkpoint of ``df`` in the folder that the whole cluster shares."""
+    folder = shared_folder(df.sparkSession)
+    sc = df.sparkSession.sparkContext
     if sc._jsc.sc().getCheckpointDir().isEmpty():
         sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)

@@ -9,9 +9,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spendscope.operators import (
-    approx_group_quantiles, dense_key, global_rank, group_quantiles, latest_by, most_frequent,
+    Total, approx_group_quantiles, dense_key, global_rank, group_quantiles, in_order, latest_by, most_frequent,
     price_reference, running_sum,
 )
+from spendscope.operators.ranking import in_ranges
 
 
 def test_latest_by_is_total(spark):
@@ -141,3 +142,25 @@ def test_window_rank_equivalence_on_ties(spark):
     ref = {r.id: r.r for r in df.select("id", F.rank().over(
         Window.orderBy(F.col("v").desc())).alias("r")).collect()}
     assert ours == ref
+
+
+def test_keys_with_one_prefix_spread_over_all_ranges(spark):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        documents = spark.range(40_000).select(F.concat(F.lit("PF-"), F.substring(F.sha2(F.col("id").cast("string"), 256), 1, 12)).alias("d"))
+        sizes = [r["count"] for r in in_ranges(documents, "d").groupBy("_range").count().collect()]
+        keyed = dense_key(documents, "d", "sk").orderBy("sk").collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / len(sizes)
+    assert [r.sk for r in keyed] == list(range(1, 40_001))
+    assert [r.d for r in keyed] == sorted(r.d for r in keyed)
+
+
+def test_positions_and_totals_in_one_pass(spark):
+    rows = spark.createDataFrame([("a", 3.0), ("a", 3.0), ("a", 1.0), ("a", None), ("b", 2.0)], "k string, v double")
+    found = in_order(rows, "v", {"r": "rank", "d": "dense_rank", "t": Total("v", peers=True)}, ["k"], ascending=False).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [("a", 3.0, 1, 1, 6.0), ("a", 3.0, 1, 1, 6.0), ("a", 1.0, 3, 2, 7.0), ("a", None, 4, 3, 7.0), ("b", 2.0, 1, 1, 2.0)], key=str)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from spendscope import jobs
 from spendscope.plans import rules, run
+from spendscope.plans.refresh import TABLE_ORDER, Refresh
+from spendscope.session import work_folder
 
 
 def test_flatten_reference(spark):
@@ -34,13 +36,37 @@ def test_drift_rules(spark):
     assert got["c"][2] is None and got["gone"][1] is None and got["new"][0] is None
 
 
-def test_rule_result_samples_five(spark):
+def test_failed_rules_are_sampled(spark):
     violations = spark.range(8).withColumn("x", F.col("id") * 2)
-    r = rules.rule_result("demo", violations).first()
-    assert (r.regra, r.violacoes, r.passou, len(r.amostra)) == ("demo", 8, False, 5)
-    assert all(json.loads(s)["x"] % 2 == 0 for s in r.amostra)
-    empty = rules.rule_result("none", violations.filter("id < 0")).first()
+    unread = violations.withColumn("x", F.raise_error(F.lit("a passed rule is not read again")))
+    failed, empty, counted, known = rules.run_rules(
+        {"demo": violations, "none": violations.filter("id < 0"), "counted": unread, "known": violations}, {"counted": 0, "known": 8}).collect()
+    assert (failed.regra, failed.violacoes, failed.passou, len(failed.amostra)) == ("demo", 8, False, 5)
+    assert all(json.loads(s)["x"] % 2 == 0 for s in failed.amostra)
     assert (empty.violacoes, empty.passou, empty.amostra) == (0, True, [])
+    assert (counted.regra, counted.violacoes, counted.passou) == ("counted", 0, True)
+    assert (known.violacoes, len(known.amostra)) == (8, 5)
+
+
+def test_rows_are_counted_while_tables_are_written(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    r = Refresh.from_folder(spark, folder, store=work_folder(spark, "counted"))
+    r.write_all()
+    for name in TABLE_ORDER:
+        assert r._counts[name] == r.table(name).agg(*rules.row_counts(name)).first().asDict(), name
+    assert r._counts["fato_item_compra"]["fact_total_eq_price_qty"] == jobs.rule_fact_total_eq_price_qty(spark, folder).count()
+
+
+def test_a_finished_run_is_checked_as_it_lies(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    before = {r.regra: r.violacoes for r in jobs.rule_runner(spark, folder).collect()}
+    after = {r.regra: r for r in jobs.check_finished_run(spark, folder).collect()}
+    grown = after.pop("slice_equals_source")
+    assert {name: r.violacoes for name, r in after.items()} == {name: n for name, n in before.items() if name != "slice_equals_source"}
+    # Both study years have received new lines since.
+    assert before["slice_equals_source"] == 0 and grown.violacoes == 2 and not grown.passou
+    for year in map(json.loads, grown.amostra):
+        assert year["linhas_na_origem"] > year["linhas_no_recorte"]
 
 
 def test_control_totals_agree_with_marts(spark, data_dir):
@@ -87,3 +113,6 @@ def test_command_line_writes_run_and_exit_status(spark, data_dir):
     assert record.regras == rules_run == 13 and record.ok is False
     assert main([folder, store, "--resume"]) == 1
     assert written == {t: stored_version(spark, os.path.join(store, TABLES), t) for t in TABLE_ORDER}
+    # The tables break rules about the source's own rows, which the check reports without writing anything.
+    assert main([folder, store, "--check"]) == 1
+    assert written == {t: stored_version(spark, os.path.join(store, TABLES), t) for t in TABLE_ORDER}
