@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.plans import changes, clean, contexts, marts, measures, prices, profile, reports, run, runner, slices
+from spendscope.plans import changes, clean, comparisons, contexts, marts, measures, prices, profile, reports, run, runner, slices
 from spendscope.plans.marts import with_category
 from spendscope.plans.refresh import DeliveryRefresh, Refresh
 from spendscope.plans.runner import daily_run, rule_results, run_values
@@ -320,6 +320,31 @@ def explain_drift(spark: SparkSession, folder: str) -> DataFrame:
                                  with_category(after.fato_item_compra, after.dim_item), before.stg_item)
 
 
+# -- comparisons -------------------------------------------------------------
+
+def explain_spend_change(spark: SparkSession, folder: str) -> DataFrame:
+    """What prices, quantities, new and dropped items did to each category's spend from 2024 to 2025."""
+    r = stored_refresh(spark, folder)
+    return comparisons.explain_spend_change(with_category(r.fato_item_compra, r.dim_item))
+
+
+def spend_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend of each award month as known at the end of each publication month."""
+    return comparisons.spend_revisions(stored_refresh(spark, folder).raw_item)
+
+
+def price_registration_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """What separate purchases would save at the price of those under price registration."""
+    r = stored_refresh(spark, folder)
+    return comparisons.price_registration_savings(r.fato_item_compra, r.dim_item, r.raw_contratacao)
+
+
+def replace_tail_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Class C suppliers whose sales the class A suppliers of the category could take over."""
+    r = stored_refresh(spark, folder)
+    return comparisons.replace_tail_suppliers(with_category(r.fato_item_compra, r.dim_item), r.mart_gasto_fornecedor, r.dim_fornecedor)
+
+
 # -- rules -----------------------------------------------------------------
 
 def _violations(spark: SparkSession, folder: str, rule: str) -> DataFrame:

@@ -27,7 +27,7 @@ def _suspect(price: str, min_n: int, factor: float) -> Column:
 
 
 def _group_values(rows: DataFrame, g: list[str], price: str, min_n: int, factor: float,
-                  approx: bool) -> DataFrame:
+                  approx: bool, counts: DataFrame | None = None) -> DataFrame:
     """Per group: ``_pr_n``, ``_pr_median``, ``compras_comparaveis`` and the quartiles.
 
     Exact: both passes run on the distinct (group, price) counts, since the
@@ -42,7 +42,7 @@ def _group_values(rows: DataFrame, g: list[str], price: str, min_n: int, factor:
         second = approx_group_quantiles(kept, g, price, QUARTILES,
                                         count_out="compras_comparaveis")
     else:
-        counts = value_counts(rows, g, price)
+        counts = value_counts(rows, g, price) if counts is None else counts
         first = quantiles_from_counts(counts, g, price, {"_pr_median": 0.5}, count_out="_pr_n")
         kept = (counts.join(first, g).filter(~_suspect(price, min_n, factor))
                       .drop("_pr_n", "_pr_median"))
@@ -55,7 +55,7 @@ def _group_values(rows: DataFrame, g: list[str], price: str, min_n: int, factor:
 
 def price_reference(rows: DataFrame, group: Sequence[str] = ("codigo_item", "unidade_medida"),
                     price: str = "valor_unitario", min_n: int = MIN_GROUP,
-                    factor: float = OUTLIER_FACTOR, approx: bool = False) -> DataFrame:
+                    factor: float = OUTLIER_FACTOR, approx: bool = False, counts: DataFrame | None = None) -> DataFrame:
     """Flag outlier prices and attach the group's quartiles computed without them.
 
     Pass 1: per group, row count and median price; a row is ``preco_suspeito``
@@ -66,9 +66,12 @@ def price_reference(rows: DataFrame, group: Sequence[str] = ("codigo_item", "uni
     in the output; ``preco_homogeneo`` says p75 is at most twice p25.  The
     group values are computed at group level and joined back to the rows
     once; no window ever spans a whole group.
+
+    ``counts`` are the groups' prices as :func:`~spendscope.operators.quantiles.value_counts`
+    gives them, if they are known already.
     """
     g = list(group)
-    values = _group_values(rows, g, price, min_n, factor, approx)
+    values = _group_values(rows, g, price, min_n, factor, approx, counts)
     out = (rows.join(values, g, "left")
                .withColumn("preco_suspeito", _suspect(price, min_n, factor))
                .withColumn("compras_comparaveis",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from spendscope.functions.documents import cnpj_valid, document_type, public_doc
 from spendscope.functions.text import normalize_unit, trim_unicode
 from spendscope.operators.latest import latest_by
 from spendscope.operators.price import price_reference, price_reference_groups
+from spendscope.operators.quantiles import value_counts
 
 # Exclusion reasons in the order they are tested; the first match wins.
 EXCLUSION_REASONS = [
@@ -99,9 +101,10 @@ def latest_lines(lines: DataFrame) -> DataFrame:
                      [F.col(c).desc_nulls_last() for c in LATEST_LINE_ORDER])
 
 
-def typed_lines(latest: DataFrame) -> DataFrame:
-    """Type, trim and normalise one publication per line, and add its exclusion reason."""
+def typed_lines(latest: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Type, trim and normalise publications, and add the exclusion reason; columns in ``also`` are kept as they are."""
     typed = latest.select(
+        *also,
         "id_compra_item", "id_compra",
         F.col("ano").alias("ano_compra"),
         "cnpj_orgao",
@@ -118,7 +121,7 @@ def typed_lines(latest: DataFrame) -> DataFrame:
         F.to_date(F.col("data_resultado")).alias("data_resultado"),
         normalize_unit("unidade_medida").alias("unidade_medida"),
     )
-    return typed.withColumn("motivo_exclusao", exclusion_reason()).select(*CLEAN_COLUMNS)
+    return typed.withColumn("motivo_exclusao", exclusion_reason()).select(*CLEAN_COLUMNS, *also)
 
 
 def clean_items(lines: DataFrame) -> DataFrame:
@@ -130,21 +133,33 @@ def clean_items(lines: DataFrame) -> DataFrame:
     return typed_lines(latest_lines(lines.select(*VERSION_COLUMNS)))
 
 
-def valid_items(clean: DataFrame, approx: bool = False) -> DataFrame:
+# Lines are compared with others of the same catalogue item and normalised unit.
+COMPARISON_GROUP = ["codigo_item", "unidade_medida"]
+
+
+def valid_lines(clean: DataFrame) -> DataFrame:
+    """The clean lines that no rule excludes."""
+    return clean.filter(F.col("motivo_exclusao").isNull()).drop("motivo_exclusao")
+
+
+def price_counts(clean: DataFrame) -> DataFrame:
+    """How many valid lines have each price, per comparison group."""
+    return value_counts(valid_lines(clean), COMPARISON_GROUP, "valor_unitario").withColumnRenamed("_q_c", "linhas")
+
+
+def valid_items(clean: DataFrame, approx: bool = False, counts: DataFrame | None = None) -> DataFrame:
     """Valid lines with the outlier flag and the two-pass price reference of their group.
 
-    The comparison group is (catalogue item, normalised unit).
+    With the :func:`price_counts` of the groups, only the lines themselves are read for it.
     """
-    valid = clean.filter(F.col("motivo_exclusao").isNull()).drop("motivo_exclusao")
-    return price_reference(valid, ("codigo_item", "unidade_medida"), "valor_unitario",
-                           approx=approx).select(*VALID_COLUMNS)
+    counts = counts.withColumnRenamed("linhas", "_q_c") if counts is not None else None
+    return price_reference(valid_lines(clean), COMPARISON_GROUP, "valor_unitario",
+                           approx=approx, counts=counts).select(*VALID_COLUMNS)
 
 
 def valid_group_reference(clean: DataFrame, approx: bool = False) -> DataFrame:
     """Group values of the price reference of the valid lines, one row per group."""
-    valid = clean.filter(F.col("motivo_exclusao").isNull())
-    return price_reference_groups(valid, ("codigo_item", "unidade_medida"), "valor_unitario",
-                                  approx=approx)
+    return price_reference_groups(valid_lines(clean), COMPARISON_GROUP, "valor_unitario", approx=approx)
 
 
 def clean_tenders(headers: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ _LINE_COLS = ("ano, id_compra, id_compra_item, cnpj_orgao, codigo_unidade, numer
               "valor_unitario_resultado, valor_total_resultado, id_fornecedor, nome_fornecedor, "
               "indicador_tem_resultado, data_resultado, data_inclusao_pncp")
 # Columns that the clean layer does not use come last in the order of versions.
-_UNUSED_COLS = "codigo_unidade, numero_item_compra, descricao_detalhada, criterio_julgamento, quantidade, valor_total"
+_UNUSED_COLS = "quantidade, codigo_unidade, numero_item_compra, descricao_detalhada, criterio_julgamento, valor_total"
 _LINE_REST = ", ".join([c for c in _LINE_COLS.split(", ") if c not in ("id_compra_item", *_UNUSED_COLS.split(", "))] + [_UNUSED_COLS])
 _HEADER_COLS = ("id_compra, ano, sigla_uf, nome_municipio, cnpj_orgao, nome_orgao, esfera, poder, "
                 "codigo_unidade, nome_unidade, modalidade, modo_disputa, situacao_compra, "
@@ -803,3 +803,48 @@ INCREMENTAL_REFRESH_SQL = f"""WITH recebidas AS (SELECT * FROM contratacao_item
 SELECT id_compra_item, codigo_item, documento, cnpj_orgao, data, unidade_medida, quantidade, valor_unitario, valor_total,
   preco_suspeito, compras_comparaveis, preco_p25, preco_mediano, preco_p75, comparavel
 FROM fact JOIN dim_item USING (sk_item) JOIN dim_supplier USING (sk_fornecedor) JOIN dim_agency USING (sk_orgao)"""
+
+EXPLAIN_SPEND_CHANGE_SQL = f"""WITH {_CHAIN},
+g AS (SELECT categoria, sk_item, unidade_medida,
+        sum(valor_total) FILTER (WHERE year(data) = 2024) AS s0, sum(valor_total) FILTER (WHERE year(data) = 2025) AS s1,
+        sum(quantidade) FILTER (WHERE year(data) = 2024) AS q0, sum(quantidade) FILTER (WHERE year(data) = 2025) AS q1
+      FROM fact_cat WHERE NOT preco_suspeito AND valor_total IS NOT NULL AND year(data) IN (2024, 2025) GROUP BY ALL)
+SELECT categoria, coalesce(sum(s0), 0.0) AS gasto_2024, coalesce(sum(s1), 0.0) AS gasto_2025,
+  coalesce(sum((s1 / q1 - s0 / q0) * q1), 0.0) AS efeito_preco, coalesce(sum((q1 - q0) * s0 / q0), 0.0) AS efeito_quantidade,
+  coalesce(sum(s1) FILTER (WHERE s0 IS NULL), 0.0) AS itens_novos, coalesce(-sum(s0) FILTER (WHERE s1 IS NULL), 0.0) AS itens_encerrados
+FROM g GROUP BY categoria"""
+
+# The clean layer of the lines published up to the end of each month.
+_BY_MONTH = (_CHAIN[:_CHAIN.index("v0 AS (")].rstrip().rstrip(",")
+    .replace("PARTITION BY id_compra_item ORDER BY", "PARTITION BY mes_publicacao, id_compra_item ORDER BY")
+    .replace("    FROM item_slice)\n  WHERE rn = 1),\nstg_item", "    FROM item_slice JOIN meses ON data_inclusao_pncp < mes_publicacao + INTERVAL 1 MONTH)\n  WHERE rn = 1),\nstg_item")
+    .replace("SELECT id_compra_item, id_compra, ano AS ano_compra", "SELECT mes_publicacao, id_compra_item, id_compra, ano AS ano_compra")
+    .replace("latest_line AS (", """meses AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(data_inclusao_pncp)), max(data_inclusao_pncp), INTERVAL 1 MONTH)) AS DATE)
+      AS mes_publicacao FROM item_slice),
+latest_line AS ("""))
+SPEND_REVISIONS_SQL = f"""WITH {_BY_MONTH},
+m AS (SELECT mes_publicacao, CAST(date_trunc('month', data_resultado) AS DATE) AS mes_resultado, count(*) AS linhas, sum(valor_total) AS gasto
+      FROM stg_item WHERE motivo_exclusao IS NULL GROUP BY ALL)
+SELECT m.*, f.gasto AS gasto_final, m.gasto / nullif(f.gasto, 0) AS completude
+FROM m LEFT JOIN m f ON f.mes_resultado = m.mes_resultado AND f.mes_publicacao = (SELECT max(mes_publicacao) FROM meses)"""
+
+PRICE_REGISTRATION_SAVINGS_SQL = f"""WITH {_CHAIN},
+h AS (SELECT id_compra, indicador_srp AS srp FROM header_slice QUALIFY row_number() OVER (PARTITION BY id_compra
+        ORDER BY data_publicacao_pncp DESC NULLS LAST, nome_orgao DESC NULLS LAST, indicador_srp DESC NULLS LAST) = 1),
+f AS (SELECT fact.*, srp FROM fact JOIN h USING (id_compra) WHERE comparavel AND preco_homogeneo AND srp IS NOT NULL),
+g AS (SELECT sk_item, unidade_medida, count(*) FILTER (WHERE srp) AS compras_registro, count(*) FILTER (WHERE NOT srp) AS compras_avulsas,
+        quantile_cont(valor_unitario, 0.5) FILTER (WHERE srp) AS preco_registro, quantile_cont(valor_unitario, 0.5) FILTER (WHERE NOT srp) AS preco_avulso
+      FROM f GROUP BY ALL)
+SELECT codigo_item, unidade_medida, compras_registro, compras_avulsas, preco_registro, preco_avulso,
+  sum(valor_unitario * quantidade) AS gasto_avulso, sum(greatest(valor_unitario - preco_registro, 0) * quantidade) AS economia
+FROM g JOIN f USING (sk_item, unidade_medida) JOIN dim_item USING (sk_item)
+WHERE compras_registro >= 10 AND compras_avulsas >= 1 AND NOT srp GROUP BY ALL"""
+
+REPLACE_TAIL_SUPPLIERS_SQL = f"""WITH {_CHAIN},
+f AS (SELECT fact_cat.*, classe_abc FROM fact_cat JOIN mart_supplier USING (categoria, sk_fornecedor)),
+a AS (SELECT sk_item, unidade_medida, quantile_cont(valor_unitario, 0.5) AS preco_a FROM f WHERE classe_abc = 'A' AND comparavel GROUP BY ALL),
+c AS (SELECT f.*, CASE WHEN comparavel THEN preco_a END AS preco_a FROM f LEFT JOIN a USING (sk_item, unidade_medida) WHERE classe_abc = 'C')
+SELECT categoria, documento, count(*) AS compras, count(preco_a) AS compras_substituiveis,
+  coalesce(sum(valor_unitario * quantidade) FILTER (WHERE preco_a IS NOT NULL), 0.0) AS gasto_substituivel,
+  coalesce(sum(preco_a * quantidade), 0.0) AS custo_substituto, count(*) = count(preco_a) AS dispensavel
+FROM c JOIN dim_supplier USING (sk_fornecedor) GROUP BY categoria, documento"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.text import normalize_unit
 from spendscope.operators.price import MIN_GROUP, price_reference
-from spendscope.plans.clean import latest_lines
+from spendscope.plans.clean import VERSION_COLUMNS, latest_lines
 from spendscope.plans.marts import exact_sum
 
 # Base unit and size of each measure that a unit of measure can end in.
@@ -62,7 +62,8 @@ def screen_open_lines(lines: DataFrame, valid: DataFrame) -> DataFrame:
     group = ["codigo_item", "unidade_medida"]
     reference = (valid.where((F.col("compras_comparaveis") >= MIN_GROUP) & F.col("preco_homogeneo"))
                       .groupBy(*group).agg(F.max("preco_p75").alias("preco_p75")))
-    still_open = latest_lines(lines).where(
+    # Versions are compared as the clean layer does, and on the quantity last.
+    still_open = latest_lines(lines.select(*VERSION_COLUMNS, "quantidade")).where(
         (F.col("situacao_item") == OPEN_STATUS) & (F.coalesce("nome_tipo_item", F.lit("Material")) == "Material"))
     estimated = still_open.select(
         "id_compra_item", "cnpj_orgao", F.col("codigo_item_catalogo").alias("codigo_item"),

@@ -22,10 +22,14 @@ def line_versions(lines: DataFrame) -> DataFrame:
     """Per year: rows, distinct lines, exact copies, superseded versions, republished
     lines and lines whose latest publication time is shared by different rows.
 
-    Rows first collapse to distinct full rows with their multiplicity (NULLs
-    compare equal in grouping), then to one row per line, then per year.
+    Rows first collapse to distinct rows with their multiplicity, then to one row per
+    line, then per year.  Two independent 64-bit hashes stand for a row, so long
+    descriptions never travel through a shuffle.
     """
-    full = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # A hash skips NULLs, so which columns are NULL is hashed too.
+    whole = [*map(F.col, lines.columns), *[F.col(c).isNull() for c in lines.columns]]
+    row = F.struct(F.xxhash64(*whole), F.xxhash64(F.lit(1), *whole))
+    full = lines.groupBy("ano", "id_compra_item", "data_inclusao_pncp", row.alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
     per_line = Window.partitionBy("ano", "id_compra_item")
     full = full.withColumn(
         "_at_latest",

@@ -89,17 +89,18 @@ class Refresh:
     def spark(self) -> SparkSession:
         return self.sources.contratacao_item.sparkSession
 
-    def _stored(self, name: str, plan) -> DataFrame:
+    def _stored(self, name: str, plan, store: str | None = None) -> DataFrame:
         if self.store is None:
             return plan()
+        store = store or self.store
         # A table is written at most once per refresh, even when several threads
         # reach it; locks are taken downstream-to-upstream only, so they cannot cycle.
-        with _table_lock(f"{self.store}/{name}"):
+        with _table_lock(f"{store}/{name}"):
             if name not in self._paths:
-                kept = stored_version(self.spark, self.store, name) if self.reuse else None
+                kept = stored_version(self.spark, store, name) if self.reuse else None
                 if kept is None or not kept.endswith(f"-{self.tag}"):
                     counts = Observation()
-                    kept = write_table(plan().observe(counts, *row_counts(name)), self.store, name, self.tag)
+                    kept = write_table(plan().observe(counts, *row_counts(name)), store, name, self.tag)
                     self._counts[name] = counts.get
                 self._paths[name] = kept
         return self.spark.read.parquet(self._paths[name])
@@ -135,9 +136,17 @@ class Refresh:
     def stg_item(self) -> DataFrame:
         return self._stored("stg_item", lambda: clean.clean_items(self.raw_item))
 
+    @cached_property
+    def price_counts(self) -> DataFrame:
+        """Prices of every comparison group and their lines: kept beside the run's tables, for later deliveries."""
+        return self._stored("precos_por_grupo", self._count_prices, f"{self.store}-contagens")
+
+    def _count_prices(self) -> DataFrame:
+        return clean.price_counts(self.stg_item)
+
     @cached_property
     def stg_item_valido(self) -> DataFrame:
-        return self._stored("stg_item_valido", lambda: clean.valid_items(self.stg_item))
+        return self._stored("stg_item_valido", lambda: clean.valid_items(self.stg_item, counts=self.price_counts))
 
     @cached_property
     def stg_contratacao(self) -> DataFrame:
@@ -244,7 +253,8 @@ class DeliveryRefresh(Refresh):
 
     The tables equal a full run over the lines of both.  Only the delivery is sliced,
     only lines that it mentions are cleaned again, and only comparison groups that such a
-    line is in, or was in, get a new price reference.  Tables go to a ``store`` of their own
+    line is in, or was in, get a new price reference: from stored counts of their prices, to
+    which the delivery is added.  Tables go to a ``store`` of their own
     and ``before`` stays as it is, so a repeated update counts no delivery twice.
     """
 
@@ -274,13 +284,22 @@ class DeliveryRefresh(Refresh):
             return kept.unionByName(clean.clean_items(self.raw_item.join(ids, "id_compra_item", "left_semi")))
         return self._stored("stg_item", plan)
 
+    def _count_prices(self) -> DataFrame:
+        """The earlier counts, less the lines that have changed, plus what has become of them."""
+        ids = self._arrived.select("id_compra_item").distinct()
+        before, after = (clean.price_counts(lines.join(ids, "id_compra_item", "left_semi")) for lines in (self.before.stg_item, self.stg_item))
+        moved = self.before.price_counts.unionByName(before.withColumn("linhas", -F.col("linhas"))).unionByName(after)
+        key = [*clean.COMPARISON_GROUP, "valor_unitario"]
+        return moved.groupBy(*key).agg(F.sum("linhas").alias("linhas")).where("linhas > 0")
+
     @cached_property
     def stg_item_valido(self) -> DataFrame:
         def plan() -> DataFrame:
-            group = ["codigo_item", "unidade_medida"]
+            group = clean.COMPARISON_GROUP
             ids = self._arrived.select("id_compra_item").distinct()
-            versions = self.before.stg_item.unionByName(self.stg_item).where(F.col("motivo_exclusao").isNull())
+            versions = clean.valid_lines(self.before.stg_item.unionByName(self.stg_item))
             touched = versions.join(ids, "id_compra_item", "left_semi").select(*group).distinct()
             kept = self.before.stg_item_valido.join(touched, group, "left_anti")
-            return kept.unionByName(clean.valid_items(self.stg_item.join(touched, group, "left_semi")))
+            counts = self.price_counts.join(touched, group, "left_semi")
+            return kept.unionByName(clean.valid_items(self.stg_item.join(touched, group, "left_semi"), counts=counts))
         return self._stored("stg_item_valido", plan)
