@@ -11,10 +11,12 @@ and later jobs of the same session reuse what earlier ones stored.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.plans import changes, clean, comparisons, contexts, marts, measures, prices, profile, reports, run, runner, slices
+from spendscope.plans import changes, clean, comparisons, contexts, marts, measures, prices, profile, reports, run, runner, slices, texts
 from spendscope.plans.marts import with_category
 from spendscope.plans.refresh import DeliveryRefresh, Refresh
 from spendscope.plans.runner import daily_run, rule_results, run_values
@@ -22,6 +24,7 @@ from spendscope.session import work_folder
 from spendscope.sources.tables import read_stored, read_table, source_version, write_table
 from spendscope.streaming.lines import ingest_lines, latest_lines
 
+LOG = logging.getLogger(__name__)
 
 # Stored refresh folder per (application, source folder, source version).
 _STORES: dict[tuple[str, str, tuple], str] = {}
@@ -345,6 +348,24 @@ def replace_tail_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.replace_tail_suppliers(with_category(r.fato_item_compra, r.dim_item), r.mart_gasto_fornecedor, r.dim_fornecedor)
 
 
+# -- free texts --------------------------------------------------------------
+
+def split_specifications(spark: SparkSession, folder: str) -> DataFrame:
+    """Price reference of the comparison groups, split by the specification in the lines' texts."""
+    return texts.split_specifications(stored_refresh(spark, folder).stg_item_valido, read_table(spark, folder, "contratacao_item_texto"))
+
+
+def recover_uncoded_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A standard name for lines without a usable code; logs how many held-out lines get the right one."""
+    lines, catalog = read_table(spark, folder, "contratacao_item"), read_table(spark, folder, "catalogo_material")
+    store = work_folder(spark, "proposals")
+    write_table(texts.recover_uncoded_lines(lines, catalog), store, "nomes")
+    proposals = read_stored(spark, store, "nomes")
+    report = texts.right_proposals(proposals, lines, catalog).first()
+    LOG.info("%d held-out lines with a proposal, share of right ones: %s", report.propostas, report.certas)
+    return proposals
+
+
 # -- rules -----------------------------------------------------------------
 
 def _violations(spark: SparkSession, folder: str, rule: str) -> DataFrame:

@@ -32,6 +32,7 @@ SOURCE_COLUMNS: dict[str, list[str]] = {
     ],
     "contratacao_item": _LINE_COLUMNS,
     "contratacao_item_entrega": _LINE_COLUMNS,
+    "contratacao_item_texto": ["id_compra_item", "texto", "data_inclusao_pncp"],
     "contratacao": [
         "id_compra", "ano", "sigla_uf", "nome_municipio", "cnpj_orgao", "nome_orgao", "esfera",
         "poder", "codigo_unidade", "nome_unidade", "modalidade", "modo_disputa",
