@@ -4,7 +4,8 @@ Source shares are raised to an exponent and normalised: 1 keeps them, 0 makes al
 sources equal. The exponent is bisected until the mixture meets a target. Each
 source then has a budget of tokens. Its documents are dealt into blocks, and each
 epoch runs through the blocks, and the documents in them, in another random order.
-The last epoch ends where the budget does.
+The last epoch ends where the budget does. The blocks that a source is read in are
+spread evenly over the whole run, so every stretch of it has the target weights.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.llm.columns import others
-from spendscope.llm.storage import checkpointed
+from spendscope.llm.storage import checkpointed, stored
 
 BLOCK_TOKENS = 2_000_000
+# Blocks of a source, at least, so that small ones are spread over the run as well.
+LEAST_BLOCKS = 500
 POINTS = 15
 ROUNDS = 6
 
@@ -61,8 +64,9 @@ def mix_sources(docs: DataFrame, budget: float | None = None, entropy: float | N
 
     Give ``entropy`` or, if that is None, ``repeats``. ``budget`` is the number of
     tokens (runs of non-space characters) to draw, by default as many as there are.
-    Adds ``n_tokens``, ``weight`` (of the source), ``epoch`` (from 0), ``block_order``
-    and ``doc_order``: sorted by the last three, the rows are the training order.
+    Adds ``n_tokens``, ``weight`` (of the source), ``epoch`` (of the source, from 0),
+    ``block_order`` (0 to 1) and ``doc_order``: sorted by the last two, the rows are the
+    training order, of which every stretch has about the weights of the whole.
     Columns of ``docs`` with these names are replaced.
 
     A null source is a source of its own. Null texts and texts without tokens are
@@ -81,9 +85,9 @@ def mix_sources(docs: DataFrame, budget: float | None = None, entropy: float | N
     else:
         exponent, norm = temperature(sizes, budget or total, entropy, repeats)
     weight = F.pow(F.col("tokens") / F.lit(float(total)), F.lit(exponent)) / F.lit(norm)
-    plan = checkpointed(sizes.select(
+    plan = stored(sizes.select(
         "source_key", weight.alias("weight"), F.floor(weight * F.lit(float(budget or total)) / F.col("tokens")).cast("int").alias("full"),
-        (weight * F.lit(float(budget or total)) % F.col("tokens")).alias("rest"), F.ceil(F.col("tokens") / BLOCK_TOKENS).alias("blocks")))
+        (weight * F.lit(float(budget or total)) % F.col("tokens")).alias("rest"), F.greatest(F.lit(LEAST_BLOCKS), F.ceil(F.col("tokens") / BLOCK_TOKENS)).alias("blocks")), "source-plan")
 
     def order(*of: str) -> Column:
         return F.xxhash64(F.lit(seed), *of)
@@ -91,12 +95,19 @@ def mix_sources(docs: DataFrame, budget: float | None = None, entropy: float | N
     dealt = docs.join(plan, "source_key").withColumn("block", F.pmod(order("doc_key"), F.col("blocks")))
     sums = dealt.groupBy("source_key", "block", "full", "rest").agg(F.sum("n_tokens").alias("block_tokens"))
     before = F.sum("block_tokens").over(Window.partitionBy("source_key").orderBy(order("full", "block"), "block")) - F.col("block_tokens")
-    cuts = checkpointed(sums.withColumn("before", before).select(
-        "source_key", "block", F.greatest(F.lit(0.0), F.col("rest") - F.col("before")).alias("room"), "block_tokens"))
+    cuts = sums.withColumn("before", before).select(
+        "source_key", "block", "full", F.greatest(F.lit(0.0), F.col("rest") - F.col("before")).alias("room"), "block_tokens")
+    # Every reading of a block has a place in its source's run: the readings in order, evenly spaced, each moved at random within its space.
+    readings = cuts.withColumn("epoch", F.explode(F.filter(F.sequence(F.lit(0), "full"), lambda e: (e < F.col("full")) | (F.col("room") > 0))))
+    run = Window.partitionBy("source_key")
+    moved = F.pmod(order("source_key", "epoch", "block"), F.lit(1 << 20)) / (1 << 20)
+    place = (F.row_number().over(run.orderBy("epoch", order("epoch", "block"), "block")) - 1 + moved) / F.count("*").over(run)
+    cuts = stored(readings.withColumn("place", place).groupBy("source_key", "block", "room", "block_tokens").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("epoch", "place"))), lambda x: x["place"]).alias("places")), "source-blocks")
     dealt = dealt.join(cuts, ["source_key", "block"])
     whole = dealt.where("room = 0 or room >= block_tokens").withColumn("drawn", F.col("full") + (F.col("room") > 0).cast("int"))
     running = F.sum("n_tokens").over(Window.partitionBy("source_key", "block").orderBy(order("full", "doc_key"), "doc_key")
                                      .rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n_tokens")
     partly = dealt.where("room > 0 and room < block_tokens").withColumn("drawn", F.col("full") + (running < F.col("room")).cast("int"))
-    return (whole.unionByName(partly).where("drawn > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("drawn") - 1)))
-            .select("row.*", "n_tokens", "weight", "epoch", order("epoch", "source_key", "block").alias("block_order"), order("epoch", "doc_key").alias("doc_order")))
+    return (whole.unionByName(partly).where("drawn > 0").select("*", F.posexplode(F.slice("places", F.lit(1), F.col("drawn"))).alias("epoch", "block_order"))
+            .select("row.*", "n_tokens", "weight", "epoch", "block_order", order("epoch", "doc_key").alias("doc_order")))
