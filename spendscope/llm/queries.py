@@ -51,10 +51,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return largest_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
-def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Passwords, access keys and other secrets in every document, scanned into a new ledger."""
+def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Passwords, access keys and other secrets in every document.
+
+    Texts that ``ledger`` knows from earlier calls are not scanned again; by default it is a new one.
+    """
     base = ("assign", "access", "hex")
-    found = scan_versions(_table(spark, folder, "documents").select("doc_id", "text"), work_folder(spark, "secret-ledger"))
+    found = scan_versions(_table(spark, folder, "documents").select("doc_id", "text"), ledger or work_folder(spark, "secret-ledger"))
     return found.select(
         "doc_id",
         *(F.size(of_kind(F.col("secrets"), kind)).cast("long").alias(f"n_{kind}") for kind in base),

@@ -8,6 +8,7 @@ finds, and joins the findings back to every path and version with that content.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -48,6 +49,27 @@ RULES = (
     Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
 )
 SPANS = "array<struct<start:int,rank:int,kind:string,past:int>>"
+# Matches that are put together at a time: each step copies what its chunk has so far, but nothing before it.
+CHUNK = 256
+
+
+def _in_chunks(items: Column, kind: str, fold: Callable[[Column, Column], Column], finish: Callable[[Column], Column]) -> Column:
+    """Walk through a text by ``items`` that follow each other in it.
+
+    ``fold`` takes the position reached so far and the next items, and returns the new position
+    (``at``) and what it made of them (``out``, of type ``kind``). ``finish`` takes the last position and all of that (``outs``).
+    """
+    def over(bound: Column) -> Column:
+        chunks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(bound), F.lit(1)), F.lit(CHUNK)), lambda k: F.slice(bound, k, CHUNK))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("outs"))
+        return F.aggregate(chunks, start, lambda state, chunk: _bound(fold(state["at"], chunk), lambda x: F.struct(
+            x["at"].alias("at"), F.concat(state["outs"], F.array(x["out"])).alias("outs"))), finish)
+    return _bound(items, over)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
@@ -57,16 +79,18 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
         F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
         F.transform(F.regexp_extract_all(text, pattern, 0), F.length).alias("size"),
         F.transform(F.regexp_extract_all(text, pattern, rule.group), F.length).alias("checked"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def step(state: Column, x: Column) -> Column:
         begin = state["at"] + x["gap"]
         past = begin + F.coalesce(x["size"], F.lit(0))
         span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), past.alias("past"))
-        return F.struct(past.alias("at"), F.when(x["checked"] >= rule.least, F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
+        return F.struct(past.alias("at"), F.when(x["checked"] >= rule.least, F.concat(state["out"], F.array(span)))
+                        .otherwise(state["out"]).alias("out"))
+
+    def fold(at: Column, chunk: Column) -> Column:
+        return F.aggregate(chunk, F.struct(at.alias("at"), F.array().cast(SPANS).alias("out")), step)
 
-    return F.when(text.rlike(rule.pattern), F.aggregate(found, start, step, lambda s: s["spans"])).otherwise(F.array().cast(SPANS))
+    return F.when(text.rlike(rule.pattern), _in_chunks(found, SPANS, fold, lambda s: F.flatten(s["outs"]))).otherwise(F.array().cast(SPANS))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -120,12 +144,19 @@ def listed(secrets: Column) -> Column:
 
 def masked(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
     """The text with every span (or run of overlapping spans) replaced by ``mask``."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
-    def step(state: Column, s: Column) -> Column:
-        overlaps = s["start"] < state["at"]
-        kept = F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mask))
-        return F.struct(F.when(overlaps, state["out"]).otherwise(kept).alias("out"), F.greatest(state["at"], s["past"]).alias("at"))
+    def fold(at: Column, chunk: Column) -> Column:
+        past = F.greatest(at, F.array_max(F.transform(chunk, lambda s: s["past"])))
+
+        def over(part: Column) -> Column:
+            # Positions in a text are found by counting from its start, so each chunk has its part of it.
+            def step(state: Column, s: Column) -> Column:
+                kept = F.concat(state["out"], F.substring(part, state["at"] - at + 1, s["start"] - state["at"]), F.lit(mask))
+                return F.struct(F.greatest(state["at"], s["past"]).alias("at"), F.when(s["start"] < state["at"], state["out"]).otherwise(kept).alias("out"))
+            return F.aggregate(chunk, F.struct(at.alias("at"), F.lit("").alias("out")), step)
+        return _bound(F.substring(text, at + 1, past - at), over)
+
+    def finish(s: Column) -> Column:
+        return F.concat(F.array_join(s["outs"], ""), F.substring(text, s["at"] + 1, F.length(text)))
 
-    return F.when(F.size(secrets) > 0, F.aggregate(
-        secrets, start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))).otherwise(text)
+    return F.when(F.size(secrets) > 0, _in_chunks(secrets, "string", fold, finish)).otherwise(text)
