@@ -28,7 +28,7 @@ from spendscope.llm.graph import connected_components
 from spendscope.llm.storage import stored
 from spendscope.llm.words import NON_SPACE, mix, runs, slices, word_hashes
 
-VALUE_BITS = 44
+FREQUENT_BITS = 44
 BLOCK_DOCS = 1500
 BLOCK_NGRAMS = 400_000
 FRAGMENT_NGRAMS = 4096
@@ -46,20 +46,25 @@ def ngram_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """
     stream = word_hashes(texts, NON_SPACE)
     counts, first = stream.counts, stream.first
+    sizes = np.where(counts > 0, np.maximum(counts - words + 1, 1), 0)
+    ends = np.cumsum(sizes)
+    values = np.zeros(sizes.sum(), np.uint64)
     grams = runs(stream.hashes, words)
     whole = np.arange(len(grams)) + words <= np.repeat(first[1:], counts)[: len(grams)]
-    owner, value = stream.owner()[: len(grams)][whole], grams[whole]
+    values[np.repeat(counts >= words, sizes)] = grams[whole]
     short = np.flatnonzero((counts > 0) & (counts < words))
     sequence = np.zeros(len(short), np.uint64)
     for k in range(words - 1):
         more = counts[short] > k
         sequence[more] = sequence[more] * np.uint64(0x2545F4914F6CDD1D) + stream.hashes[first[short[more]] + k]
-    owner = np.concatenate([owner, short]).astype(np.uint64)
-    value = np.concatenate([value, mix(sequence + counts[short].astype(np.uint64) * _SALT)])
-    packed = np.sort(owner << np.uint64(VALUE_BITS) | value >> np.uint64(64 - VALUE_BITS))
-    packed = packed[np.concatenate([[True], packed[1:] != packed[:-1]])] if len(packed) else packed
-    sizes = np.bincount((packed >> np.uint64(VALUE_BITS)).astype(np.int64), minlength=len(texts))
-    return packed & np.uint64((1 << VALUE_BITS) - 1), sizes
+    values[ends[short] - 1] = mix(sequence + counts[short].astype(np.uint64) * _SALT)
+    for end, n in zip(ends.tolist(), sizes.tolist(), strict=True):
+        values[end - n : end].sort()
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    new[(ends - sizes)[sizes > 0]] = True
+    before = np.concatenate([[0], np.cumsum(new)])
+    return values[new], before[ends] - before[ends - sizes]
 
 
 def set_names(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -112,7 +117,7 @@ class Cuts:
                     continue
                 value, owner = values[taken], owners[taken]
                 salt = mix(at.astype(np.uint64) * np.uint64(4) + np.uint64(level + 1))
-                fragment = (value >> np.uint64(8)) * cut[owner] >> np.uint64(VALUE_BITS - 8)
+                fragment = (value >> np.uint64(28)) * cut[owner] >> np.uint64(36)
                 start = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (fragment[1:] != fragment[:-1])]))
                 content = np.add.reduceat(mix(value + _SALT), start)
                 found.append((mix(content ^ mix(fragment[start] + salt[owner[start]])), names[owner[start]]))
@@ -126,15 +131,16 @@ class Cuts:
 
 
 class Members:
-    """Fast membership test for a bounded set of n-grams."""
+    """Fast membership test for a bounded set of n-grams, given by their first ``FREQUENT_BITS`` bits."""
 
     def __init__(self, grams: np.ndarray) -> None:
         self.grams = np.sort(grams)
         self.maybe = np.zeros(1 << 22, bool)
-        self.maybe[self.grams >> np.uint64(VALUE_BITS - 22)] = True
+        self.maybe[self.grams >> np.uint64(FREQUENT_BITS - 22)] = True
 
     def flag(self, values: np.ndarray) -> np.ndarray:
-        flags = self.maybe[values >> np.uint64(VALUE_BITS - 22)]
+        values = values >> np.uint64(64 - FREQUENT_BITS)
+        flags = self.maybe[values >> np.uint64(FREQUENT_BITS - 22)]
         if flags.any():
             at = np.flatnonzero(flags)
             place = np.minimum(np.searchsorted(self.grams, values[at]), len(self.grams) - 1)
@@ -146,11 +152,12 @@ def frequent_ngrams(docs: DataFrame, words: int) -> np.ndarray:
     """N-grams that recur within several stretches of the documents, at most ``FREQUENT_NGRAMS`` of them.
 
     They only steer which candidates are looked at; links do not depend on them.
+    So the first ``FREQUENT_BITS`` bits stand for an n-gram here.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            grams, seen = np.unique(ngram_sets(part.column("text"), words)[0], return_counts=True)
+            grams, seen = np.unique(ngram_sets(part.column("text"), words)[0] >> np.uint64(64 - FREQUENT_BITS), return_counts=True)
             often = seen >= FREQUENT_IN_STRETCH
             yield pa.record_batch([pa.array(grams[often].view(np.int64)), pa.array(seen[often])], ["gram", "seen"])
 
