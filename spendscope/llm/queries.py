@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.llm.contamination import contaminated, find_benchmark_passages
+from spendscope.llm.contamination import contaminated, find_benchmark_passages, index_benchmark, repeated_items
 from spendscope.llm.language import language_of, learn
 from spendscope.llm.licenses import scan_licenses
 from spendscope.llm.manifest import folded, merkle_manifest, row_digest, siblings
@@ -15,6 +15,7 @@ from spendscope.llm.passage_dedup import remove_repeated_passages
 from spendscope.llm.secret_ledger import listed, of_kind, scan_versions
 from spendscope.llm.shingle_join import join_similar
 from spendscope.llm.source_audit import source_divergence
+from spendscope.llm.storage import stored
 from spendscope.llm.vector_dedup import near_duplicates
 from spendscope.llm.vector_search import largest_products
 from spendscope.llm.warc import captures, write_captures
@@ -32,10 +33,14 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in 13-word passages of benchmark items, and of which items."""
-    found = find_benchmark_passages(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
-    return found.select(
-        "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), contaminated(F.col("found")).alias("contaminated"), "found.matches")
+    bench = index_benchmark(_table(spark, folder, "benchmark"))
+    docs = find_benchmark_passages(_table(spark, folder, "documents").select("doc_id", "text"), bench)
+    found = stored(docs.select("doc_id", "found.*", contaminated(F.col("found")).alias("contaminated")), "benchmark-passages")
+    some = F.size("item_groups") > 0
+    listed = found.where(some).join(repeated_items(found, bench), "item_groups").unionByName(
+        found.where(~some).withColumn("items", F.array().cast("array<string>")))
+    return listed.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "matches")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
