@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 200
+SAMPLE_SHARES = 16
 SAMPLE_ROW_CHARS = 20_000
 EXCERPTS = 10
 SAMPLE_CHARS = 40_000
@@ -148,10 +149,12 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     """
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & (F.length("text") > 0))
-    order = Window.partitionBy("lang").orderBy("draw")
-    chosen = (rows.select("lang", F.xxhash64("text").alias("draw")).distinct()
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_ROWS).select("lang", "draw"))
-    texts = (rows.withColumn("draw", F.xxhash64("text")).join(F.broadcast(chosen), ["lang", "draw"])
+    drawn = rows.select("lang", F.xxhash64("text").alias("draw")).distinct()
+    # First within shares of each language, so that no task gets all rows of a common one.
+    for keys in (("lang", F.pmod("draw", F.lit(SAMPLE_SHARES))), ("lang",)):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("draw"))
+        drawn = drawn.withColumn("place", place).where(F.col("place") <= SAMPLE_ROWS).select("lang", "draw")
+    texts = (rows.withColumn("draw", F.xxhash64("text")).join(F.broadcast(drawn), ["lang", "draw"])
              .select("lang", "draw", _excerpts(F.col("text")).alias("text")).dropDuplicates(["lang", "draw"]))
     words: dict[str, Counter] = {}
     for lang, text in texts.select("lang", "text").toLocalIterator():
