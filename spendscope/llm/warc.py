@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-CAPTURES_PER_FILE = 4000
+CAPTURES_PER_FILE = 4096
+SMALL_PAGE_BYTES = 64 << 10
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = pa.schema([
     ("id", pa.string()), ("concurrent_to", pa.string()), ("type", pa.string()), ("uri", pa.string()), ("date", pa.string()),
@@ -52,6 +53,10 @@ def write_captures(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     an empty payload, a null address leaves out that header, and white space in an
     address is dropped. Rows that repeat the largest id are all archived in full;
     null ids never stand for others.
+
+    An archive holds up to ``CAPTURES_PER_FILE`` pages of up to ``SMALL_PAGE_BYTES``.
+    Larger pages go to archives of their own, with a sixteenth as many captures for
+    pages up to 16 times as large, and so on: no archive outgrows 256 MB, or one page.
     """
     read = pages.select(F.col(id_col).alias("page"), F.regexp_replace(url_col, r"\s", "").alias("uri"), F.coalesce(html_col, F.lit("")).alias("payload"))
     read = read.withColumn("digest", F.sha1("payload"))
@@ -75,8 +80,14 @@ def write_captures(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         _record("metadata", name("metadata"), F.col("uri"), "application/warc-fields", F.concat(F.concat_ws(
             "\r\n", F.concat(F.lit("page-id: "), F.col("page").cast("string")),
             F.when(F.col("revisit"), F.concat(F.lit("refers-to-page: "), F.col("original").cast("string")))), F.lit("\r\n")), concurrent))
-    (named.select(F.explode(records).alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
-     .option("maxRecordsPerFile", 3 * CAPTURES_PER_FILE).text(folder))
+    size = F.coalesce(F.octet_length(html_col), F.lit(0))
+    larger = [F.count_if(size > SMALL_PAGE_BYTES << 4 * k).alias(str(k)) for k in range(3)]
+    bands = 1 + sum(n > 0 for n in pages.agg(*larger).first())
+    for k in range(bands):
+        least, most = SMALL_PAGE_BYTES << 4 * (k - 1) if k else -1, SMALL_PAGE_BYTES << 4 * k
+        inside = (F.octet_length("payload") > least) & ((F.octet_length("payload") <= most) | (k == 3))
+        (named.where(inside).select(F.explode(records).alias("value")).write.mode("append").option("lineSep", "\r\n\r\n")
+         .option("compression", "gzip").option("maxRecordsPerFile", 3 * max(1, CAPTURES_PER_FILE >> 4 * k)).text(folder))
 
 
 def _fields(lines: bytes) -> dict[str, str]:
