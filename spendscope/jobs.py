@@ -370,7 +370,7 @@ def recover_uncoded_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _violations(spark: SparkSession, folder: str, rule: str) -> DataFrame:
     r = stored_refresh(spark, folder)
-    return runner.rule_violations(r.tables(), r.sources.contratacao_item)[rule]
+    return runner.RULES[rule](r.table, r.sources.contratacao_item)
 
 
 def rule_fact_unique_key(spark: SparkSession, folder: str) -> DataFrame:

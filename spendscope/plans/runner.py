@@ -11,7 +11,7 @@ uninterrupted run.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,24 +33,27 @@ STEP_SCHEMA = "tabela string, ordem int, linhas bigint, segundos double, falhou
 RECORD_SCHEMA = "regras bigint, regras_falhas bigint, valores_comparados bigint, desvios bigint, ok boolean"
 
 
+# The thirteen must-be-empty rules by name, each over the tables it gets by name and today's source lines.
+RULES: dict[str, Callable[[Callable[[str], DataFrame], DataFrame], DataFrame]] = {
+    "fact_unique_key": lambda t, _: rules.rule_fact_unique_key(t("fato_item_compra")),
+    "fact_dims_present": lambda t, _: rules.rule_fact_dims_present(t("fato_item_compra"), t("dim_item"), t("dim_fornecedor"), t("dim_orgao"), t("dim_tempo")),
+    "fact_positive": lambda t, _: rules.rule_fact_positive(t("fato_item_compra")),
+    "fact_total_eq_price_qty": lambda t, _: rules.rule_fact_total_eq_price_qty(t("fato_item_compra")),
+    "fact_total_matches_clean": lambda t, _: rules.rule_fact_total_matches_clean(t("fato_item_compra"), t("stg_item_valido")),
+    "dim_unique_keys": lambda t, _: rules.rule_dim_unique_keys(t("dim_item"), t("dim_fornecedor"), t("dim_orgao")),
+    "supplier_cnpj_valid": lambda t, _: rules.rule_supplier_cnpj_valid(t("stg_fornecedor_documento")),
+    "person_masked": lambda t, _: rules.rule_person_masked(t("dim_fornecedor")),
+    "reference_coherent": lambda t, _: rules.rule_reference_coherent(t("fato_item_compra")),
+    "savings_coherent": lambda t, _: rules.rule_savings_coherent(t("mart_economia_item")),
+    "shares_sum_to_one": lambda t, _: rules.rule_shares_sum_to_one(t("mart_gasto_fornecedor")),
+    "funnel_closes": lambda t, _: rules.rule_funnel_closes(t("qualidade_resumo")),
+    "slice_equals_source": lambda t, lines: rules.rule_slice_equals_source(lines, t("raw_catalogo"), t("raw_item")),
+}
+
+
 def rule_violations(tables: Mapping[str, DataFrame], lines: DataFrame) -> dict[str, DataFrame]:
-    """The thirteen must-be-empty rules over the tables of a run and today's source lines, by rule name."""
-    t, fact = tables, tables["fato_item_compra"]
-    return {
-        "fact_unique_key": rules.rule_fact_unique_key(fact),
-        "fact_dims_present": rules.rule_fact_dims_present(fact, t["dim_item"], t["dim_fornecedor"], t["dim_orgao"], t["dim_tempo"]),
-        "fact_positive": rules.rule_fact_positive(fact),
-        "fact_total_eq_price_qty": rules.rule_fact_total_eq_price_qty(fact),
-        "fact_total_matches_clean": rules.rule_fact_total_matches_clean(fact, t["stg_item_valido"]),
-        "dim_unique_keys": rules.rule_dim_unique_keys(t["dim_item"], t["dim_fornecedor"], t["dim_orgao"]),
-        "supplier_cnpj_valid": rules.rule_supplier_cnpj_valid(t["stg_fornecedor_documento"]),
-        "person_masked": rules.rule_person_masked(t["dim_fornecedor"]),
-        "reference_coherent": rules.rule_reference_coherent(fact),
-        "savings_coherent": rules.rule_savings_coherent(t["mart_economia_item"]),
-        "shares_sum_to_one": rules.rule_shares_sum_to_one(t["mart_gasto_fornecedor"]),
-        "funnel_closes": rules.rule_funnel_closes(t["qualidade_resumo"]),
-        "slice_equals_source": rules.rule_slice_equals_source(lines, t["raw_catalogo"], t["raw_item"]),
-    }
+    """The rows that break each rule, over the tables of a run and today's source lines."""
+    return {name: rule(tables.__getitem__, lines) for name, rule in RULES.items()}
 
 
 def rule_results(r: Refresh) -> DataFrame:
