@@ -31,11 +31,14 @@ _STORES: dict[tuple[str, str, tuple], str] = {}
 
 
 def stored_refresh(spark: SparkSession, folder: str) -> Refresh:
-    """The refresh of ``folder`` whose tables are stored once per session and source version."""
+    """The refresh of ``folder`` whose tables are stored once per session and source version.
+
+    A job needs few columns of the lines, so these are read from the source rather than copied.
+    """
     key = (spark.sparkContext.applicationId, folder, source_version(spark, folder))
     if key not in _STORES:
         _STORES[key] = work_folder(spark, "tables")
-    return Refresh.from_folder(spark, folder, store=_STORES[key], reuse=True)
+    return Refresh.from_folder(spark, folder, store=_STORES[key], reuse=True, copy_lines=False)
 
 
 def updated_refresh(spark: SparkSession, folder: str) -> Refresh:
@@ -269,7 +272,8 @@ def report_kpis(spark: SparkSession, folder: str, categoria: str | None = None)
 def report_all_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All numbers of the three pages, for every category and for all of them together."""
     r = stored_refresh(spark, folder)
-    wide = measures.star(r.fato_item_compra, r.dim_item, r.dim_fornecedor, r.dim_orgao, r.dim_tempo)
+    wide = measures.star(r.fato_item_compra, r.lookup("dim_item"), r.lookup("dim_fornecedor"), r.lookup("dim_orgao"), r.lookup("dim_tempo"))
+    wide = wide.drop("id_compra_item", "id_compra", "sk_item", "data", "modalidade", "compras_comparaveis", "porte")  # in no report
     store = work_folder(spark, "pages")
     write_table(wide, store, "star")
     st = read_stored(spark, store, "star")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from spendscope.plans import clean, marts, quality, slices, star
 from spendscope.plans.rules import row_counts
+from spendscope.session import as_lookup
 from spendscope.sources.tables import SourceTables, source_version, stored_version, version_tag, write_table
 
 # The stored tables in the order a refresh writes them.
@@ -68,22 +69,25 @@ class Refresh:
     ``store``: folder of this run where tables are written and read back
     from; ``None`` keeps every table a lazy plan.  ``reuse``: with a store,
     keep a table that was written whole from the same ``tag`` (the state of the
-    sources) instead of recomputing it, as after a stopped run.
+    sources) instead of recomputing it, as after a stopped run.  ``copy_lines``:
+    make later tables from the stored slice of the lines; without it they are made from
+    the source, and the slice is only written if it is asked for itself.
     """
 
-    def __init__(self, sources: SourceTables, store: str | None = None, reuse: bool = False, tag: str = "table"):
+    def __init__(self, sources: SourceTables, store: str | None = None, reuse: bool = False, tag: str = "table", copy_lines: bool = True):
         self.sources = sources
         self.store = store
         self.reuse = reuse
         self.tag = tag
+        self.copy_lines = copy_lines
         self._paths: dict[str, str] = {}
         self._counts: dict[str, dict[str, int]] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, store: str | None = None,
-                    reuse: bool = False) -> "Refresh":
+                    reuse: bool = False, copy_lines: bool = True) -> "Refresh":
         return cls(SourceTables.read(spark, folder), store=store, reuse=reuse,
-                   tag=version_tag(source_version(spark, folder)))
+                   tag=version_tag(source_version(spark, folder)), copy_lines=copy_lines)
 
     @property
     def spark(self) -> SparkSession:
@@ -113,28 +117,34 @@ class Refresh:
 
     @cached_property
     def raw_item(self) -> DataFrame:
-        return self._stored("raw_item", lambda: slices.item_slice(
-            self.sources.contratacao_item, self.raw_catalogo))
+        return self._stored("raw_item", self._slice_lines)
+
+    def _slice_lines(self) -> DataFrame:
+        return slices.item_slice(self.sources.contratacao_item, self.lookup("raw_catalogo"))
+
+    @property
+    def _lines(self) -> DataFrame:
+        return self.raw_item if self.copy_lines else self._slice_lines()
 
     @cached_property
     def raw_contratacao(self) -> DataFrame:
         return self._stored("raw_contratacao", lambda: slices.tender_header_slice(
-            self.sources.contratacao, self.raw_item))
+            self.sources.contratacao, self._lines))
 
     @cached_property
     def raw_fornecedor(self) -> DataFrame:
         return self._stored("raw_fornecedor", lambda: slices.supplier_registry_slice(
-            self.sources.fornecedor, self.raw_item))
+            self.sources.fornecedor, self._lines))
 
     # -- clean layer
     @cached_property
     def stg_fornecedor_documento(self) -> DataFrame:
         return self._stored("stg_fornecedor_documento",
-                            lambda: clean.supplier_documents(self.raw_item))
+                            lambda: clean.supplier_documents(self._lines))
 
     @cached_property
     def stg_item(self) -> DataFrame:
-        return self._stored("stg_item", lambda: clean.clean_items(self.raw_item))
+        return self._stored("stg_item", lambda: clean.clean_items(self._lines))
 
     @cached_property
     def price_counts(self) -> DataFrame:
@@ -174,8 +184,8 @@ class Refresh:
     @cached_property
     def fato_item_compra(self) -> DataFrame:
         return self._stored("fato_item_compra", lambda: star.fact_item_purchase(
-            self.stg_item_valido, self.dim_item, self.stg_fornecedor_documento,
-            self.dim_fornecedor, self.dim_orgao, self.stg_contratacao))
+            self.stg_item_valido, self.lookup("dim_item"), self.stg_fornecedor_documento,
+            self.dim_fornecedor, self.lookup("dim_orgao"), self.stg_contratacao))
 
     # -- marts
     @cached_property
@@ -209,6 +219,10 @@ class Refresh:
             raise KeyError(f"unknown table {name!r}")
         return getattr(self, name)
 
+    def lookup(self, name: str) -> DataFrame:
+        """A table to join larger ones with; see :func:`~spendscope.session.as_lookup`."""
+        return as_lookup(self.table(name), self.counts(name)["linhas"]) if self.store else self.table(name)
+
     def counts(self, name: str) -> dict[str, int]:
         """Rows of a table (``linhas``) and how many of them break each row rule.
 

@@ -22,3 +22,21 @@ def test_a_rule_builds_only_the_tables_it_reads(spark, data_dir, tmp_path):
     assert jobs.rule_person_masked(spark, folder).count() == 0
     assert "dim_fornecedor" in written_tables(spark, folder)
     assert not {"fato_item_compra", "mart_gasto_fornecedor", "qualidade_resumo"} & written_tables(spark, folder)
+
+
+def test_reports_copy_no_source_lines(spark, data_dir, tmp_path):
+    folder = str(own_copy(data_dir, tmp_path))
+    assert jobs.report_all_pages(spark, folder).count() > 0
+    assert "raw_item" not in written_tables(spark, folder)
+    assert jobs.item_slice(spark, folder).count() > 0
+
+
+def test_lines_are_not_sorted_to_look_up_items_and_agencies(spark, data_dir, tmp_path):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        r = jobs.stored_refresh(spark, str(own_copy(data_dir, tmp_path)))
+        plan = r._slice_lines()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
