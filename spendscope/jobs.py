@@ -293,7 +293,7 @@ def measures_in_context(spark: SparkSession, folder: str) -> DataFrame:
 def relative_measures_in_context(spark: SparkSession, folder: str) -> DataFrame:
     """How small suppliers stood among all suppliers in each month of 2025, per category and over all."""
     r = stored_refresh(spark, folder)
-    st = measures.star(r.fato_item_compra, r.dim_item, r.dim_fornecedor, times=r.dim_tempo).withColumn("ano", F.year("data"))
+    st = measures.star(r.fato_item_compra, r.lookup("dim_item"), r.lookup("dim_fornecedor"), times=r.lookup("dim_tempo")).withColumn("ano", F.year("data"))
     return contexts.measures_in_context(
         st, contexts.RELATIVE_MEASURES, by=["inicio_do_mes", "categoria", "documento"],
         where={"porte": F.col("porte") == "ME", "ano": F.col("ano") == 2025}, subtotals=["categoria"])
