@@ -11,10 +11,11 @@ from spendscope.functions.specifications import specification
 from spendscope.functions.text import trim_unicode
 from spendscope.operators.frequency import most_frequent
 from spendscope.operators.price import MIN_GROUP, price_reference
+from spendscope.operators.ranking import dense_key
 from spendscope.plans.clean import COMPARISON_GROUP, VERSION_COLUMNS, latest_lines
 from spendscope.plans.marts import exact_sum, excess_cost
 from spendscope.plans.slices import STUDY_YEARS
-from spendscope.session import cut_lineage
+from spendscope.session import as_lookup, cut_lineage
 
 # Coded lines whose id ends like this are never learned from: proposals for them are checked.
 HELD_OUT = "7"
@@ -57,30 +58,40 @@ def recover_uncoded_lines(lines: DataFrame, catalog: DataFrame, years: Sequence[
     Coded lines whose id ends in ``HELD_OUT`` get a proposal too (``retida``) and are never
     learned from; see :func:`right_proposals`.
     """
-    names = most_frequent(catalog, ["codigo_item"], "nome_pdm").select(F.col("codigo_item").alias("codigo_item_catalogo"), F.col("nome_pdm").alias("nome_certo"))
+    # Lines and names go by number: there is a row for every word of a line.
+    numbered = dense_key(catalog.select("nome_pdm").where("nome_pdm IS NOT NULL").distinct(), "nome_pdm", "nome").withColumn("nome", F.col("nome").cast("int"))
+    names = cut_lineage(most_frequent(catalog, ["codigo_item"], "nome_pdm").join(numbered, "nome_pdm").select(F.col("codigo_item").alias("codigo_item_catalogo"), "nome"))
     latest = latest_lines(lines.where(F.col("ano").isin(*years)).select(*VERSION_COLUMNS, "descricao_detalhada"))
     described = latest.select("id_compra_item", "codigo_item_catalogo", _words(F.col("descricao_resumida"), F.col("descricao_detalhada")).alias("palavras"),
                               (trim_unicode(F.concat_ws("", "descricao_resumida", "descricao_detalhada")) != "").alias("descrita"))
-    known = cut_lineage(described.join(names, "codigo_item_catalogo", "left").withColumn("retida", F.col("nome_certo").isNotNull() & F.col("id_compra_item").endswith(HELD_OUT)))
-    learned = known.where(F.col("nome_certo").isNotNull() & ~F.col("retida")).select(F.col("nome_certo").alias("nome_pdm"), "palavras")
-    examples = learned.unionByName(catalog.select("nome_pdm", _words(F.col("nome_pdm")).alias("palavras")).distinct())
-
-    counts = examples.select("nome_pdm", F.explode("palavras").alias("palavra")).groupBy("palavra", "nome_pdm").agg(F.count("*").alias("n"))
-    named = examples.groupBy("nome_pdm").agg(F.count("*").alias("linhas"))
-    share = F.col("linhas") / examples.count()
-    of_word = counts.groupBy("palavra").agg(F.sum("n").alias("total"))
-    expected = F.col("total") * share
-    votes = (counts.join(of_word, "palavra").join(named, "nome_pdm")
-             .select("palavra", "nome_pdm", ((F.col("n") - expected) / F.sqrt(expected + 1)).alias("votos")).where("votos > 0"))
-    asked = known.where(F.col("nome_certo").isNull() | F.col("retida"))
-    scores = (asked.select("id_compra_item", F.explode("palavras").alias("palavra")).join(votes, "palavra")
-              .groupBy("id_compra_item", "nome_pdm").agg(F.sum("votos").alias("votos")))
+    held_out = F.col("nome").isNotNull() & F.col("id_compra_item").endswith(HELD_OUT)
+    known = cut_lineage(described.join(as_lookup(names, names.count()), "codigo_item_catalogo", "left").drop("codigo_item_catalogo").withColumns(
+        {"retida": held_out, "linha": F.monotonically_increasing_id()}))
+    learned = known.where(F.col("nome").isNotNull() & ~F.col("retida")).select("nome", "palavras")
+    examples = learned.unionByName(catalog.select("nome_pdm").distinct().join(numbered, "nome_pdm", "left").select("nome", _words(F.col("nome_pdm")).alias("palavras")))
+
+    named = cut_lineage(examples.groupBy("nome").agg(F.count("*").alias("linhas")))
+    share = F.col("linhas") / (named.agg(F.sum("linhas")).first()[0] or 1)
+    counts = examples.select("nome", F.explode("palavras").alias("palavra")).groupBy("palavra", "nome").agg(F.count("*").alias("n"))
+    words = (counts.join(named.select("nome", share.alias("parte")), "nome").groupBy("palavra")
+             .agg(F.collect_list(F.struct("nome", "n", "parte")).alias("nomes"), F.sum("n").alias("total")))
+
+    def vote(name: Column) -> Column:
+        expected = F.col("total") * name["parte"]
+        return F.struct(name["nome"].alias("nome"), ((name["n"] - expected) / F.sqrt(expected + 1)).alias("votos"))
+
+    votes = words.select("palavra", F.filter(F.transform("nomes", vote), lambda v: v["votos"] > 0).alias("votos"))
+    asked = known.where(F.col("nome").isNull() | F.col("retida"))
+    # All votes for a line meet once, and are added up there.
+    scores = (asked.select("linha", F.explode("palavras").alias("palavra")).join(votes, "palavra").select("linha", "votos.nome", "votos.votos").repartition("linha")
+              .select("linha", F.inline(F.arrays_zip("nome", "votos"))).groupBy("linha", "nome").agg(F.sum("votos").alias("votos")))
     # The greatest vote wins; of equal ones, the first name.
-    best = scores.groupBy("id_compra_item").agg(F.min(F.struct((-F.col("votos")).alias("menos_votos"), "nome_pdm")).alias("melhor"), F.sum("votos").alias("votos"))
-    usual = named.agg(F.min(F.struct(-F.col("linhas"), "nome_pdm"))["nome_pdm"].alias("usual"))
-    return asked.join(best, "id_compra_item", "left").crossJoin(usual).select(
-        "id_compra_item", "retida", F.when(F.col("descrita"), F.coalesce("melhor.nome_pdm", "usual")).alias("nome_pdm"),
-        F.when(F.col("descrita"), F.coalesce(-F.col("melhor.menos_votos") / F.col("votos"), F.lit(0.0))).alias("confianca"))
+    best = scores.groupBy("linha").agg(F.min(F.struct((-F.col("votos")).alias("menos_votos"), "nome")).alias("melhor"), F.sum("votos").alias("votos"))
+    best = best.select("linha", "melhor.*", "votos").join(numbered, "nome").drop("nome")
+    usual = named.agg(F.min(F.struct(-F.col("linhas"), "nome"))["nome"].alias("nome")).join(numbered, "nome", "left").select(F.col("nome_pdm").alias("usual"))
+    return asked.join(best, "linha", "left").crossJoin(usual).select(
+        "id_compra_item", "retida", F.when(F.col("descrita"), F.coalesce("nome_pdm", "usual")).alias("nome_pdm"),
+        F.when(F.col("descrita"), F.coalesce(-F.col("menos_votos") / F.col("votos"), F.lit(0.0))).alias("confianca"))
 
 
 def right_proposals(proposals: DataFrame, lines: DataFrame, catalog: DataFrame) -> DataFrame:

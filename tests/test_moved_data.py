@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 
 from spendscope import jobs
+from spendscope.plans import texts
+from spendscope.sources.tables import read_table
 
 
 def own_copy(data_dir: str, tmp_path) -> str:
@@ -40,3 +43,9 @@ def test_lines_are_not_sorted_to_look_up_items_and_agencies(spark, data_dir, tmp
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_votes_for_names_are_added_up_where_a_line_is(spark, data_dir):
+    lines, catalog = (read_table(spark, f"{data_dir}/sf0.001", name) for name in ("contratacao_item", "catalogo_material"))
+    plan = texts.recover_uncoded_lines(lines, catalog)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\((linha|id_compra_item)#\d+L?, nom", plan)
